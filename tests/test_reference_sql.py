@@ -1,0 +1,62 @@
+"""Every job with a reference SQL statement returns exactly what DuckDB returns."""
+
+from __future__ import annotations
+
+import pytest
+
+from cardpulse.operators import counters, enrich, ledger, rankings, reports, rollups, warehouse
+from cardpulse.operators.dimensions import BANK_BY_CUSTOMER_SQL
+from cardpulse.plans import catalog
+from tests.conftest import assert_same, data_dir, duck
+
+P = {"year": catalog.YEAR, "bank": catalog.BANK, "n": catalog.N, "k": catalog.K, "s": catalog.S,
+     "top_n": catalog.TOP_N}
+
+CASES = {
+    "dedup_transactions": ledger.DEDUP_TRANSACTIONS_SQL,
+    "bank_by_customer": BANK_BY_CUSTOMER_SQL,
+    "enrich_transactions": enrich.ENRICH_TRANSACTIONS_SQL,
+    "card_fanout_join": enrich.CARD_FANOUT_JOIN_SQL,
+    "filter_enriched_transactions": enrich.FILTER_ENRICHED_TRANSACTIONS_SQL,
+    "daily_counters": counters.DAILY_COUNTERS_SQL,
+    "customer_daily_counters": counters.CUSTOMER_DAILY_COUNTERS_SQL,
+    "merchant_daily_counters": counters.MERCHANT_DAILY_COUNTERS_SQL,
+    "customer_counters": counters.CUSTOMER_COUNTERS_SQL,
+    "merchant_counters": counters.MERCHANT_COUNTERS_SQL,
+    "ledger_daily_counters": counters.LEDGER_DAILY_COUNTERS_SQL,
+    "bank_merchant_monthly": rollups.BANK_MERCHANT_MONTHLY_SQL,
+    "merchant_gender_monthly": rollups.MERCHANT_GENDER_MONTHLY_SQL,
+    "merchant_gender_segment_monthly": rollups.MERCHANT_GENDER_SEGMENT_MONTHLY_SQL,
+    "bank_totals": rankings.BANK_TOTALS_SQL,
+    "merchant_totals": rankings.MERCHANT_TOTALS_SQL,
+    "rollup_row_counts": rankings.ROLLUP_ROW_COUNTS_SQL,
+    "top_banks": rankings.TOP_BANKS_SQL,
+    "top_merchants": rankings.TOP_MERCHANTS_SQL,
+    "top_merchants_per_bank": rankings.TOP_MERCHANTS_PER_BANK_SQL,
+    "top_segments_per_merchant": rankings.TOP_SEGMENTS_PER_MERCHANT_SQL,
+    "bank_merchant_concentration": reports.BANK_MERCHANT_CONCENTRATION_SQL,
+    "top_merchant_quarterly": reports.TOP_MERCHANT_QUARTERLY_SQL,
+    "top_merchant_segment_monthly": reports.TOP_MERCHANT_SEGMENT_MONTHLY_SQL,
+    "top_merchant_gender": reports.TOP_MERCHANT_GENDER_SQL,
+    "top_merchant_gender_segment": reports.TOP_MERCHANT_GENDER_SEGMENT_SQL,
+    "bank_card_totals": warehouse.BANK_CARD_TOTALS_SQL,
+    "distinct_bank_merchant_amounts": warehouse.DISTINCT_BANK_MERCHANT_AMOUNTS_SQL,
+    "bank_top_invoices_sum": warehouse.BANK_TOP_INVOICES_SUM_SQL,
+    "bank_top_transactions": warehouse.BANK_TOP_TRANSACTIONS_SQL,
+    "bank_top_amounts": warehouse.BANK_TOP_AMOUNTS_SQL,
+    "bank_top_transactions_summary": warehouse.BANK_TOP_TRANSACTIONS_SUMMARY_SQL,
+    "bank_smallest_merchants_totals": warehouse.BANK_SMALLEST_MERCHANTS_TOTALS_SQL,
+    "bank_top_merchant_ids": warehouse.BANK_TOP_MERCHANT_IDS_SQL,
+    "top_segments_raw": warehouse.TOP_SEGMENTS_RAW_SQL,
+    "top_merchant_months": warehouse.TOP_MERCHANT_MONTHS_SQL,
+    "top_merchants_raw": warehouse.TOP_MERCHANTS_RAW_SQL,
+    "top_merchant_segment_months": warehouse.TOP_MERCHANT_SEGMENT_MONTHS_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, name, folder):
+    root = data_dir(folder)
+    df = getattr(catalog, name)(spark, root)
+    assert_same(df, duck(root), CASES[name].format(**P))
