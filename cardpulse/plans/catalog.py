@@ -15,6 +15,7 @@ from cardpulse import session
 from cardpulse.operators import counters, enrich, ledger, rankings, reconcile, reports, sketches, warehouse
 from cardpulse.operators.dimensions import bank_by_customer as _bank_by_customer
 from cardpulse.plans import yearly
+from cardpulse.sources import csv_ingest, wire
 
 # Default parameters of the jobs: the report year, the bank of the bank
 # queries and the top-k sizes.
@@ -321,3 +322,93 @@ def counter_reconciliation(spark, root):
         counters.customer_daily_counters(log),
         counters.merchant_daily_counters(log),
     )
+
+
+# CSV files and topic messages
+
+
+def _csv_lines(spark, root):
+    return _table(spark, root, "csv_lines")
+
+
+def _ingest(spark, root, entity):
+    """Parse one entity's CSV lines, write typed rows and rejects side by side,
+    and return the typed rows as written."""
+    out = session.new_work_dir(spark, f"ingest-{entity}")
+    rows, _ = csv_ingest.write_parsed(csv_ingest.parse_csv_lines(_csv_lines(spark, root), entity), out)
+    return spark.read.parquet(rows)
+
+
+def ingest_transaction_csv(spark, root):
+    return _ingest(spark, root, "transaction")
+
+
+def ingest_card_csv(spark, root):
+    return _ingest(spark, root, "card")
+
+
+def ingest_customer_csv(spark, root):
+    return _ingest(spark, root, "customer")
+
+
+def ingest_merchant_csv(spark, root):
+    return _ingest(spark, root, "merchant")
+
+
+def csv_rejects(spark, root):
+    return csv_ingest.csv_rejects(_csv_lines(spark, root))
+
+
+def register_csv_tables(spark, root):
+    """Register the CSV file sets as SQL views and report each view's row count."""
+    views = csv_ingest.register_csv_tables(spark, _csv_lines(spark, root))
+    return spark.sql(
+        " UNION ALL ".join(f"SELECT '{v}' AS table_name, count(*) AS row_count FROM {v}" for v in views)
+    )
+
+
+def _publish(spark, root, entity):
+    rows = csv_ingest.parse_csv_lines(_csv_lines(spark, root), entity).valid
+    messages = wire.publish_events(rows, entity)
+    wire.write_messages(messages, session.new_work_dir(spark, f"publish-{entity}"))
+    return messages
+
+
+def publish_transaction_events(spark, root):
+    return _publish(spark, root, "transaction")
+
+
+def publish_card_events(spark, root):
+    return _publish(spark, root, "card")
+
+
+def publish_customer_events(spark, root):
+    return _publish(spark, root, "customer")
+
+
+def publish_merchant_events(spark, root):
+    return _publish(spark, root, "merchant")
+
+
+def _decode(spark, root, entity):
+    return wire.decode_messages(_table(spark, root, "wire_msgs"), entity).valid
+
+
+def decode_transaction_messages(spark, root):
+    return _decode(spark, root, "transaction")
+
+
+def decode_card_messages(spark, root):
+    return _decode(spark, root, "card")
+
+
+def decode_customer_messages(spark, root):
+    return _decode(spark, root, "customer")
+
+
+def decode_merchant_messages(spark, root):
+    return _decode(spark, root, "merchant")
+
+
+def message_rejects(spark, root):
+    return wire.message_rejects(_table(spark, root, "wire_msgs"))
