@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from cardpulse import session
 from cardpulse.operators import counters, enrich, ledger, rankings, reconcile, reports, sketches, warehouse
 from cardpulse.operators.dimensions import bank_by_customer as _bank_by_customer
-from cardpulse.plans import yearly
-from cardpulse.sources import csv_ingest, wire
+from cardpulse.plans import feeds, yearly
+from cardpulse.sources import csv_ingest, text_export, wire
+from cardpulse.streaming import archive as stream_archive
+from cardpulse.streaming import ledger as stream_ledger
+from cardpulse.streaming import upserts as stream_upserts
+from cardpulse.streaming.sources import landed_messages
 
 # Default parameters of the jobs: the report year, the bank of the bank
 # queries and the top-k sizes.
@@ -412,3 +416,122 @@ def decode_merchant_messages(spark, root):
 
 def message_rejects(spark, root):
     return wire.message_rejects(_table(spark, root, "wire_msgs"))
+
+
+# Feeds, exports, archive and streaming jobs
+
+WIRE_FILE = "wire_msgs.parquet"
+
+
+def _feed_upsert(spark, root, table, entity, cut=None):
+    path = session.new_work_dir(_start(spark), f"{entity}-table") + "/table"
+    return feeds.upsert_in_two_steps(spark, _table(spark, root, table), entity, path, cut)
+
+
+def upsert_customers_from_feed(spark, root, cut=None):
+    return _feed_upsert(spark, root, "holder_feed", "customer", cut)
+
+
+def upsert_cards_from_feed(spark, root, cut=None):
+    return _feed_upsert(spark, root, "card_feed", "card", cut)
+
+
+def upsert_merchants_from_feed(spark, root, cut=None):
+    return _feed_upsert(spark, root, "merchant_feed", "merchant", cut)
+
+
+def _export(spark, root, lines: DataFrame, sort_cols, name):
+    text_export.write_sorted_lines(lines, sort_cols, session.new_work_dir(spark, name) + "/lines")
+    return lines
+
+
+def daily_counter_export(spark, root):
+    lines = text_export.daily_lines(counters.daily_counters(_log(spark, root)))
+    return _export(spark, root, lines, ["day"], "daily-export")
+
+
+def customer_daily_counter_export(spark, root):
+    c = counters.customer_daily_counters(_log(spark, root))
+    lines = text_export.keyed_daily_lines(c, "customer_id", "customerKey")
+    return _export(spark, root, lines, ["customer_id", "day"], "customer-daily-export")
+
+
+def merchant_daily_counter_export(spark, root):
+    c = counters.merchant_daily_counters(_log(spark, root))
+    lines = text_export.keyed_daily_lines(c, "merchant_id", "merchantKey")
+    return _export(spark, root, lines, ["merchant_id", "day"], "merchant-daily-export")
+
+
+def _messages(spark, root):
+    """The data folder's topic messages as a stream (the landed message file)."""
+    return landed_messages(_start(spark), root, file_glob=WIRE_FILE)
+
+
+def _archive(spark, root) -> str:
+    work = session.new_work_dir(_start(spark), "archive")
+    stream_archive.archive_transaction_messages(_messages(spark, root), f"{work}/lines", f"{work}/checkpoint")
+    return f"{work}/lines"
+
+
+def archive_transaction_messages(spark, root):
+    return stream_archive.read_archive(spark, _archive(spark, root))
+
+
+def read_transaction_archive(spark, root):
+    scan = stream_archive.scan_transaction_archive(stream_archive.read_archive(spark, _archive(spark, root)))
+    return scan.rows
+
+
+def _upserts(spark, root, entity):
+    work = session.new_work_dir(_start(spark), f"stream-{entity}")
+    stream_upserts.stream_upserts(_messages(spark, root), entity, work, f"{work}/checkpoint")
+    return stream_upserts.read_upserted(spark, work, entity)
+
+
+def stream_customer_upserts(spark, root):
+    return _upserts(spark, root, "customer")
+
+
+def stream_card_upserts(spark, root):
+    return _upserts(spark, root, "card")
+
+
+def stream_merchant_upserts(spark, root):
+    return _upserts(spark, root, "merchant")
+
+
+def _ledger_job(spark, root) -> stream_ledger.LedgerTables:
+    work = session.new_work_dir(_start(spark), "stream-ledger")
+    return stream_ledger.stream_transaction_ledger(_messages(spark, root), work, f"{work}/checkpoint")
+
+
+def stream_transaction_ledger(spark, root):
+    return stream_ledger.read_ledger(spark, _ledger_job(spark, root))
+
+
+def _live(spark, root, name):
+    return stream_ledger.read_live_table(spark, _ledger_job(spark, root), name)
+
+
+def stream_customer_counters(spark, root):
+    return _live(spark, root, "customer_counters")
+
+
+def stream_merchant_counters(spark, root):
+    return _live(spark, root, "merchant_counters")
+
+
+def stream_daily_counters(spark, root):
+    return _live(spark, root, "daily_counters")
+
+
+def stream_bank_merchant_rollup(spark, root):
+    return _live(spark, root, "bank_merchant_monthly")
+
+
+def stream_merchant_gender_rollup(spark, root):
+    return _live(spark, root, "merchant_gender_monthly")
+
+
+def stream_merchant_gender_segment_rollup(spark, root):
+    return _live(spark, root, "merchant_gender_segment_monthly")
