@@ -102,14 +102,15 @@ def append_cut(log: DataFrame) -> int:
 
 
 def append_new_transactions(spark, root, cut=None):
-    """Store the ledger of the log before the cut, then append the increment twice;
-    the second append must add nothing, and the rows of the first are returned."""
+    """Store the ledger of the log before the cut, then append the increment, and
+    run that append again as a retry would: the load's rows are stored once."""
     log = _log(spark, root)
     cut = append_cut(log) if cut is None else cut
     path = session.new_work_dir(spark, "ledger") + "/ledger"
     ledger.append_new_transactions(log.where(F.col("offset_id") < cut), path, load_id=0)
-    added = ledger.append_new_transactions(log.where(F.col("offset_id") >= cut), path, load_id=cut)
-    return added
+    increment = log.where(F.col("offset_id") >= cut)
+    ledger.append_new_transactions(increment, path, load_id=cut)
+    return ledger.append_new_transactions(increment, path, load_id=cut)
 
 
 # Counters
