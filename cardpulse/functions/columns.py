@@ -102,3 +102,24 @@ def cents(col: Column) -> Column:
 def money_sum(col: str = "amount") -> Column:
     """Exact sum of money as DECIMAL(28,2); NULL amounts are skipped, all-NULL gives NULL."""
     return F.sum(F.col(col)).cast("decimal(28,2)")
+
+
+def evaluation_barrier() -> Column:
+    """A cheap non-deterministic column that keeps a projection in place.
+
+    Catalyst pushes a filter below a projection by substituting the
+    projected expressions into the filter. For an expensive per-row parse
+    (JSON or CSV) referenced by many checks, that would re-run the parse once
+    per reference. Projecting this column with the parsed values stops the
+    substitution, so each row is parsed once and the checks read columns.
+    """
+    return F.spark_partition_id().alias("_task")
+
+
+def behind_barrier(col: Column) -> Column:
+    """The same value, tied to the barrier column (a task id is never negative).
+
+    A later filter on this column then stops at the barrier projection
+    instead of being rewritten onto the raw input.
+    """
+    return F.when(F.col("_task") >= 0, col)

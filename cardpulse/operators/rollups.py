@@ -86,9 +86,14 @@ def merchant_gender_segment_monthly(enriched: DataFrame) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, path: str) -> None:
-    """Write a rollup as Parquet folders year=/month=, replacing the months it holds."""
+    """Write a rollup as Parquet folders year=/month=, replacing the months it holds.
+
+    The aggregated rows are clustered by month first, so each month folder is
+    written by one task as one file instead of one small file per task.
+    """
     (
-        rollup.write.mode("overwrite")
+        rollup.repartition("year", "month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardpulse.functions.columns import trim_ws
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier, trim_ws
 
 # Field kinds: long and int are 64/32-bit integers written as plain digits;
 # money is a plain decimal number rounded half-up to cents; timestamp is
@@ -146,23 +146,27 @@ class Parsed:
 
 
 def _check_fields(df: DataFrame, entity: str, fields_col: str) -> DataFrame:
-    """Add typed columns and a reason column (NULL when the line is valid)."""
+    """Add typed columns and a reason column (NULL when the line is valid).
+
+    Typed values are computed in one projection and the reason in the next,
+    so each field is converted once per line.
+    """
     spec = ENTITY_FIELDS[entity]
     arr = F.col(fields_col)
-    typed = {}
-    reasons = [
-        F.when(
-            F.size(arr) != len(spec),
-            F.concat(F.lit(f"expected {len(spec)} fields, found "), F.size(arr).cast("string")),
-        )
-    ]
+    n = len(spec)
+    raws = df.select(
+        "*", F.size(arr).alias("_n"), *[F.when(F.size(arr) == n, arr[i]).alias(f"_r{i}") for i in range(n)]
+    )
+    typed = raws.select(
+        "*",
+        *[_typed(kind, F.col(f"_r{i}")).alias(name) for i, (name, kind) in enumerate(spec)],
+        evaluation_barrier(),
+    )
+    reasons = [F.when(F.col("_n") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string")))]
     for i, (name, kind) in enumerate(spec):
-        raw = F.when(F.size(arr) == len(spec), arr[i])
-        typed[name] = _typed(kind, raw)
         if kind not in ("text", "trimmed_text"):
-            reasons.append(F.when(raw.isNotNull() & typed[name].isNull(), F.lit(f"bad {name} ({kind})")))
-    reason = F.coalesce(*reasons)
-    return df.select("*", *[c.alias(n) for n, c in typed.items()], reason.alias("reason"))
+            reasons.append(F.when(F.col(f"_r{i}").isNotNull() & F.col(name).isNull(), F.lit(f"bad {name} ({kind})")))
+    return typed.withColumn("reason", behind_barrier(F.coalesce(*reasons)))
 
 
 def _output_columns(entity: str) -> list[Column]:

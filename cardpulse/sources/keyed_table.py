@@ -61,10 +61,11 @@ def _in_partitions(cols: Sequence[str], values: list[tuple]) -> Column:
     return cond
 
 
-def _replace_partitions(merged: DataFrame, path: str, cols: Sequence[str]) -> None:
-    stable = merged.checkpoint(eager=True)
+def _replace_partitions(merged: DataFrame, path: str, cols: Sequence[str], reads_table: bool) -> None:
+    stable = merged.checkpoint(eager=True) if reads_table else merged
     (
-        stable.write.mode("overwrite")
+        stable.repartition(*cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
@@ -88,7 +89,7 @@ def merge_latest(
     rows = changes
     if current is not None:
         rows = current.where(_in_partitions([BUCKET], touched)).unionByName(changes)
-    _replace_partitions(latest_per_key(rows, keys, seq), path, [BUCKET])
+    _replace_partitions(latest_per_key(rows, keys, seq), path, [BUCKET], current is not None)
 
 
 def merge_additive(
@@ -133,7 +134,7 @@ def merge_additive(
     types = dict(delta.dtypes)
     sums = [F.sum(v).cast(types[v]).alias(v) for v in values]
     merged = rows.groupBy(*group).agg(*sums).withColumn(AS_OF, F.lit(batch_id))
-    _replace_partitions(merged, path, partition_cols)
+    _replace_partitions(merged, path, partition_cols, current is not None)
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

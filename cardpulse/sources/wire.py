@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier
+
 TOPICS = {
     "transaction": "transactions",
     "card": "cards",
@@ -90,21 +92,28 @@ def _get(v: Column, field: str, type_: str | None = None) -> Column:
     return F.try_variant_get(v, path, type_) if type_ else F.variant_get(v, path, "variant")
 
 
-def _json_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, F.lit(f"$.{field}"), "variant"))
+def json_text(v: Column, field: str) -> Column:
+    """JSON text of one top-level field of a parsed object; NULL when missing.
+
+    The text tells the JSON type by its first character, which is much
+    cheaper per row than building a type name.
+    """
+    return F.to_json(F.variant_get(v, F.lit(f"$.{field}"), "variant"))
+
+
+def is_object(payload: Column, v: Column) -> Column:
+    """The payload parsed and is a JSON object."""
+    return v.isNotNull() & payload.rlike(r"^\s*\{")
 
 
-def _kind_ok(v: Column, field: str, kind: str) -> Column:
-    t = _json_type(v, field)
-    if kind == "long":
-        return t == "BIGINT"
-    if kind == "int":
-        n = _get(v, field, "bigint")
-        return (t == "BIGINT") & n.between(_INT_MIN, _INT_MAX)
+def kind_ok(text: Column, kind: str) -> Column:
+    """Does a field's JSON text have the wire kind? (integers, numbers, strings)"""
+    if kind in ("long", "int"):
+        return text.rlike(r"^-?[0-9]+$")
     if kind == "number":
-        return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        return text.rlike(r"^-?[0-9]")
     if kind == "string":
-        return t == "STRING"
+        return text.startswith('"')
     raise ValueError(kind)
 
 
@@ -128,30 +137,54 @@ def _convert(v: Column, field: str, conv: str) -> Column:
     raise ValueError(conv)
 
 
-def _reason(payload: Column, v: Column, entity: str, converted: dict[str, Column]) -> Column:
-    """NULL for a valid message, else the first rule it breaks."""
+def _reason(entity: str) -> Column:
+    """NULL for a valid message, else the first rule it breaks.
+
+    Reads the per-field JSON texts (_t0, _t1, ...; NULL when missing, "null"
+    for a JSON null) and converted values computed one step earlier, so each
+    field is extracted once per message.
+    """
+    payload = F.col("payload")
     checks = [
         F.when(payload.isNull() | (payload == ""), F.lit("empty payload")),
-        F.when(v.isNull(), F.lit("not valid JSON")),
-        F.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not a JSON object")),
+        F.when(~F.col("_parsed"), F.lit("not valid JSON")),
+        F.when(~F.col("_object"), F.lit("not a JSON object")),
     ]
-    for field, kind, col, conv in WIRE_FIELDS[entity]:
-        present = _get(v, field)
+    for i, (field, kind, col, _) in enumerate(WIRE_FIELDS[entity]):
+        t = F.col(f"_t{i}")
         checks += [
-            F.when(present.isNull(), F.lit(f"missing {field}")),
-            F.when(F.is_variant_null(present), F.lit(f"null {field}")),
-            F.when(~_kind_ok(v, field, kind), F.lit(f"{field} is not a {kind}")),
-            F.when(converted[col].isNull(), F.lit(f"{field} out of range")),
+            F.when(t.isNull(), F.lit(f"missing {field}")),
+            F.when(t == "null", F.lit(f"null {field}")),
+            F.when(~kind_ok(t, kind), F.lit(f"{field} is not a {kind}")),
+            F.when(F.col(col).isNull(), F.lit(f"{field} out of range")),
         ]
-    return F.coalesce(*checks)
+    return behind_barrier(F.coalesce(*checks))
 
 
 @dataclass
 class Decoded:
-    """Typed rows and rejects of one topic, both lazy views of one parse."""
+    """Typed rows and rejects of one topic, both lazy views of one parse.
+
+    checked holds every message of the topic with its typed columns and a
+    reason (NULL when valid); persist it when both views are used.
+    """
 
     valid: DataFrame
     rejects: DataFrame
+    checked: DataFrame
+
+    def persisted(self) -> "Decoded":
+        return split_checked(self.checked.persist(), self.entity_columns)
+
+    @property
+    def entity_columns(self) -> list[str]:
+        return self.valid.columns
+
+
+def split_checked(checked: DataFrame, columns: list[str]) -> Decoded:
+    valid = checked.where(F.col("reason").isNull()).select(*columns)
+    rejects = checked.where(F.col("reason").isNotNull()).select("msg_offset", "topic", "payload", "reason")
+    return Decoded(valid, rejects, checked)
 
 
 def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
@@ -162,18 +195,22 @@ def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
     """
     topic = TOPICS[entity]
     v = F.col("_v")
+    fields = WIRE_FIELDS[entity]
     rows = msgs.where(F.col("topic") == topic).withColumn("_v", F.try_parse_json(F.col("payload")))
-    converted = {col: _convert(v, field, conv) for field, _, col, conv in WIRE_FIELDS[entity]}
-    checked = rows.select(
+    typed = rows.select(
         "msg_offset",
         "topic",
         "payload",
-        *[c.alias(n) for n, c in converted.items()],
-        _reason(F.col("payload"), v, entity, converted).alias("reason"),
+        v.isNotNull().alias("_parsed"),
+        is_object(F.col("payload"), v).alias("_object"),
+        *[json_text(v, field).alias(f"_t{i}") for i, (field, _, _, _) in enumerate(fields)],
+        *[_convert(v, field, conv).alias(col) for field, _, col, conv in fields],
+        evaluation_barrier(),
     )
-    valid = checked.where(F.col("reason").isNull()).select(*decoded_columns(entity))
-    rejects = checked.where(F.col("reason").isNotNull()).select("msg_offset", "topic", "payload", "reason")
-    return Decoded(valid, rejects)
+    checked = typed.select(
+        "msg_offset", "topic", "payload", *[c for _, _, c, _ in fields], _reason(entity).alias("reason")
+    )
+    return split_checked(checked, decoded_columns(entity))
 
 
 def message_rejects(msgs: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.sources.wire import TOPICS
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier
+from cardpulse.sources.wire import TOPICS, is_object, json_text, kind_ok
 from cardpulse.streaming.sources import run_until_caught_up
 
 ARCHIVE_SCHEMA = "msg_offset bigint, line string"
@@ -62,32 +63,30 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
     optional and become NULL when missing or not strings; other fields are
     ignored.
     """
-    v = F.try_parse_json(F.col("line"))
+    v = F.col("_v")
 
-    def typ(field):
-        return F.schema_of_variant(F.variant_get(F.col("_v"), F.lit(f"$.{field}"), "variant"))
+    def text(field):
+        return F.col(f"_t_{field}")
 
     def get(field, type_):
-        return F.try_variant_get(F.col("_v"), F.lit(f"$.{field}"), type_)
+        return F.try_variant_get(v, F.lit(f"$.{field}"), type_)
 
     def opt_string(field):
-        return F.when(typ(field) == "STRING", get(field, "string"))
+        return F.when(kind_ok(text(field), "string"), get(field, "string"))
 
-    ints_ok = F.lit(True)
+    fields = ("txId", "customerId", "merchantId", "timestamp", "invoiceAmount", "status", "invoiceNum", "segment")
+    keep = is_object(F.col("line"), v)
     for field in ("txId", "customerId", "merchantId", "timestamp"):
-        ints_ok = ints_ok & F.coalesce(typ(field) == "BIGINT", F.lit(False))
-    amount_t = typ("invoiceAmount")
+        keep = keep & F.coalesce(kind_ok(text(field), "long") & get(field, "bigint").isNotNull(), F.lit(False))
+    keep = keep & F.coalesce(kind_ok(text("invoiceAmount"), "number"), F.lit(False))
     amount = F.round(get("invoiceAmount", "decimal(38,10)"), 2).try_cast("decimal(18,2)")
     ms = get("timestamp", "bigint")
     event_time = F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
-    keep = (
-        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-        & ints_ok
-        & F.coalesce(amount_t.isin("BIGINT", "DOUBLE", "FLOAT") | amount_t.startswith("DECIMAL"), F.lit(False))
-        & amount.isNotNull()
-        & event_time.isNotNull()
+    keep = keep & amount.isNotNull() & event_time.isNotNull()
+    with_text = archive.withColumn("_v", F.try_parse_json(F.col("line"))).select(
+        "*", *[json_text(v, f).alias(f"_t_{f}") for f in fields], evaluation_barrier()
     )
-    parsed = archive.withColumn("_v", v).withColumn("_keep", keep)
+    parsed = with_text.withColumn("_keep", behind_barrier(F.coalesce(keep, F.lit(False))))
     rows = parsed.where("_keep").select(
         "msg_offset",
         get("txId", "bigint").alias("tx_id"),

@@ -136,15 +136,17 @@ def live_deltas(new_rows: DataFrame) -> dict[str, DataFrame]:
 
 def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: LedgerTables) -> None:
     """Apply one micro-batch of messages (all topics) to the ledger and live tables."""
-    batch = batch.persist()
+    decoded = {e: wire.decode_messages(batch, e).persisted() for e in wire.TOPICS}
     try:
-        _write_batch(wire.message_rejects(batch), tables.path("rejects"), batch_id)
-        _write_batch(wire.decode_messages(batch, "card").valid, tables.path("card_events"), batch_id)
-        _write_batch(wire.decode_messages(batch, "customer").valid, tables.path("customer_events"), batch_id)
-
-        card_like = wire.decode_messages(batch, "card").valid
-        customer_like = wire.decode_messages(batch, "customer").valid
-        tx = earliest_per_key(wire.decode_messages(batch, "transaction").valid, ["tx_id"], "msg_offset")
+        rejects = None
+        for d in decoded.values():
+            rejects = d.rejects if rejects is None else rejects.unionByName(d.rejects)
+        _write_batch(rejects, tables.path("rejects"), batch_id)
+        _write_batch(decoded["card"].valid, tables.path("card_events"), batch_id)
+        _write_batch(decoded["customer"].valid, tables.path("customer_events"), batch_id)
+
+        card_like, customer_like = decoded["card"].valid, decoded["customer"].valid
+        tx = earliest_per_key(decoded["transaction"].valid, ["tx_id"], "msg_offset")
         ledger_like = enrich_as_of_arrival(tx, card_like, customer_like)
         if batch_id > 0:
             stored = _read_batches(spark, tables.path("ledger"), ledger_like)
@@ -153,7 +155,8 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
         customers = _events_before(spark, tables.path("customer_events"), customer_like, batch_id)
         _write_batch(enrich_as_of_arrival(tx, cards, customers), tables.path("ledger"), batch_id)
     finally:
-        batch.unpersist()
+        for d in decoded.values():
+            d.checked.unpersist()
 
     ledger = _read_batches(spark, tables.path("ledger"), ledger_like)
     new_rows = ledger.where(F.col("batch_id") == batch_id)
