@@ -30,7 +30,9 @@ def approx_distinct_customers_by_merchant_month(ledger: DataFrame) -> DataFrame:
     rows take a second, distinct-per-key aggregation, which is bounded by
     EXACT_BELOW distinct customers per group.
     """
-    rows = with_year_month(ledger).select("merchant_id", "year", "month", "customer_id")
+    # Both passes read these rows; a reliable checkpoint (in spark.checkpoint.dir)
+    # computes them once and keeps the recount from redoing the ledger's dedup.
+    rows = with_year_month(ledger).select("merchant_id", "year", "month", "customer_id").checkpoint()
     keys = ["merchant_id", "year", "month"]
     est = rows.groupBy(*keys).agg(
         F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).alias("estimate")
