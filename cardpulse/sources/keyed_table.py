@@ -62,16 +62,21 @@ def _in_partitions(cols: Sequence[str], values: list[tuple]) -> Column:
 
 
 def _replace_partitions(merged: DataFrame, path: str, cols: Sequence[str], reads_table: bool) -> None:
+    """Write merged rows (already clustered by the partition columns) over their partitions."""
     stable = merged.checkpoint(eager=True) if reads_table else merged
     (
-        stable.repartition(*cols)
-        .write.mode("overwrite")
+        stable.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
     )
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
+    # Clustering by bucket also clusters every key, so the window needs no second shuffle.
+    return latest_per_key(rows.repartition(BUCKET), [BUCKET, *keys], seq)
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,
@@ -82,14 +87,18 @@ def merge_latest(
 ) -> None:
     """Upsert rows into a keyed table: per key the row with the largest seq wins."""
     changes = changes.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = _partition_values(changes, [BUCKET])
-    if not touched:
-        return
     current = _read_or_none(spark, path)
-    rows = changes
-    if current is not None:
-        rows = current.where(_in_partitions([BUCKET], touched)).unionByName(changes)
-    _replace_partitions(latest_per_key(rows, keys, seq), path, [BUCKET], current is not None)
+    if current is None:
+        _replace_partitions(_latest(changes, keys, seq), path, [BUCKET], False)
+        return
+    changes = changes.persist()
+    try:
+        touched = _partition_values(changes, [BUCKET])
+        if touched:
+            rows = current.where(_in_partitions([BUCKET], touched)).unionByName(changes)
+            _replace_partitions(_latest(rows, keys, seq), path, [BUCKET], True)
+    finally:
+        changes.unpersist()
 
 
 def merge_additive(
@@ -110,31 +119,39 @@ def merge_additive(
     if partition_cols is None:
         delta = delta.withColumn(BUCKET, bucket_of(keys, buckets))
         partition_cols = [BUCKET]
-    touched = _partition_values(delta, partition_cols)
-    if not touched:
-        return
+    group = list(dict.fromkeys([*partition_cols, *keys]))
+    types = dict(delta.dtypes)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        # One shuffle: clustering by partition columns also clusters every key.
+        sums = [F.sum(v).cast(types[v]).alias(v) for v in values]
+        clustered = rows.repartition(*partition_cols)
+        return clustered.groupBy(*group).agg(*sums).withColumn(AS_OF, F.lit(batch_id))
+
     current = _read_or_none(spark, path)
-    todo = touched
-    if current is not None:
+    if current is None:
+        _replace_partitions(summed(delta.select(*group, *values)), path, partition_cols, False)
+        return
+    delta = delta.persist()
+    try:
+        touched = _partition_values(delta, partition_cols)
         seen = {
             tuple(r[:-1]): r[-1]
             for r in current.where(_in_partitions(partition_cols, touched))
             .groupBy(*partition_cols)
             .agg(F.max(AS_OF))
             .collect()
-        }
+        } if touched else {}
         todo = [p for p in touched if seen.get(p, -1) < batch_id]
         if not todo:
             return
-    in_todo = _in_partitions(partition_cols, todo)
-    group = list(dict.fromkeys([*partition_cols, *keys]))
-    rows = delta.where(in_todo).select(*group, *values)
-    if current is not None:
-        rows = current.where(in_todo).select(*group, *values).unionByName(rows)
-    types = dict(delta.dtypes)
-    sums = [F.sum(v).cast(types[v]).alias(v) for v in values]
-    merged = rows.groupBy(*group).agg(*sums).withColumn(AS_OF, F.lit(batch_id))
-    _replace_partitions(merged, path, partition_cols, current is not None)
+        in_todo = _in_partitions(partition_cols, todo)
+        rows = current.where(in_todo).select(*group, *values).unionByName(
+            delta.where(in_todo).select(*group, *values)
+        )
+        _replace_partitions(summed(rows), path, partition_cols, True)
+    finally:
+        delta.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
