@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
@@ -40,6 +40,31 @@ def is_success(status: str | Column = "status") -> Column:
     return F.upper(col) == F.lit("SUCCESS")
 
 
+def amount_band(amount: str = "amount") -> Column:
+    """Band label of an amount: upto_500, upto_1000, under_2000 or from_2000 (NULL for NULL).
+
+    500 and 1000 fall in the lower band, 2000 in the upper one.
+    """
+    a = F.col(amount)
+    return (
+        F.when(a <= 500, "upto_500")
+        .when(a <= 1000, "upto_1000")
+        .when(a < 2000, "under_2000")
+        .when(a >= 2000, "from_2000")
+    )
+
+
+def add_calendar_keys(df: DataFrame, col: str = "event_time") -> DataFrame:
+    """UTC day, year, quarter and month of the event time as grouping keys."""
+    t = F.col(col)
+    return (
+        df.withColumn("day", F.to_date(t))
+        .withColumn("year", F.year(t))
+        .withColumn("quarter", F.quarter(t))
+        .withColumn("month", F.month(t))
+    )
+
+
 def counter_aggregates(status: str = "status", amount: str = "amount") -> list[Column]:
     """The six additive counters as aggregate expressions.
 

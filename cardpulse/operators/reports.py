@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import money_sum
+from cardpulse.functions.columns import desc_amount_then, money_sum
+from cardpulse.operators.ranking import top_k_per_group
 
 from cardpulse.operators.rankings import (
-    bank_totals,
+    bank_merchant_totals,
     keep_top_merchants,
     top_merchants,
-    top_merchants_per_bank,
     top_segments_per_merchant,
 )
 from cardpulse.operators.rollups import ROLLUPS_WITH
@@ -73,13 +73,16 @@ FROM mgsm WHERE year = {year} AND merchant_id IN (SELECT merchant_id FROM top)""
 def bank_merchant_concentration(bmm_year: DataFrame, top_n: int = 4) -> DataFrame:
     """Per bank: yearly totals and the share of value and orders from its own top merchants.
 
-    Totals and the per-bank top_n are two aggregations of the same scan; the
-    top_n side is trimmed per task before its shuffle, so no bank's merchant
-    list is ever gathered into one task.
+    Both the bank totals and the per-bank top_n come from one (bank, merchant)
+    aggregate; the top_n side is trimmed per task before its shuffle, so no
+    bank's merchant list is ever gathered into one task.
     """
-    totals = bank_totals(bmm_year)
+    per_merchant = bank_merchant_totals(bmm_year)
+    totals = per_merchant.groupBy("bank").agg(
+        money_sum().alias("amount"), F.sum("order_count").cast("bigint").alias("order_count")
+    )
     top = (
-        top_merchants_per_bank(bmm_year, top_n)
+        top_k_per_group(per_merchant, ["bank"], desc_amount_then("merchant_id"), top_n)
         .groupBy("bank")
         .agg(
             money_sum().alias("top_amount"),
@@ -100,6 +103,17 @@ def bank_merchant_concentration(bmm_year: DataFrame, top_n: int = 4) -> DataFram
     )
 
 
+def nest_by_merchant(report: DataFrame, inner: list[str]) -> DataFrame:
+    """One row per merchant with its report rows as a sorted array of structs.
+
+    A merchant's list is bounded (at most 12 months per segment), so
+    collecting it per group is safe.
+    """
+    return report.groupBy("merchant_id").agg(
+        F.sort_array(F.collect_list(F.struct(*inner))).alias("rows")
+    )
+
+
 def top_merchant_quarterly(bmm_year: DataFrame, k: int = 5, grain: str = "quarter") -> DataFrame:
     """Value per quarter (or month) of the year's top k merchants."""
     if grain not in ("quarter", "month"):

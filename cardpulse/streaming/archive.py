@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import behind_barrier, evaluation_barrier
 from cardpulse.sources.wire import TOPICS, is_object, json_text, kind_ok
-from cardpulse.streaming.sources import run_until_caught_up
+from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 
 ARCHIVE_SCHEMA = "msg_offset bigint, line string"
 # Files roll over after this many messages.
@@ -30,8 +30,11 @@ def archive_lines(messages: DataFrame) -> DataFrame:
     ).select("msg_offset", F.col("payload").alias("line"))
 
 
-def archive_transaction_messages(messages: DataFrame, archive_path: str, checkpoint: str) -> None:
-    """Append the stream's transaction messages to the archive until caught up."""
+def archive_transaction_messages(
+    messages: DataFrame, archive_path: str, checkpoint: str, interval: str | None = None
+):
+    """Append the stream's transaction messages to the archive: until caught up,
+    or every interval in the background (the query handle is returned)."""
     writer = (
         archive_lines(messages)
         .writeStream.format("json")
@@ -39,7 +42,10 @@ def archive_transaction_messages(messages: DataFrame, archive_path: str, checkpo
         .option("path", archive_path)
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
     )
+    if interval:
+        return run_continuously(writer, checkpoint, interval)
     run_until_caught_up(writer, checkpoint)
+    return None
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from cardpulse.functions.columns import COUNTER_COLUMNS, UNKNOWN
 from cardpulse.operators import counters, rollups
 from cardpulse.operators.ranking import earliest_per_key
 from cardpulse.sources import keyed_table, wire
-from cardpulse.streaming.sources import run_until_caught_up
+from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 from cardpulse.streaming.upserts import write_batch_rejects
 
 LEDGER_COLUMNS = wire.decoded_columns("transaction") + ["bank", "gender"]
@@ -165,15 +165,22 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
         keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id, parts)
 
 
-def stream_transaction_ledger(messages: DataFrame, out_root: str, checkpoint: str) -> LedgerTables:
-    """Run the ledger job over a message stream until caught up."""
+def stream_transaction_ledger(
+    messages: DataFrame, out_root: str, checkpoint: str, interval: str | None = None
+) -> LedgerTables:
+    """Run the ledger job over a message stream: until caught up, or every
+    interval (e.g. "1 second") in the background when one is given."""
     spark = messages.sparkSession
     tables = LedgerTables(out_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ledger_batch(spark, batch, batch_id, tables)
 
-    run_until_caught_up(messages.writeStream.foreachBatch(apply), checkpoint)
+    writer = messages.writeStream.foreachBatch(apply)
+    if interval:
+        run_continuously(writer, checkpoint, interval)
+    else:
+        run_until_caught_up(writer, checkpoint)
     return tables
 
 

@@ -46,6 +46,11 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str
     )
 
 
+def run_continuously(stream_writer, checkpoint: str, interval: str = "1 second"):
+    """Start a query that processes new messages every interval; returns the handle."""
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, in as many micro-batches as the source
     allows, then stop. The checkpoint makes a later run resume where this one ended."""

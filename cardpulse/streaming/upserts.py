@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.sources import keyed_table, wire
-from cardpulse.streaming.sources import run_until_caught_up
+from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 
 # Keys of the dimension tables: a card is keyed by card and bank as sent.
 KEYS = {"customer": ["customer_id"], "card": ["card_id", "bank"], "merchant": ["merchant_id"]}
@@ -42,14 +42,25 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: s
     keyed_table.merge_latest(spark, f"{out_root}/table", decoded.valid, KEYS[entity], "msg_offset")
 
 
-def stream_upserts(messages: DataFrame, entity: str, out_root: str, checkpoint: str) -> None:
-    """Keep the entity's keyed table current from a message stream, until caught up."""
+def stream_upserts(
+    messages: DataFrame, entity: str, out_root: str, checkpoint: str, interval: str | None = None
+):
+    """Keep the entity's keyed table current from a message stream.
+
+    Without an interval the query runs until it has caught up and stops; with
+    one (the topics' cadence is "1 second", customers "2 seconds") it keeps
+    running and the query handle is returned.
+    """
     spark = messages.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(spark, batch, batch_id, entity, out_root)
 
-    run_until_caught_up(messages.writeStream.foreachBatch(apply), checkpoint)
+    writer = messages.writeStream.foreachBatch(apply)
+    if interval:
+        return run_continuously(writer, checkpoint, interval)
+    run_until_caught_up(writer, checkpoint)
+    return None
 
 
 def read_upserted(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
