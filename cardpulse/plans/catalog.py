@@ -32,7 +32,9 @@ TOP_N = 4
 
 
 def _start(spark: SparkSession) -> SparkSession:
-    return session.configure(spark)
+    session.configure(spark)
+    session.checkpoint_root(spark)
+    return spark
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -361,7 +363,10 @@ def ingest_merchant_csv(spark, root):
 
 
 def csv_rejects(spark, root):
-    return csv_ingest.csv_rejects(_csv_lines(spark, root))
+    """Write the rejected lines of all four file kinds to their own folder and return them."""
+    path = session.new_work_dir(spark, "csv-rejects") + "/rejects"
+    csv_ingest.csv_rejects(_csv_lines(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def register_csv_tables(spark, root):
@@ -396,7 +401,13 @@ def publish_merchant_events(spark, root):
 
 
 def _decode(spark, root, entity):
-    return wire.decode_messages(_table(spark, root, "wire_msgs"), entity).valid
+    """Decode one topic, write typed rows and quarantined messages side by side,
+    and return the typed rows as written."""
+    decoded = wire.decode_messages(_table(spark, root, "wire_msgs"), entity)
+    out = session.new_work_dir(spark, f"decode-{entity}")
+    decoded.valid.write.mode("overwrite").parquet(f"{out}/rows")
+    decoded.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def decode_transaction_messages(spark, root):
@@ -416,7 +427,10 @@ def decode_merchant_messages(spark, root):
 
 
 def message_rejects(spark, root):
-    return wire.message_rejects(_table(spark, root, "wire_msgs"))
+    """Write the quarantined messages of all four topics to their own folder and return them."""
+    path = session.new_work_dir(spark, "message-rejects") + "/rejects"
+    wire.message_rejects(_table(spark, root, "wire_msgs")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Feeds, exports, archive and streaming jobs
