@@ -59,15 +59,20 @@ def _fanout(spark, root):
     return enrich.card_fanout_join(_log(spark, root), _table(spark, root, "card_feed"))
 
 
-def _built_rollups(spark, root) -> yearly.RollupTables:
+def _built_rollups(spark, root, names=None) -> yearly.RollupTables:
     work = session.new_work_dir(_start(spark), "rollups")
     return yearly.build_rollups(
-        spark, _log(spark, root), _table(spark, root, "card_feed"), _table(spark, root, "holder_feed"), work
+        spark,
+        _log(spark, root),
+        _table(spark, root, "card_feed"),
+        _table(spark, root, "holder_feed"),
+        work,
+        names,
     )
 
 
 def _rollup_year(spark, root, name, year=YEAR):
-    return yearly.year_of(spark, _built_rollups(spark, root), name, year)
+    return yearly.year_of(spark, _built_rollups(spark, root, [name]), name, year)
 
 
 def _bmm_year(spark, root, year=YEAR):
@@ -146,18 +151,18 @@ def ledger_daily_counters(spark, root):
 
 
 def bank_merchant_monthly(spark, root):
-    tables = _built_rollups(spark, root)
+    tables = _built_rollups(spark, root, ["bank_merchant_monthly"])
     return yearly.rollups.scan_rollup(spark, tables.path("bank_merchant_monthly"), "bank_merchant_monthly")
 
 
 def merchant_gender_monthly(spark, root):
-    tables = _built_rollups(spark, root)
+    tables = _built_rollups(spark, root, ["merchant_gender_monthly"])
     return yearly.rollups.scan_rollup(spark, tables.path("merchant_gender_monthly"), "merchant_gender_monthly")
 
 
 def merchant_gender_segment_monthly(spark, root):
-    tables = _built_rollups(spark, root)
     name = "merchant_gender_segment_monthly"
+    tables = _built_rollups(spark, root, [name])
     return yearly.rollups.scan_rollup(spark, tables.path(name), name)
 
 
@@ -208,7 +213,7 @@ def top_merchant_segment_monthly(spark, root, year=YEAR, k=K, s=S):
 
 
 def top_merchant_gender(spark, root, year=YEAR, k=K):
-    tables = _built_rollups(spark, root)
+    tables = _built_rollups(spark, root, ["merchant_gender_monthly", "bank_merchant_monthly"])
     return reports.top_merchant_gender(
         yearly.year_of(spark, tables, "merchant_gender_monthly", year),
         yearly.year_of(spark, tables, "bank_merchant_monthly", year),
@@ -217,7 +222,7 @@ def top_merchant_gender(spark, root, year=YEAR, k=K):
 
 
 def top_merchant_gender_segment(spark, root, year=YEAR, k=K):
-    tables = _built_rollups(spark, root)
+    tables = _built_rollups(spark, root, ["merchant_gender_segment_monthly", "bank_merchant_monthly"])
     return reports.top_merchant_gender_segment(
         yearly.year_of(spark, tables, "merchant_gender_segment_monthly", year),
         yearly.year_of(spark, tables, "bank_merchant_monthly", year),

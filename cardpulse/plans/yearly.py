@@ -38,18 +38,35 @@ def write_enriched_ledger(
     enriched.write.mode("overwrite").parquet(path)
 
 
+ROLLUP_BUILDERS = {
+    "bank_merchant_monthly": rollups.bank_merchant_monthly,
+    "merchant_gender_monthly": rollups.merchant_gender_monthly,
+    "merchant_gender_segment_monthly": rollups.merchant_gender_segment_monthly,
+}
+
+
 def build_rollups(
-    spark: SparkSession, log: DataFrame, card_feed: DataFrame, holder_feed: DataFrame, root: str
+    spark: SparkSession,
+    log: DataFrame,
+    card_feed: DataFrame,
+    holder_feed: DataFrame,
+    root: str,
+    names: list[str] | None = None,
 ) -> RollupTables:
-    """Write the enriched ledger, then the three monthly rollups built from it."""
+    """Build monthly rollups (all three by default) and write them partitioned by month.
+
+    When several rollups are built, the enriched ledger they share is written
+    once and read back by each; a single rollup is built straight from it.
+    """
     tables = RollupTables(root)
-    write_enriched_ledger(log, card_feed, holder_feed, tables.enriched)
-    enriched = spark.read.parquet(tables.enriched)
-    rollups.write_rollup(rollups.bank_merchant_monthly(enriched), tables.path("bank_merchant_monthly"))
-    rollups.write_rollup(rollups.merchant_gender_monthly(enriched), tables.path("merchant_gender_monthly"))
-    rollups.write_rollup(
-        rollups.merchant_gender_segment_monthly(enriched), tables.path("merchant_gender_segment_monthly")
-    )
+    names = list(ROLLUP_BUILDERS) if names is None else names
+    if len(names) > 1:
+        write_enriched_ledger(log, card_feed, holder_feed, tables.enriched)
+        enriched = spark.read.parquet(tables.enriched)
+    else:
+        enriched = enrich_transactions(dedup_transactions(log), card_feed, holder_feed)
+    for name in names:
+        rollups.write_rollup(ROLLUP_BUILDERS[name](enriched), tables.path(name))
     return tables
 
 
