@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import desc_amount_then, in_year
+from cardpulse.functions.columns import desc_amount_then, in_year, money_sum
 from cardpulse.operators.enrich import FANOUT_WITH
 from cardpulse.operators.ranking import top_k
 
@@ -153,7 +153,7 @@ def bank_top_transactions_summary(fanout: DataFrame, log: DataFrame, bank: str,
     head = groups.orderBy(F.col("amount").desc(), "tx_id", "merchant_id").limit(n)
     pairs = log.select("tx_id").join(F.broadcast(head.select("tx_id", "group_sum")), "tx_id")
     return pairs.groupBy(F.lit(bank).alias("bank")).agg(
-        F.sum("group_sum").alias("amount"), F.count(F.lit(1)).alias("order_count")
+        money_sum("group_sum").alias("amount"), F.count(F.lit(1)).alias("order_count")
     )
 
 
@@ -169,7 +169,7 @@ def bank_smallest_merchants_totals(
     amount = F.col("amount").asc_nulls_last() if ascending else F.col("amount").desc_nulls_last()
     head = per_merchant.orderBy(amount, "merchant_id").limit(n)
     return head.agg(
-        F.sum("amount").alias("total_amount"), F.sum("order_count").cast("bigint").alias("total_order_count")
+        money_sum().alias("total_amount"), F.sum("order_count").cast("bigint").alias("total_order_count")
     )
 
 

@@ -498,8 +498,19 @@ def archive_transaction_messages(spark, root):
 
 
 def read_transaction_archive(spark, root):
-    scan = stream_archive.scan_transaction_archive(stream_archive.read_archive(spark, _archive(spark, root)))
-    return scan.rows
+    """Archive the transaction messages, scan the archive leniently, and record how
+    many lines were kept and skipped beside the typed rows."""
+    archive_path = _archive(spark, root)
+    scan = stream_archive.scan_transaction_archive(stream_archive.read_archive(spark, archive_path))
+    out = session.new_work_dir(spark, "archive-scan")
+    scan.rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    flags = rows.select(F.lit(1).alias("kept"), F.lit(0).alias("skipped")).unionByName(
+        scan.skipped.select(F.lit(0).alias("kept"), F.lit(1).alias("skipped"))
+    )
+    summary = flags.agg(F.sum("kept").alias("kept"), F.sum("skipped").alias("skipped"))
+    summary.write.mode("overwrite").parquet(f"{out}/line_counts")
+    return rows
 
 
 def _upserts(spark, root, entity):
