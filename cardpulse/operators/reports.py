@@ -147,3 +147,47 @@ def top_merchant_gender_segment(mgsm_year: DataFrame, bmm_year: DataFrame, k: in
     """The year's gender-segment rollup rows of the top k merchants."""
     rows = keep_top_merchants(mgsm_year, top_merchants(bmm_year, k))
     return rows.select("year", "merchant_id", "month", "gender", "segment", "amount")
+
+
+# Reference SQL (DuckDB) for the monthly bank trend and the top-merchant profile.
+BANK_MONTHLY_TREND_SQL = (
+    ROLLUPS_WITH
+    + """
+SELECT bank, year, month, CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(order_count) AS BIGINT) AS order_count
+FROM bmm GROUP BY bank, year, month"""
+)
+MERCHANT_PROFILE_REPORT_SQL = (
+    ROLLUPS_WITH
+    + """,
+mt AS (SELECT merchant_id, sum(amount) AS amount FROM bmm WHERE year = {year} GROUP BY merchant_id),
+top AS (SELECT merchant_id, amount,
+               row_number() OVER (ORDER BY amount DESC NULLS LAST, merchant_id) AS rank
+        FROM mt QUALIFY rank <= {k}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY feed_seq DESC) AS rn
+                       FROM merchant_feed) WHERE rn = 1)
+SELECT t.merchant_id, CAST(t.amount AS DECIMAL(28,2)) AS amount, CAST(t.rank AS INTEGER) AS rank,
+       c.name, c.state, c.country
+FROM top t LEFT JOIN cur c ON t.merchant_id = c.merchant_id"""
+)
+
+
+def bank_monthly_trend(bmm: DataFrame) -> DataFrame:
+    """Value and order count per bank and calendar month, over every year of the rollup."""
+    return bmm.groupBy("bank", "year", "month").agg(
+        money_sum().alias("amount"), F.sum("order_count").cast("bigint").alias("order_count")
+    )
+
+
+def merchant_profile_report(bmm_year: DataFrame, merchants: DataFrame, k: int = 5) -> DataFrame:
+    """The year's top k merchants with their current name, state and country.
+
+    merchants is the current merchant table (one row per merchant_id); the k
+    ranked rows are the small side of the join. Merchants without a record
+    keep NULL details.
+    """
+    top = top_merchants(bmm_year, k)
+    details = merchants.select("merchant_id", "name", "state", "country")
+    return top.join(details, "merchant_id", "left").select(
+        "merchant_id", "amount", "rank", "name", "state", "country"
+    )

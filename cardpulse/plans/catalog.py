@@ -566,3 +566,19 @@ def stream_merchant_gender_rollup(spark, root):
 
 def stream_merchant_gender_segment_rollup(spark, root):
     return _live(spark, root, "merchant_gender_segment_monthly")
+
+
+# Queries added beyond the original application
+
+
+def bank_monthly_trend(spark, root):
+    """Monthly value and orders per bank over all years, for trend charts."""
+    tables = _built_rollups(spark, root, ["bank_merchant_monthly"])
+    name = "bank_merchant_monthly"
+    return reports.bank_monthly_trend(yearly.rollups.scan_rollup(spark, tables.path(name), name))
+
+
+def merchant_profile_report(spark, root, year=YEAR, k=K):
+    """The year's top merchants with their current merchant record."""
+    merchants = feeds.latest_rows(_table(spark, root, "merchant_feed"), "merchant")
+    return reports.merchant_profile_report(_bmm_year(spark, root, year), merchants, k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import trim_ws
+from cardpulse.operators.ranking import latest_per_key
 from cardpulse.sources import keyed_table
 
 CUSTOMER_COLUMNS = [
@@ -51,6 +52,12 @@ def prepare_feed(feed: DataFrame, entity: str) -> DataFrame:
     return feed.select(*FEEDS[entity][1])
 
 
+def latest_rows(feed: DataFrame, entity: str) -> DataFrame:
+    """The current row per key of a whole feed, without a stored table."""
+    keys, _ = FEEDS[entity]
+    return latest_per_key(prepare_feed(feed, entity), keys, "feed_seq")
+
+
 def merge_feed(spark: SparkSession, table_path: str, changes: DataFrame, entity: str) -> None:
     """Merge feed rows into the keyed table in place; re-running changes nothing."""
     keys, _ = FEEDS[entity]

@@ -51,6 +51,8 @@ CASES = {
     "top_merchant_months": warehouse.TOP_MERCHANT_MONTHS_SQL,
     "top_merchants_raw": warehouse.TOP_MERCHANTS_RAW_SQL,
     "top_merchant_segment_months": warehouse.TOP_MERCHANT_SEGMENT_MONTHS_SQL,
+    "bank_monthly_trend": reports.BANK_MONTHLY_TREND_SQL,
+    "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
 
