@@ -117,7 +117,7 @@ def kind_ok(text: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
-def _convert(v: Column, field: str, conv: str) -> Column:
+def _convert(v: Column, field: str, conv: str, kind: str = "long") -> Column:
     if conv == "long":
         return _get(v, field, "bigint")
     if conv == "int":
@@ -125,7 +125,7 @@ def _convert(v: Column, field: str, conv: str) -> Column:
     if conv == "string":
         return _get(v, field, "string")
     if conv == "digits":
-        return _get(v, field, "bigint").cast("string")
+        return _get(v, field, "int" if kind == "int" else "bigint").cast("string")
     if conv == "money":
         return F.round(_get(v, field, "decimal(38,10)"), 2).try_cast("decimal(18,2)")
     ms = _get(v, field, "bigint")
@@ -204,7 +204,7 @@ def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
         v.isNotNull().alias("_parsed"),
         is_object(F.col("payload"), v).alias("_object"),
         *[json_text(v, field).alias(f"_t{i}") for i, (field, _, _, _) in enumerate(fields)],
-        *[_convert(v, field, conv).alias(col) for field, _, col, conv in fields],
+        *[_convert(v, field, conv, kind).alias(col) for field, kind, col, conv in fields],
         evaluation_barrier(),
     )
     checked = typed.select(
