@@ -134,8 +134,8 @@ def evaluation_barrier() -> Column:
 
     Catalyst pushes a filter below a projection by substituting the
     projected expressions into the filter. For an expensive per-row parse
-    (JSON or CSV) referenced by many checks, that would re-run the parse once
-    per reference. Projecting this column with the parsed values stops the
+    (JSON or CSV) referenced by many checks, that would re-run the parse once per
+    use. Projecting this column with the parsed values stops the
     substitution, so each row is parsed once and the checks read columns.
     """
     return F.spark_partition_id().alias("_task")

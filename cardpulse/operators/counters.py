@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import COUNTER_COLUMNS, counter_aggregates, event_day
 
-# DuckDB expressions for the six counters, shared by the reference SQL below.
+# DuckDB expressions for the six counters, shared by the equivalent SQL below.
 COUNTERS_SQL_EXPR = """
 CAST(count(*) FILTER (WHERE upper(status) = 'SUCCESS') AS BIGINT) AS success_count,
 CAST(count(*) FILTER (WHERE upper(status) IS DISTINCT FROM 'SUCCESS') AS BIGINT) AS cancel_count,

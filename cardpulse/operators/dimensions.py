@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import trim_ws
 from cardpulse.operators.ranking import latest_per_key
 
-# Reference SQL: current card pairs with a customer and a non-empty bank.
+# Equivalent SQL: current card pairs with a customer and a non-empty bank.
 BANK_BY_CUSTOMER_SQL = """
 WITH t AS (SELECT *, regexp_replace(bank, '^\\s+|\\s+$', '', 'g') AS tbank FROM card_feed),
 cur AS (SELECT *, row_number() OVER (PARTITION BY card_id, tbank ORDER BY feed_seq DESC) AS rn FROM t)

@@ -34,7 +34,7 @@ FANOUT_COLUMNS = [
     "bank",
 ]
 
-# Reference SQL pieces (DuckDB): the ledger, current cards, and enrichment.
+# Equivalent SQL pieces (DuckDB): the ledger, current cards, and enrichment.
 _LEDGER_CTE = """
 ledger AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY offset_id) AS rn
                           FROM txn_log) WHERE rn = 1)"""

@@ -25,7 +25,7 @@ LEDGER_COLUMNS = [
     "segment",
 ]
 
-# Reference SQL for the ledger (DuckDB over txn_log).
+# Equivalent SQL for the ledger (DuckDB over txn_log).
 DEDUP_TRANSACTIONS_SQL = """
 SELECT offset_id, tx_id, customer_id, merchant_id, status, event_time, received_at,
        invoice_no, amount, segment
@@ -33,7 +33,7 @@ FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY offset_id) AS rn
 WHERE rn = 1
 """
 
-# Reference SQL for one incremental load: ids first seen at or after the cut.
+# Equivalent SQL for one incremental load: ids first seen at or after the cut.
 APPEND_NEW_TRANSACTIONS_SQL = """
 WITH stored AS (SELECT DISTINCT tx_id FROM txn_log WHERE offset_id < {cut}),
 inc AS (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY offset_id) AS rn

@@ -13,7 +13,7 @@ from cardpulse.functions.columns import desc_amount_then, money_sum
 from cardpulse.operators.ranking import top_k, top_k_per_group
 from cardpulse.operators.rollups import ROLLUPS_WITH
 
-# Reference SQL (DuckDB) for the rankings; {year}, {k}, {top_n}, {s} are parameters.
+# Equivalent SQL (DuckDB) for the rankings; {year}, {k}, {top_n}, {s} are parameters.
 BANK_TOTALS_SQL = (
     ROLLUPS_WITH
     + """

@@ -20,7 +20,7 @@ _TOP_MERCHANTS_CTE = """,
 mt AS (SELECT merchant_id, sum(amount) AS amount FROM bmm WHERE year = {year} GROUP BY merchant_id),
 top AS (SELECT merchant_id FROM mt QUALIFY row_number() OVER (ORDER BY amount DESC NULLS LAST, merchant_id) <= {k})"""
 
-# Reference SQL (DuckDB) for the reports.
+# Equivalent SQL (DuckDB) for the reports.
 BANK_MERCHANT_CONCENTRATION_SQL = (
     ROLLUPS_WITH
     + """,
@@ -149,7 +149,7 @@ def top_merchant_gender_segment(mgsm_year: DataFrame, bmm_year: DataFrame, k: in
     return rows.select("year", "merchant_id", "month", "gender", "segment", "amount")
 
 
-# Reference SQL (DuckDB) for the monthly bank trend and the top-merchant profile.
+# Equivalent SQL (DuckDB) for the monthly bank trend and the top-merchant profile.
 BANK_MONTHLY_TREND_SQL = (
     ROLLUPS_WITH
     + """

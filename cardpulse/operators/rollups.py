@@ -24,7 +24,7 @@ ROLLUP_COLUMNS = {
 _YM = """CAST(year(event_time AT TIME ZONE 'UTC') AS INTEGER) AS year,
        CAST(month(event_time AT TIME ZONE 'UTC') AS INTEGER) AS month"""
 
-# Reference SQL for the three rollups (DuckDB).
+# Equivalent SQL for the three rollups (DuckDB).
 BANK_MERCHANT_MONTHLY_SQL = (
     ENRICHED_WITH
     + f"""
@@ -110,7 +110,7 @@ def scan_rollup(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A whole written rollup, columns in table order."""
     return spark.read.parquet(path).select(*ROLLUP_COLUMNS[name])
 
-# CTE forms of the rollups, for reference SQL built on top of them.
+# CTE forms of the rollups, for equivalent SQL built on top of them.
 ROLLUPS_WITH = (
     ENRICHED_WITH
     + f""",

@@ -20,7 +20,7 @@ from cardpulse.operators.ranking import top_k
 _YEAR_FILTER = "event_time IS NOT NULL AND year(event_time AT TIME ZONE 'UTC') = {year}"
 _MONTH = "CAST(month(event_time AT TIME ZONE 'UTC') AS INTEGER)"
 
-# Reference SQL (DuckDB); {bank}, {n}, {year} are parameters.
+# Equivalent SQL (DuckDB); {bank}, {n}, {year} are parameters.
 BANK_CARD_TOTALS_SQL = (
     FANOUT_WITH
     + """

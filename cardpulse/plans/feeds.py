@@ -30,7 +30,7 @@ FEEDS = {
     "merchant": (["merchant_id"], MERCHANT_COLUMNS),
 }
 
-# Reference SQL: the latest row per key over the whole feed.
+# Equivalent SQL: the latest row per key over the whole feed.
 LATEST_CUSTOMERS_SQL = """
 SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY feed_seq DESC) AS rn
                     FROM holder_feed) WHERE rn = 1"""

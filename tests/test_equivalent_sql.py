@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns exactly what DuckDB returns."""
+"""Every job with a equivalent SQL statement returns exactly what DuckDB returns."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_equivalent_sql(spark, name, folder):
     root = data_dir(folder)
     df = getattr(catalog, name)(spark, root)
     assert_same(df, duck(root), CASES[name].format(**P))
