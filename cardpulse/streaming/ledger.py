@@ -106,9 +106,23 @@ def _as_of(tx: DataFrame, events: DataFrame, value: str, how) -> DataFrame:
     )
 
 
+def _relevant_events(tx: DataFrame, cards: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Only the dimension events that can matter to this batch's payments: the
+    whole history of every card key that ever named one of the batch's
+    customers, and those customers' own records. The in-force windows then
+    run over these keys instead of the whole history."""
+    batch_customers = tx.select("customer_id").distinct()
+    pairs = cards.join(batch_customers, "customer_id", "left_semi").select("card_id", "bank").distinct()
+    return (
+        cards.join(pairs, ["card_id", "bank"], "left_semi"),
+        customers.join(batch_customers, "customer_id", "left_semi"),
+    )
+
+
 def enrich_as_of_arrival(tx: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
     """bank: smallest bank among the customer's cards in force; gender: of the
     customer record in force; 'UNKNOWN' when there is none."""
+    cards, customers = _relevant_events(tx, cards, customers)
     banks = _as_of(tx, _in_force(cards, ["card_id", "bank"]), "bank", F.min)
     genders = _as_of(tx, _in_force(customers, ["customer_id"]), "gender", F.max)
     out = tx.join(banks, "msg_offset", "left").join(genders, "msg_offset", "left")
