@@ -370,7 +370,7 @@ def ingest_merchant_csv(spark, root):
 def csv_rejects(spark, root):
     """Write the rejected lines of all four file kinds to their own folder and return them."""
     path = session.new_work_dir(spark, "csv-rejects") + "/rejects"
-    csv_ingest.csv_rejects(_csv_lines(spark, root)).write.mode("overwrite").parquet(path)
+    csv_ingest.csv_rejects(_csv_lines(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -410,8 +410,8 @@ def _decode(spark, root, entity):
     and return the typed rows as written."""
     decoded = wire.decode_messages(_table(spark, root, "wire_msgs"), entity)
     out = session.new_work_dir(spark, f"decode-{entity}")
-    decoded.valid.write.mode("overwrite").parquet(f"{out}/rows")
-    decoded.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    decoded.valid.write.mode("errorifexists").parquet(f"{out}/rows")
+    decoded.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
     return spark.read.parquet(f"{out}/rows")
 
 
@@ -434,7 +434,7 @@ def decode_merchant_messages(spark, root):
 def message_rejects(spark, root):
     """Write the quarantined messages of all four topics to their own folder and return them."""
     path = session.new_work_dir(spark, "message-rejects") + "/rejects"
-    wire.message_rejects(_table(spark, root, "wire_msgs")).write.mode("overwrite").parquet(path)
+    wire.message_rejects(_table(spark, root, "wire_msgs")).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -503,13 +503,13 @@ def read_transaction_archive(spark, root):
     archive_path = _archive(spark, root)
     scan = stream_archive.scan_transaction_archive(stream_archive.read_archive(spark, archive_path))
     out = session.new_work_dir(spark, "archive-scan")
-    scan.rows.write.mode("overwrite").parquet(f"{out}/rows")
+    scan.rows.write.mode("errorifexists").parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     flags = rows.select(F.lit(1).alias("kept"), F.lit(0).alias("skipped")).unionByName(
         scan.skipped.select(F.lit(0).alias("kept"), F.lit(1).alias("skipped"))
     )
     summary = flags.agg(F.sum("kept").alias("kept"), F.sum("skipped").alias("skipped"))
-    summary.write.mode("overwrite").parquet(f"{out}/line_counts")
+    summary.write.mode("errorifexists").parquet(f"{out}/line_counts")
     return rows
 
 

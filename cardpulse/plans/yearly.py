@@ -35,7 +35,7 @@ def write_enriched_ledger(
 ) -> None:
     """Dedup the log, attach bank and gender, and store the result."""
     enriched = enrich_transactions(dedup_transactions(log), card_feed, holder_feed)
-    enriched.write.mode("overwrite").parquet(path)
+    enriched.write.mode("errorifexists").parquet(path)
 
 
 ROLLUP_BUILDERS = {
@@ -100,6 +100,6 @@ def write_yearly_reports(
     written = {}
     for name, df in yearly_reports(spark, tables, year, **params).items():
         path = f"{out_dir}/year={year}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         written[name] = path
     return written

@@ -247,8 +247,8 @@ def read_csv_files(spark: SparkSession, path: str, entity: str) -> Parsed:
 def write_parsed(parsed: Parsed, out_dir: str) -> tuple[str, str]:
     """Write typed rows and rejects side by side: out_dir/rows and out_dir/rejects."""
     rows, rejects = f"{out_dir}/rows", f"{out_dir}/rejects"
-    parsed.valid.write.mode("overwrite").parquet(rows)
-    parsed.rejects.write.mode("overwrite").parquet(rejects)
+    parsed.valid.write.mode("errorifexists").parquet(rows)
+    parsed.rejects.write.mode("errorifexists").parquet(rejects)
     return rows, rejects
 
 

@@ -297,7 +297,7 @@ def write_messages(messages: DataFrame, path: str) -> None:
     (
         messages.orderBy("file_name", "line_no")
         .select("topic", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("topic")
         .text(path)
     )
