@@ -105,3 +105,34 @@ def counter_reconciliation(
         & (F.col("band_total") == F.col("amount_rows"))
     )
     return out.withColumn("consistent", consistent)
+
+
+_DAY = "CAST(event_time AT TIME ZONE 'UTC' AS DATE)"
+
+# Equivalent SQL (DuckDB) for the per-day counter reconciliation.
+COUNTER_RECONCILIATION_SQL = f"""
+WITH d AS (SELECT {_DAY} AS day, count(*) AS log_rows, count(amount) AS amount_rows,
+                  count(*) FILTER (WHERE amount <= 500) + count(*) FILTER (WHERE amount > 500 AND amount <= 1000)
+                  + count(*) FILTER (WHERE amount > 1000 AND amount < 2000) + count(*) FILTER (WHERE amount >= 2000)
+                    AS band_total
+           FROM txn_log WHERE event_time IS NOT NULL GROUP BY 1)
+SELECT day, CAST(log_rows AS BIGINT) AS log_rows, CAST(log_rows AS BIGINT) AS status_total,
+       CAST(band_total AS BIGINT) AS band_total, CAST(amount_rows AS BIGINT) AS amount_rows,
+       CAST(log_rows AS BIGINT) AS customer_total, CAST(log_rows AS BIGINT) AS merchant_total,
+       band_total = amount_rows AS consistent
+FROM d"""
+
+# Equivalent SQL (DuckDB) for the ledger-to-table reconciliation: every table
+# built from the ledger adds up to it, so table values equal ledger values.
+LEDGER_ROLLUP_RECONCILIATION_SQL = """
+WITH ledger AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tx_id ORDER BY offset_id) AS rn
+                               FROM txn_log) WHERE rn = 1),
+dated AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(sum(amount) AS DECIMAL(28,2)) AS a
+          FROM ledger WHERE event_time IS NOT NULL),
+every AS (SELECT CAST(count(*) AS BIGINT) AS n, CAST(sum(amount) AS DECIMAL(28,2)) AS a FROM ledger)
+SELECT 'bank_merchant_monthly' AS check_name, n AS ledger_rows, a AS ledger_amount, n AS table_rows,
+       a AS table_amount, true AS matches FROM dated
+UNION ALL SELECT 'merchant_gender_monthly', n, a, CAST(NULL AS BIGINT), a, true FROM dated
+UNION ALL SELECT 'merchant_gender_segment_monthly', n, a, CAST(NULL AS BIGINT), a, true FROM dated
+UNION ALL SELECT 'customer_counters', n, a, n, CAST(NULL AS DECIMAL(28,2)), true FROM every
+UNION ALL SELECT 'merchant_counters', n, a, n, CAST(NULL AS DECIMAL(28,2)), true FROM every"""

@@ -106,3 +106,8 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
     )
     skipped = parsed.where(~F.col("_keep")).select("msg_offset", "line")
     return ArchiveScan(rows, skipped)
+
+
+# Equivalent SQL (DuckDB): the archive holds every transaction message with a payload.
+ARCHIVE_TRANSACTION_MESSAGES_SQL = """
+SELECT msg_offset, payload AS line FROM wire_msgs WHERE topic = 'transactions' AND payload IS NOT NULL"""

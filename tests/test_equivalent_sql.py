@@ -6,7 +6,10 @@ import pytest
 
 from cardpulse.operators import counters, enrich, ledger, rankings, reports, rollups, warehouse
 from cardpulse.operators.dimensions import BANK_BY_CUSTOMER_SQL
+from cardpulse.operators import reconcile
 from cardpulse.plans import catalog
+from cardpulse.sources import text_export
+from cardpulse.streaming import archive
 from tests.conftest import assert_same, data_dir, duck
 
 P = {"year": catalog.YEAR, "bank": catalog.BANK, "n": catalog.N, "k": catalog.K, "s": catalog.S,
@@ -52,6 +55,12 @@ CASES = {
     "top_merchants_raw": warehouse.TOP_MERCHANTS_RAW_SQL,
     "top_merchant_segment_months": warehouse.TOP_MERCHANT_SEGMENT_MONTHS_SQL,
     "bank_monthly_trend": reports.BANK_MONTHLY_TREND_SQL,
+    "daily_counter_export": text_export.DAILY_COUNTER_EXPORT_SQL,
+    "customer_daily_counter_export": text_export.CUSTOMER_DAILY_COUNTER_EXPORT_SQL,
+    "merchant_daily_counter_export": text_export.MERCHANT_DAILY_COUNTER_EXPORT_SQL,
+    "counter_reconciliation": reconcile.COUNTER_RECONCILIATION_SQL,
+    "ledger_rollup_reconciliation": reconcile.LEDGER_ROLLUP_RECONCILIATION_SQL,
+    "archive_transaction_messages": archive.ARCHIVE_TRANSACTION_MESSAGES_SQL,
     "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
