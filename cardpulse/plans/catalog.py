@@ -204,12 +204,17 @@ def bank_merchant_concentration(spark, root, year=YEAR, top_n=TOP_N):
     return reports.bank_merchant_concentration(_bmm_year(spark, root, year), top_n)
 
 
-def top_merchant_quarterly(spark, root, year=YEAR, k=K, grain="quarter"):
-    return reports.top_merchant_quarterly(_bmm_year(spark, root, year), k, grain)
+def top_merchant_quarterly(spark, root, year=YEAR, k=K, grain="quarter", nested=False):
+    """Flat (merchant_id, period, amount) rows, or one row per merchant with its
+    periods as a sorted list when nested."""
+    out = reports.top_merchant_quarterly(_bmm_year(spark, root, year), k, grain)
+    return reports.nest_by_merchant(out, ["period", "amount"]) if nested else out
 
 
-def top_merchant_segment_monthly(spark, root, year=YEAR, k=K, s=S):
-    return reports.top_merchant_segment_monthly(_bmm_year(spark, root, year), k, s)
+def top_merchant_segment_monthly(spark, root, year=YEAR, k=K, s=S, nested=False):
+    """Flat (merchant_id, segment, month, amount) rows, or nested per merchant."""
+    out = reports.top_merchant_segment_monthly(_bmm_year(spark, root, year), k, s)
+    return reports.nest_by_merchant(out, ["segment", "month", "amount"]) if nested else out
 
 
 def top_merchant_gender(spark, root, year=YEAR, k=K):

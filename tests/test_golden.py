@@ -137,3 +137,9 @@ def test_band_and_calendar_helpers(spark):
     assert bands == ["upto_500", "upto_1000", "upto_1000", "under_2000", "from_2000", "upto_500"]
     keys = add_calendar_keys(df).first()
     assert (keys.day, keys.year, keys.quarter, keys.month) == (dt.date(2016, 2, 29), 2016, 1, 2)
+
+
+def test_nested_report(spark, golden):
+    rows = {r.merchant_id: r.rows for r in catalog.top_merchant_quarterly(spark, golden, 2016, nested=True).collect()}
+    assert [(x.period, x.amount) for x in rows[20]] == [(2, D("1999.99")), (4, D("2000.00"))]
+    assert set(rows) == {10, 20, 30}
