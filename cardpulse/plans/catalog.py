@@ -19,7 +19,7 @@ from cardpulse.sources import csv_ingest, text_export, wire
 from cardpulse.streaming import archive as stream_archive
 from cardpulse.streaming import ledger as stream_ledger
 from cardpulse.streaming import upserts as stream_upserts
-from cardpulse.streaming.sources import landed_messages
+from cardpulse.streaming.sources import WIRE_SCHEMA, landed_messages
 
 # Default parameters of the jobs: the report year, the bank of the bank
 # queries and the top-k sizes.
@@ -410,10 +410,15 @@ def publish_merchant_events(spark, root):
     return _publish(spark, root, "merchant")
 
 
+def _wire_batch(spark, root):
+    """The landed messages read as a batch with the explicit message schema."""
+    return _start(spark).read.schema(WIRE_SCHEMA).parquet(session.table_path(root, "wire_msgs"))
+
+
 def _decode(spark, root, entity):
     """Decode one topic, write typed rows and quarantined messages side by side,
     and return the typed rows as written."""
-    decoded = wire.decode_messages(_table(spark, root, "wire_msgs"), entity)
+    decoded = wire.decode_messages(_wire_batch(spark, root), entity)
     out = session.new_work_dir(spark, f"decode-{entity}")
     decoded.valid.write.mode("errorifexists").parquet(f"{out}/rows")
     decoded.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
@@ -439,7 +444,7 @@ def decode_merchant_messages(spark, root):
 def message_rejects(spark, root):
     """Write the quarantined messages of all four topics to their own folder and return them."""
     path = session.new_work_dir(spark, "message-rejects") + "/rejects"
-    wire.message_rejects(_table(spark, root, "wire_msgs")).write.mode("errorifexists").parquet(path)
+    wire.message_rejects(_wire_batch(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
