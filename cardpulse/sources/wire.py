@@ -311,3 +311,78 @@ def send_messages(messages: DataFrame, bootstrap_servers: str) -> None:
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .save()
     )
+
+
+# Equivalent SQL (DuckDB), generated from the same field lists: the decoded
+# rows of each topic and the rejects with the first rule each message breaks.
+_SQL_KINDS = {
+    "long": "json_type(payload, '$.{f}') IN ('UBIGINT', 'BIGINT')",
+    "int": "json_type(payload, '$.{f}') IN ('UBIGINT', 'BIGINT')",
+    "number": "json_type(payload, '$.{f}') IN ('UBIGINT', 'BIGINT', 'DOUBLE')",
+    "string": "json_type(payload, '$.{f}') = 'VARCHAR'",
+}
+_SQL_CONVERSIONS = {
+    "long": "TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT)",
+    "int": "TRY_CAST(json_extract_string(payload, '$.{f}') AS INTEGER)",
+    "string": "json_extract_string(payload, '$.{f}')",
+    "money": "TRY_CAST(round(TRY_CAST(json_extract(payload, '$.{f}')::VARCHAR AS DECIMAL(38,10)), 2) AS DECIMAL(18,2))",
+    "epoch_ms": (
+        "CASE WHEN TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT) BETWEEN -62135596800000 AND "
+        "253402300799999 THEN epoch_ms(TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT)) END"
+    ),
+    "epoch_ms_date": (
+        "CASE WHEN TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT) BETWEEN -62135596800000 AND "
+        "253402300799999 THEN CAST(epoch_ms(TRY_CAST(json_extract_string(payload, '$.{f}') AS BIGINT)) AS DATE) END"
+    ),
+}
+
+
+def _sql_convert(field: str, kind: str, conv: str) -> str:
+    if conv == "digits":
+        inner = "INTEGER" if kind == "int" else "BIGINT"
+        return f"CAST(TRY_CAST(json_extract_string(payload, '$.{field}') AS {inner}) AS VARCHAR)"
+    return _SQL_CONVERSIONS[conv].format(f=field)
+
+
+def _sql_reason(entity: str) -> str:
+    parts = [
+        "WHEN payload IS NULL OR payload = '' THEN 'empty payload'",
+        "WHEN NOT json_valid(payload) THEN 'not valid JSON'",
+        "WHEN json_type(payload) <> 'OBJECT' THEN 'not a JSON object'",
+    ]
+    for field, kind, _, conv in WIRE_FIELDS[entity]:
+        parts += [
+            f"WHEN json_type(payload, '$.{field}') IS NULL THEN 'missing {field}'",
+            f"WHEN json_type(payload, '$.{field}') = 'NULL' THEN 'null {field}'",
+            f"WHEN NOT ({_SQL_KINDS[kind].format(f=field)}) THEN '{field} is not a {kind}'",
+            f"WHEN ({_sql_convert(field, kind, conv)}) IS NULL THEN '{field} out of range'",
+        ]
+    return "CASE " + "\n  ".join(parts) + " END"
+
+
+def _decode_sql(entity: str) -> str:
+    cols = ",\n       ".join(
+        f"{_sql_convert(field, kind, conv)} AS {col}" for field, kind, col, conv in WIRE_FIELDS[entity]
+    )
+    return f"""
+WITH m AS (SELECT msg_offset, topic, payload, {_sql_reason(entity)} AS reason
+           FROM wire_msgs WHERE topic = '{TOPICS[entity]}')
+SELECT msg_offset,
+       {cols}
+FROM m WHERE reason IS NULL"""
+
+
+def _rejects_sql() -> str:
+    parts = [
+        f"""SELECT msg_offset, topic, payload, {_sql_reason(e)} AS reason
+FROM wire_msgs WHERE topic = '{TOPICS[e]}'"""
+        for e in TOPICS
+    ]
+    return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE reason IS NOT NULL"
+
+
+DECODE_TRANSACTION_MESSAGES_SQL = _decode_sql("transaction")
+DECODE_CARD_MESSAGES_SQL = _decode_sql("card")
+DECODE_CUSTOMER_MESSAGES_SQL = _decode_sql("customer")
+DECODE_MERCHANT_MESSAGES_SQL = _decode_sql("merchant")
+MESSAGE_REJECTS_SQL = _rejects_sql()

@@ -8,7 +8,7 @@ from cardpulse.operators import counters, enrich, ledger, rankings, reports, rol
 from cardpulse.operators.dimensions import BANK_BY_CUSTOMER_SQL
 from cardpulse.operators import reconcile
 from cardpulse.plans import catalog
-from cardpulse.sources import text_export
+from cardpulse.sources import text_export, wire
 from cardpulse.streaming import archive
 from tests.conftest import assert_same, data_dir, duck
 
@@ -61,6 +61,11 @@ CASES = {
     "counter_reconciliation": reconcile.COUNTER_RECONCILIATION_SQL,
     "ledger_rollup_reconciliation": reconcile.LEDGER_ROLLUP_RECONCILIATION_SQL,
     "archive_transaction_messages": archive.ARCHIVE_TRANSACTION_MESSAGES_SQL,
+    "decode_transaction_messages": wire.DECODE_TRANSACTION_MESSAGES_SQL,
+    "decode_card_messages": wire.DECODE_CARD_MESSAGES_SQL,
+    "decode_customer_messages": wire.DECODE_CUSTOMER_MESSAGES_SQL,
+    "decode_merchant_messages": wire.DECODE_MERCHANT_MESSAGES_SQL,
+    "message_rejects": wire.MESSAGE_REJECTS_SQL,
     "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
