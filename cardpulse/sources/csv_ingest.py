@@ -267,3 +267,71 @@ def register_csv_tables(spark: SparkSession, lines: DataFrame, prefix: str = "")
     csv_rejects(lines).createOrReplaceTempView(f"{prefix}csv_rejects")
     names.append(f"{prefix}csv_rejects")
     return names
+
+
+# Equivalent SQL (DuckDB), generated from the same field lists and patterns:
+# typed rows of each file kind and the rejects with the first failed rule.
+_SQL_BODY = "regexp_replace(line, '\\r$', '')"
+_SQL_FIELDS = (
+    "list_transform(regexp_extract_all(',' || body, ',(\"(?:[^\"]|\"\")*(?:\"|$)|[^,]*)', 1), "
+    "lambda x: CASE WHEN starts_with(x, '\"') THEN replace(regexp_replace(x, '^\"|\"$', '', 'g'), '\"\"', '\"') "
+    "ELSE x END)"
+)
+_SQL_TYPED = {
+    "text": "{r}",
+    "trimmed_text": "regexp_replace({r}, '^\\s+|\\s+$', '', 'g')",
+    "long": "CASE WHEN regexp_full_match({r}, '{p}') THEN TRY_CAST({r} AS BIGINT) END",
+    "int": "CASE WHEN regexp_full_match({r}, '{p}') THEN TRY_CAST({r} AS INTEGER) END",
+    "money": "CASE WHEN regexp_full_match({r}, '{p}') THEN "
+    "TRY_CAST(round(TRY_CAST({r} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END",
+    "timestamp": "CASE WHEN regexp_full_match({r}, '{p}') THEN try_strptime({r}, '%Y-%m-%d %H:%M:%S') END",
+    "date": "CASE WHEN regexp_full_match({r}, '{p}') THEN CAST(try_strptime({r}, '%Y-%m-%d') AS DATE) END",
+    "digits": "CASE WHEN regexp_full_match({r}, '{p}') THEN {r} END",
+}
+
+
+def _sql_typed(kind: str, i: int) -> str:
+    pattern = _PATTERNS.get(kind, "").strip("^$")
+    return _SQL_TYPED[kind].format(r=f"f[{i + 1}]", p=pattern)
+
+
+def _sql_checked(entity: str) -> str:
+    spec = ENTITY_FIELDS[entity]
+    n = len(spec)
+    reasons = [f"WHEN len(f) <> {n} THEN 'expected {n} fields, found ' || len(f)"]
+    for i, (name, kind) in enumerate(spec):
+        if kind not in ("text", "trimmed_text"):
+            reasons.append(f"WHEN ({_sql_typed(kind, i)}) IS NULL THEN 'bad {name} ({kind})'")
+    typed = ",\n       ".join(
+        f"CASE WHEN len(f) = {n} THEN {_sql_typed(kind, i)} END AS {name}" for i, (name, kind) in enumerate(spec)
+    )
+    return f"""
+WITH l AS (SELECT file_name, line_no, {_SQL_BODY} AS body FROM csv_lines
+           WHERE regexp_extract(file_name, '^(transaction|card|customer|merchant)_', 1) = '{entity}'
+             AND line_no > 1),
+p AS (SELECT file_name, line_no, body, {_SQL_FIELDS} AS f FROM l WHERE body <> ''),
+c AS (SELECT file_name, line_no, body, {typed},
+             CASE {" ".join(reasons)} END AS reason
+      FROM p)"""
+
+
+def _ingest_sql(entity: str) -> str:
+    names = [n for n, _ in ENTITY_FIELDS[entity]]
+    if entity == "transaction":
+        names = names[:3] + ["'NA' AS status"] + names[3:]
+    return _sql_checked(entity) + f"\nSELECT file_name, line_no, {', '.join(names)} FROM c WHERE reason IS NULL"
+
+
+def _csv_rejects_sql() -> str:
+    parts = [
+        "(" + _sql_checked(e) + "\nSELECT file_name, line_no, body AS line, reason FROM c WHERE reason IS NOT NULL)"
+        for e in ENTITIES
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_TRANSACTION_CSV_SQL = _ingest_sql("transaction")
+INGEST_CARD_CSV_SQL = _ingest_sql("card")
+INGEST_CUSTOMER_CSV_SQL = _ingest_sql("customer")
+INGEST_MERCHANT_CSV_SQL = _ingest_sql("merchant")
+CSV_REJECTS_SQL = _csv_rejects_sql()

@@ -8,7 +8,7 @@ from cardpulse.operators import counters, enrich, ledger, rankings, reports, rol
 from cardpulse.operators.dimensions import BANK_BY_CUSTOMER_SQL
 from cardpulse.operators import reconcile
 from cardpulse.plans import catalog
-from cardpulse.sources import text_export, wire
+from cardpulse.sources import csv_ingest, text_export, wire
 from cardpulse.streaming import archive
 from tests.conftest import assert_same, data_dir, duck
 
@@ -66,6 +66,11 @@ CASES = {
     "decode_customer_messages": wire.DECODE_CUSTOMER_MESSAGES_SQL,
     "decode_merchant_messages": wire.DECODE_MERCHANT_MESSAGES_SQL,
     "message_rejects": wire.MESSAGE_REJECTS_SQL,
+    "ingest_transaction_csv": csv_ingest.INGEST_TRANSACTION_CSV_SQL,
+    "ingest_card_csv": csv_ingest.INGEST_CARD_CSV_SQL,
+    "ingest_customer_csv": csv_ingest.INGEST_CUSTOMER_CSV_SQL,
+    "ingest_merchant_csv": csv_ingest.INGEST_MERCHANT_CSV_SQL,
+    "csv_rejects": csv_ingest.CSV_REJECTS_SQL,
     "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
