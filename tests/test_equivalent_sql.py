@@ -75,9 +75,15 @@ CASES = {
 }
 
 
+# Statements without parameters (their regex braces are not placeholders).
+UNPARAMETERISED = {"ingest_transaction_csv", "ingest_card_csv", "ingest_customer_csv", "ingest_merchant_csv",
+                   "csv_rejects"}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_equivalent_sql(spark, name, folder):
     root = data_dir(folder)
     df = getattr(catalog, name)(spark, root)
-    assert_same(df, duck(root), CASES[name].format(**P))
+    sql = CASES[name] if name in UNPARAMETERISED else CASES[name].format(**P)
+    assert_same(df, duck(root), sql)
