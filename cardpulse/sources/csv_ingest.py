@@ -315,7 +315,7 @@ c AS (SELECT file_name, line_no, body, {typed},
       FROM p)"""
 
 
-def _ingest_sql(entity: str) -> str:
+def ingest_sql(entity: str) -> str:
     names = [n for n, _ in ENTITY_FIELDS[entity]]
     if entity == "transaction":
         names = names[:3] + ["'NA' AS status"] + names[3:]
@@ -330,8 +330,8 @@ def _csv_rejects_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-INGEST_TRANSACTION_CSV_SQL = _ingest_sql("transaction")
-INGEST_CARD_CSV_SQL = _ingest_sql("card")
-INGEST_CUSTOMER_CSV_SQL = _ingest_sql("customer")
-INGEST_MERCHANT_CSV_SQL = _ingest_sql("merchant")
+INGEST_TRANSACTION_CSV_SQL = ingest_sql("transaction")
+INGEST_CARD_CSV_SQL = ingest_sql("card")
+INGEST_CUSTOMER_CSV_SQL = ingest_sql("customer")
+INGEST_MERCHANT_CSV_SQL = ingest_sql("merchant")
 CSV_REJECTS_SQL = _csv_rejects_sql()

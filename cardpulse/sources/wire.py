@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import behind_barrier, evaluation_barrier
+from cardpulse.sources.csv_ingest import ingest_sql
 
 TOPICS = {
     "transaction": "transactions",
@@ -386,3 +387,27 @@ DECODE_CARD_MESSAGES_SQL = _decode_sql("card")
 DECODE_CUSTOMER_MESSAGES_SQL = _decode_sql("customer")
 DECODE_MERCHANT_MESSAGES_SQL = _decode_sql("merchant")
 MESSAGE_REJECTS_SQL = _rejects_sql()
+
+
+def _publish_sql(entity: str) -> str:
+    """Equivalent SQL (DuckDB) for publishing: the typed CSV rows as wire JSON."""
+
+    def value(kind: str, col: str, conv: str) -> str:
+        if conv == "epoch_ms":
+            return f"epoch_ms({col})"
+        if conv == "epoch_ms_date":
+            return f"date_diff('day', DATE '1970-01-01', {col}) * 86400000"
+        if conv == "digits":
+            return f"TRY_CAST({col} AS BIGINT)"
+        return col
+
+    pairs = ", ".join(f"'{field}', {value(kind, col, conv)}" for field, kind, col, conv in WIRE_FIELDS[entity])
+    return f"""
+SELECT file_name, line_no, '{TOPICS[entity]}' AS topic, CAST(json_object({pairs}) AS VARCHAR) AS value
+FROM ({ingest_sql(entity)})"""
+
+
+PUBLISH_TRANSACTION_EVENTS_SQL = _publish_sql("transaction")
+PUBLISH_CARD_EVENTS_SQL = _publish_sql("card")
+PUBLISH_CUSTOMER_EVENTS_SQL = _publish_sql("customer")
+PUBLISH_MERCHANT_EVENTS_SQL = _publish_sql("merchant")

@@ -71,13 +71,18 @@ CASES = {
     "ingest_customer_csv": csv_ingest.INGEST_CUSTOMER_CSV_SQL,
     "ingest_merchant_csv": csv_ingest.INGEST_MERCHANT_CSV_SQL,
     "csv_rejects": csv_ingest.CSV_REJECTS_SQL,
+    "publish_transaction_events": wire.PUBLISH_TRANSACTION_EVENTS_SQL,
+    "publish_card_events": wire.PUBLISH_CARD_EVENTS_SQL,
+    "publish_customer_events": wire.PUBLISH_CUSTOMER_EVENTS_SQL,
+    "publish_merchant_events": wire.PUBLISH_MERCHANT_EVENTS_SQL,
     "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
 
 # Statements without parameters (their regex braces are not placeholders).
 UNPARAMETERISED = {"ingest_transaction_csv", "ingest_card_csv", "ingest_customer_csv", "ingest_merchant_csv",
-                   "csv_rejects"}
+                   "csv_rejects", "publish_transaction_events", "publish_card_events",
+                   "publish_customer_events", "publish_merchant_events"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
