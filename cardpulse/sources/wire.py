@@ -361,7 +361,7 @@ def _sql_reason(entity: str) -> str:
     return "CASE " + "\n  ".join(parts) + " END"
 
 
-def _decode_sql(entity: str) -> str:
+def decode_sql(entity: str) -> str:
     cols = ",\n       ".join(
         f"{_sql_convert(field, kind, conv)} AS {col}" for field, kind, col, conv in WIRE_FIELDS[entity]
     )
@@ -382,10 +382,10 @@ FROM wire_msgs WHERE topic = '{TOPICS[e]}'"""
     return "SELECT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n) WHERE reason IS NOT NULL"
 
 
-DECODE_TRANSACTION_MESSAGES_SQL = _decode_sql("transaction")
-DECODE_CARD_MESSAGES_SQL = _decode_sql("card")
-DECODE_CUSTOMER_MESSAGES_SQL = _decode_sql("customer")
-DECODE_MERCHANT_MESSAGES_SQL = _decode_sql("merchant")
+DECODE_TRANSACTION_MESSAGES_SQL = decode_sql("transaction")
+DECODE_CARD_MESSAGES_SQL = decode_sql("card")
+DECODE_CUSTOMER_MESSAGES_SQL = decode_sql("customer")
+DECODE_MERCHANT_MESSAGES_SQL = decode_sql("merchant")
 MESSAGE_REJECTS_SQL = _rejects_sql()
 
 

@@ -111,3 +111,28 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
 # Equivalent SQL (DuckDB): the archive holds every transaction message with a payload.
 ARCHIVE_TRANSACTION_MESSAGES_SQL = """
 SELECT msg_offset, payload AS line FROM wire_msgs WHERE topic = 'transactions' AND payload IS NOT NULL"""
+
+# Equivalent SQL (DuckDB) for the lenient archive scan.
+_INT = "json_type(line, '$.{f}') IN ('UBIGINT', 'BIGINT') AND TRY_CAST(json_extract_string(line, '$.{f}') AS BIGINT) IS NOT NULL"
+_OPT = "CASE WHEN json_type(line, '$.{f}') = 'VARCHAR' THEN json_extract_string(line, '$.{f}') END"
+READ_TRANSACTION_ARCHIVE_SQL = f"""
+WITH a AS (SELECT msg_offset, payload AS line FROM wire_msgs WHERE topic = 'transactions' AND payload IS NOT NULL),
+o AS (SELECT * FROM a WHERE line <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'),
+t AS (SELECT msg_offset, line,
+             TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT) AS ms,
+             TRY_CAST(round(TRY_CAST(json_extract(line, '$.invoiceAmount')::VARCHAR AS DECIMAL(38,10)), 2)
+                      AS DECIMAL(18,2)) AS amount
+      FROM o
+      WHERE {_INT.format(f="txId")} AND {_INT.format(f="customerId")} AND {_INT.format(f="merchantId")}
+        AND {_INT.format(f="timestamp")}
+        AND json_type(line, '$.invoiceAmount') IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT msg_offset,
+       CAST(json_extract_string(line, '$.txId') AS BIGINT) AS tx_id,
+       CAST(json_extract_string(line, '$.customerId') AS BIGINT) AS customer_id,
+       CAST(json_extract_string(line, '$.merchantId') AS BIGINT) AS merchant_id,
+       {_OPT.format(f="status")} AS status,
+       epoch_ms(ms) AS event_time,
+       {_OPT.format(f="invoiceNum")} AS invoice_no,
+       amount,
+       {_OPT.format(f="segment")} AS segment
+FROM t WHERE amount IS NOT NULL AND ms BETWEEN -62135596800000 AND 253402300799999"""

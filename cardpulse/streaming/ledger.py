@@ -206,3 +206,47 @@ def read_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
 def read_live_table(spark: SparkSession, tables: LedgerTables, name: str) -> DataFrame:
     keys, values, _ = LIVE_TABLES[name]
     return keyed_table.read_keyed(spark, tables.path(name), list(dict.fromkeys([*keys, *values])))
+
+
+_TX_COLS = ", ".join(f"f.{c}" for c in wire.decoded_columns("transaction"))
+
+# Equivalent SQL (DuckDB) for the final ledger: first valid message per id,
+# with the bank and gender in force at its arrival.
+STREAM_TRANSACTION_LEDGER_SQL = f"""
+WITH tx AS ({wire.decode_sql("transaction")}),
+cards AS ({wire.decode_sql("card")}),
+custs AS ({wire.decode_sql("customer")}),
+f AS (SELECT * FROM tx QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY msg_offset) = 1),
+civ AS (SELECT customer_id, bank, msg_offset AS from_o,
+               lead(msg_offset) OVER (PARTITION BY card_id, bank ORDER BY msg_offset) AS until_o FROM cards),
+giv AS (SELECT customer_id, gender, msg_offset AS from_o,
+               lead(msg_offset) OVER (PARTITION BY customer_id ORDER BY msg_offset) AS until_o FROM custs),
+b AS (SELECT f.msg_offset, min(c.bank) AS bank FROM f JOIN civ c
+        ON c.customer_id = f.customer_id AND c.from_o < f.msg_offset AND (c.until_o IS NULL OR c.until_o > f.msg_offset)
+      GROUP BY f.msg_offset),
+g AS (SELECT f.msg_offset, max(c.gender) AS gender FROM f JOIN giv c
+        ON c.customer_id = f.customer_id AND c.from_o < f.msg_offset AND (c.until_o IS NULL OR c.until_o > f.msg_offset)
+      GROUP BY f.msg_offset)
+SELECT {_TX_COLS}, coalesce(b.bank, 'UNKNOWN') AS bank, coalesce(g.gender, 'UNKNOWN') AS gender
+FROM f LEFT JOIN b ON f.msg_offset = b.msg_offset LEFT JOIN g ON f.msg_offset = g.msg_offset"""
+
+_COUNTS = """CAST(count(*) FILTER (WHERE upper(status) = 'SUCCESS') AS BIGINT) AS success_count,
+CAST(count(*) FILTER (WHERE upper(status) IS DISTINCT FROM 'SUCCESS') AS BIGINT) AS cancel_count,
+CAST(count(*) FILTER (WHERE amount <= 500) AS BIGINT) AS upto_500,
+CAST(count(*) FILTER (WHERE amount > 500 AND amount <= 1000) AS BIGINT) AS upto_1000,
+CAST(count(*) FILTER (WHERE amount > 1000 AND amount < 2000) AS BIGINT) AS under_2000,
+CAST(count(*) FILTER (WHERE amount >= 2000) AS BIGINT) AS from_2000"""
+_YM = """CAST(year(event_time) AS INTEGER) AS year, CAST(month(event_time) AS INTEGER) AS month"""
+_L = f"WITH l AS ({STREAM_TRANSACTION_LEDGER_SQL})\n"
+
+# Equivalent SQL (DuckDB) for the live tables: the batch answer over the final ledger.
+STREAM_CUSTOMER_COUNTERS_SQL = _L + f"SELECT customer_id, {_COUNTS} FROM l GROUP BY customer_id"
+STREAM_MERCHANT_COUNTERS_SQL = _L + f"SELECT merchant_id, {_COUNTS} FROM l GROUP BY merchant_id"
+STREAM_DAILY_COUNTERS_SQL = _L + f"SELECT CAST(event_time AS DATE) AS day, {_COUNTS} FROM l GROUP BY 1"
+STREAM_BANK_MERCHANT_ROLLUP_SQL = _L + f"""SELECT {_YM}, bank, merchant_id, segment,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount, CAST(count(*) AS BIGINT) AS order_count
+FROM l GROUP BY ALL"""
+STREAM_MERCHANT_GENDER_ROLLUP_SQL = _L + f"""SELECT {_YM}, merchant_id, gender,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount FROM l GROUP BY ALL"""
+STREAM_MERCHANT_GENDER_SEGMENT_ROLLUP_SQL = _L + f"""SELECT {_YM}, merchant_id, gender, segment,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount FROM l GROUP BY ALL"""

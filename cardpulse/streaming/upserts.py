@@ -65,3 +65,16 @@ def stream_upserts(
 
 def read_upserted(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
     return keyed_table.read_keyed(spark, f"{out_root}/table", table_columns(entity))
+
+
+def _upsert_sql(entity: str) -> str:
+    keys = ", ".join(KEYS[entity])
+    return f"""
+SELECT {", ".join(table_columns(entity))} FROM ({wire.decode_sql(entity)})
+QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY msg_offset DESC) = 1"""
+
+
+# Equivalent SQL (DuckDB): the latest valid message per key of each table.
+STREAM_CUSTOMER_UPSERTS_SQL = _upsert_sql("customer")
+STREAM_CARD_UPSERTS_SQL = _upsert_sql("card")
+STREAM_MERCHANT_UPSERTS_SQL = _upsert_sql("merchant")

@@ -9,7 +9,8 @@ from cardpulse.operators.dimensions import BANK_BY_CUSTOMER_SQL
 from cardpulse.operators import reconcile
 from cardpulse.plans import catalog
 from cardpulse.sources import csv_ingest, text_export, wire
-from cardpulse.streaming import archive
+from cardpulse.streaming import archive, upserts
+from cardpulse.streaming import ledger as stream_ledger
 from tests.conftest import assert_same, data_dir, duck
 
 P = {"year": catalog.YEAR, "bank": catalog.BANK, "n": catalog.N, "k": catalog.K, "s": catalog.S,
@@ -75,6 +76,17 @@ CASES = {
     "publish_card_events": wire.PUBLISH_CARD_EVENTS_SQL,
     "publish_customer_events": wire.PUBLISH_CUSTOMER_EVENTS_SQL,
     "publish_merchant_events": wire.PUBLISH_MERCHANT_EVENTS_SQL,
+    "stream_customer_upserts": upserts.STREAM_CUSTOMER_UPSERTS_SQL,
+    "stream_card_upserts": upserts.STREAM_CARD_UPSERTS_SQL,
+    "stream_merchant_upserts": upserts.STREAM_MERCHANT_UPSERTS_SQL,
+    "stream_transaction_ledger": stream_ledger.STREAM_TRANSACTION_LEDGER_SQL,
+    "stream_customer_counters": stream_ledger.STREAM_CUSTOMER_COUNTERS_SQL,
+    "stream_merchant_counters": stream_ledger.STREAM_MERCHANT_COUNTERS_SQL,
+    "stream_daily_counters": stream_ledger.STREAM_DAILY_COUNTERS_SQL,
+    "stream_bank_merchant_rollup": stream_ledger.STREAM_BANK_MERCHANT_ROLLUP_SQL,
+    "stream_merchant_gender_rollup": stream_ledger.STREAM_MERCHANT_GENDER_ROLLUP_SQL,
+    "stream_merchant_gender_segment_rollup": stream_ledger.STREAM_MERCHANT_GENDER_SEGMENT_ROLLUP_SQL,
+    "read_transaction_archive": archive.READ_TRANSACTION_ARCHIVE_SQL,
     "merchant_profile_report": reports.MERCHANT_PROFILE_REPORT_SQL,
 }
 
@@ -82,7 +94,8 @@ CASES = {
 # Statements without parameters (their regex braces are not placeholders).
 UNPARAMETERISED = {"ingest_transaction_csv", "ingest_card_csv", "ingest_customer_csv", "ingest_merchant_csv",
                    "csv_rejects", "publish_transaction_events", "publish_card_events",
-                   "publish_customer_events", "publish_merchant_events"}
+                   "publish_customer_events", "publish_merchant_events", *(n for n in CASES if n.startswith("stream_")),
+                   "read_transaction_archive"}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
