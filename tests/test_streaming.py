@@ -196,3 +196,26 @@ def test_archive_restart_keeps_every_message_once(spark):
         )
     )
     assert got == expected
+
+
+def test_continuous_trigger_keeps_running_and_catches_up(spark):
+    landing = tempfile.mkdtemp(prefix="cardpulse-landing-")
+    out = tempfile.mkdtemp(prefix="cardpulse-merchant-")
+    chunks = _chunks(2)
+    _land(chunks[:1], landing)
+    query = upserts.stream_upserts(
+        landed_messages(spark, landing), "merchant", out, out + "/_ckpt", interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _land(chunks[1:], landing, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = _rows(upserts.read_upserted(spark, out, "merchant"))
+    valid = wire.decode_messages(spark.read.parquet(f"{data_dir('odd')}/wire_msgs.parquet"), "merchant").valid
+    latest = {}
+    for r in sorted(valid.collect(), key=lambda r: r.msg_offset):
+        latest[r.merchant_id] = r
+    cols = upserts.table_columns("merchant")
+    assert got == sorted(tuple(r[c] for c in cols) for r in latest.values())
