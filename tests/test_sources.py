@@ -134,11 +134,12 @@ def test_csv_files_reader_agrees_with_line_parser(spark):
         for file_name, body in by_file.items():
             with open(f"{folder}/{file_name}", "w", encoding="utf-8", newline="") as fh:
                 fh.write("\n".join(x for x in body if x != "") + "\n")
-        from_files = csv_ingest.read_csv_files(spark, folder, entity).valid.drop("line_no")
-        from_lines = csv_ingest.parse_csv_lines(
-            spark.read.parquet(f"{data_dir('odd')}/csv_lines.parquet"), entity
-        ).valid.drop("line_no")
+        files = csv_ingest.read_csv_files(spark, folder, entity)
+        lines_parsed = csv_ingest.parse_csv_lines(spark.read.parquet(f"{data_dir('odd')}/csv_lines.parquet"), entity)
+        from_files = files.valid.drop("line_no")
+        from_lines = lines_parsed.valid.drop("line_no")
         assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
+        assert files.rejects.count() == lines_parsed.rejects.count()
 
 
 def _json_kind_ok(kind, v):
