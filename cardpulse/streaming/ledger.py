@@ -23,7 +23,7 @@ ledger rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,9 +59,11 @@ LIVE_TABLES = {
 
 @dataclass(frozen=True)
 class LedgerTables:
-    """Folder layout of one ledger job's outputs."""
+    """Folder layout of one ledger job's outputs, and the running query when the
+    job was started with an interval (stop it with query.stop())."""
 
     root: str
+    query: object = field(default=None, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -192,9 +194,8 @@ def stream_transaction_ledger(
 
     writer = messages.writeStream.foreachBatch(apply)
     if interval:
-        run_continuously(writer, checkpoint, interval)
-    else:
-        run_until_caught_up(writer, checkpoint)
+        return LedgerTables(out_root, run_continuously(writer, checkpoint, interval))
+    run_until_caught_up(writer, checkpoint)
     return tables
 
 
