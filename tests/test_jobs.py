@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import os
+import subprocess
+import sys
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -213,3 +216,14 @@ def test_csv_rejects_law(spark):
     for kind in ("transaction", "card", "customer", "merchant"):
         valid = getattr(catalog, f"ingest_{kind}_csv")(spark, root).count()
         assert valid + rej.get(kind, 0) == counts[kind]
+
+
+def test_command_line_runs_a_job():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run(
+        [sys.executable, "-m", "cardpulse", "top_banks", data_dir("sf0.001"),
+         "--param", "year=2017", "--param", "k=3", "--master", "local[2]"],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "|rank|" in out.stdout and out.stdout.count("\n|") == 4
