@@ -1,32 +1,50 @@
-"""Keyed Parquet tables updated in place, one partition at a time.
+"""Keyed Parquet tables that are updated without ever changing a written file.
 
-Parquet has no MERGE, so a keyed table is split into partitions (hash
-buckets of the key, or the rollups' year and month) and an update rewrites
-only the partitions its changes touch:
+A table is split into hash buckets of its key. An update writes the buckets it
+touches as a new version beside the old ones, then publishes one small list
+that names the current version of every bucket. Readers and later updates start
+from the last complete list, so an update that is interrupted at any point has
+no effect, and running it again gives the full result.
 
 * merge_latest: last write wins per key (largest arrival number). Merging the
   same rows twice gives the same table, so replays are harmless.
-* merge_additive: counters and sums add up. Each partition records the last
-  batch applied to it, and a batch is applied only to partitions that have
-  not seen it, so a replayed or half-finished batch never counts twice.
+* merge_additive: counters and sums add up. The list records the last batch
+  applied, so a replayed batch never counts twice.
 
-The merged partitions are checkpointed (reliably, to spark.checkpoint.dir)
-before they replace the old files, which cuts the plan's dependency on the
-files being replaced and survives executor loss.
+The number of buckets follows the table's size. Old versions stay until the
+storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardpulse.operators.ranking import latest_per_key
 
 BUCKET = "bucket"
-AS_OF = "as_of_batch"
-DEFAULT_BUCKETS = 32
+ROWS_PER_BUCKET = 1_000_000
+# One row per bucket, and one with bucket -1 for the table itself.
+LIST_SCHEMA = "bucket int, buckets int, folder string, row_count bigint, last_batch bigint, schema string, number bigint"
+
+
+@dataclass(frozen=True)
+class Version:
+    """The current state of a table: where each bucket's rows are, and how many."""
+
+    number: int
+    buckets: int
+    schema: StructType
+    last_batch: int
+    folders: dict[int, str]
+    rows: dict[int, int]
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -34,47 +52,65 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def current_version(spark: SparkSession, path: str) -> Version | None:
+    """The last published version, or None before the first update."""
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # the table is created by its first merge
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
-
-
-def _partition_values(df: DataFrame, cols: Sequence[str]) -> list[tuple]:
-    """Distinct partition values of a change set (bounded by the table's partitions)."""
-    return [tuple(r) for r in df.select(*cols).distinct().collect()]
-
-
-def _in_partitions(cols: Sequence[str], values: list[tuple]) -> Column:
-    if len(cols) == 1:
-        return F.col(cols[0]).isin([v[0] for v in values])
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(cols, v):
-            one = one & (F.col(c) == F.lit(x))
-        cond = cond | one
-    return cond
-
-
-def _replace_partitions(merged: DataFrame, path: str, cols: Sequence[str], reads_table: bool) -> None:
-    """Write merged rows (already clustered by the partition columns) over their partitions."""
-    stable = merged.checkpoint(eager=True) if reads_table else merged
-    (
-        stable.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*cols)
-        .parquet(path)
+        lists = spark.read.schema(LIST_SCHEMA).parquet(f"{path}/lists")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    newest = lists.agg(F.max("number")).first()[0]
+    if newest is None:
+        return None
+    rows = lists.where(F.col("number") == newest).collect()
+    table = next(r for r in rows if r["bucket"] < 0)
+    parts = [r for r in rows if r["bucket"] >= 0]
+    return Version(
+        newest,
+        table["buckets"],
+        StructType.fromJson(json.loads(table["schema"])),
+        table["last_batch"],
+        {r["bucket"]: r["folder"] for r in parts},
+        {r["bucket"]: r["row_count"] for r in parts},
     )
 
 
-def _latest(rows: DataFrame, keys: Sequence[str], seq: str) -> DataFrame:
-    # Clustering by bucket also clusters every key, so the window needs no second shuffle.
-    return latest_per_key(rows.repartition(BUCKET), [BUCKET, *keys], seq)
+def _read(spark: SparkSession, version: Version, buckets: Sequence[int]) -> DataFrame:
+    paths = [f"{version.folders[b]}/{BUCKET}={b}" for b in buckets if b in version.folders]
+    if not paths:
+        return spark.createDataFrame([], version.schema)
+    return spark.read.schema(version.schema).parquet(*paths)
+
+
+def _publish(path: str, old: Version | None, merged: DataFrame, keys: Sequence[str], buckets: int, batch: int) -> None:
+    """Write the merged buckets as a new version, then the list that makes them current."""
+    spark = merged.sparkSession
+    folder = f"{path}/versions/{uuid.uuid4().hex}"
+    merged.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    written = spark.read.schema(f"{BUCKET} int").parquet(folder).groupBy(BUCKET).count().collect()
+    kept = old is not None and old.buckets == buckets
+    folders = (old.folders if kept else {}) | {r[BUCKET]: folder for r in written}
+    counts = (old.rows if kept else {}) | {r[BUCKET]: r["count"] for r in written}
+    entries = [(b, buckets, folders[b], counts[b], batch, None) for b in sorted(folders)]
+    entries.append((-1, buckets, None, None, batch, merged.schema.json()))
+    number = old.number + 1 if old else 0
+    columns = LIST_SCHEMA.rsplit(",", 1)[0]
+    # A single file, so the list appears as a whole or not at all.
+    spark.createDataFrame(entries, columns).coalesce(1).write.mode("append").parquet(f"{path}/lists/number={number}")
+
+
+def _touched(changes: DataFrame, old: Version | None, keys: Sequence[str], rows_per_bucket: int) -> tuple[int, list[int]]:
+    """Number of buckets after this update, and the old buckets that it rewrites."""
+    total = changes.count() + (sum(old.rows.values()) if old else 0)
+    buckets = old.buckets if old else 1
+    while buckets * rows_per_bucket < total:
+        buckets *= 2
+    if old is None:
+        return buckets, []
+    if buckets != old.buckets:
+        return buckets, list(old.folders)
+    return buckets, [r[0] for r in changes.select(bucket_of(keys, buckets)).distinct().collect()]
 
 
 def merge_latest(
@@ -83,20 +119,15 @@ def merge_latest(
     changes: DataFrame,
     keys: Sequence[str],
     seq: str,
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
     """Upsert rows into a keyed table: per key the row with the largest seq wins."""
-    changes = changes.withColumn(BUCKET, bucket_of(keys, buckets))
-    current = _read_or_none(spark, path)
-    if current is None:
-        _replace_partitions(_latest(changes, keys, seq), path, [BUCKET], False)
-        return
+    old = current_version(spark, path)
     changes = changes.persist()
     try:
-        touched = _partition_values(changes, [BUCKET])
-        if touched:
-            rows = current.where(_in_partitions([BUCKET], touched)).unionByName(changes)
-            _replace_partitions(_latest(rows, keys, seq), path, [BUCKET], True)
+        buckets, touched = _touched(changes, old, keys, rows_per_bucket)
+        rows = _read(spark, old, touched).unionByName(changes) if old else changes
+        _publish(path, old, latest_per_key(rows, keys, seq), keys, buckets, -1)
     finally:
         changes.unpersist()
 
@@ -108,52 +139,26 @@ def merge_additive(
     keys: Sequence[str],
     values: Sequence[str],
     batch_id: int,
-    partition_cols: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> None:
-    """Add one batch's per-key deltas to a keyed table, at most once per batch.
-
-    partition_cols defaults to a hash bucket of the key; rollups pass their
-    (year, month) so the table stays partitioned by month.
-    """
-    if partition_cols is None:
-        delta = delta.withColumn(BUCKET, bucket_of(keys, buckets))
-        partition_cols = [BUCKET]
-    group = list(dict.fromkeys([*partition_cols, *keys]))
-    types = dict(delta.dtypes)
-
-    def summed(rows: DataFrame) -> DataFrame:
-        # One shuffle: clustering by partition columns also clusters every key.
-        sums = [F.sum(v).cast(types[v]).alias(v) for v in values]
-        clustered = rows.repartition(*partition_cols)
-        return clustered.groupBy(*group).agg(*sums).withColumn(AS_OF, F.lit(batch_id))
-
-    current = _read_or_none(spark, path)
-    if current is None:
-        _replace_partitions(summed(delta.select(*group, *values)), path, partition_cols, False)
+    """Add one batch's per-key deltas to a keyed table, at most once per batch."""
+    old = current_version(spark, path)
+    if old and old.last_batch >= batch_id:
         return
-    delta = delta.persist()
+    types = dict(delta.dtypes)
+    delta = delta.select(*keys, *values).persist()
     try:
-        touched = _partition_values(delta, partition_cols)
-        seen = {
-            tuple(r[:-1]): r[-1]
-            for r in current.where(_in_partitions(partition_cols, touched))
-            .groupBy(*partition_cols)
-            .agg(F.max(AS_OF))
-            .collect()
-        } if touched else {}
-        todo = [p for p in touched if seen.get(p, -1) < batch_id]
-        if not todo:
-            return
-        in_todo = _in_partitions(partition_cols, todo)
-        rows = current.where(in_todo).select(*group, *values).unionByName(
-            delta.where(in_todo).select(*group, *values)
-        )
-        _replace_partitions(summed(rows), path, partition_cols, True)
+        buckets, touched = _touched(delta, old, keys, rows_per_bucket)
+        rows = _read(spark, old, touched).unionByName(delta) if old else delta
+        sums = rows.groupBy(*keys).agg(*[F.sum(v).cast(types[v]).alias(v) for v in values])
+        _publish(path, old, sums, keys, buckets, batch_id)
     finally:
         delta.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The current rows of a keyed table, in the given column order."""
-    return spark.read.parquet(path).select(*columns)
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no published version of {path}")
+    return _read(spark, version, list(version.folders)).select(*columns)

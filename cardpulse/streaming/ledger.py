@@ -14,7 +14,7 @@ micro-batch N:
 5. writes the new ledger rows as partition batch_id=N (a replay rewrites the
    same rows);
 6. derives counter and rollup deltas from exactly those rows and adds them to
-   keyed tables that remember the last batch applied per partition.
+   keyed tables that remember the last batch applied.
 
 Every step is keyed by the batch id, so any micro-batch split, replay or
 restart gives the same tables. Dimension messages never restate stored
@@ -37,22 +37,24 @@ from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 from cardpulse.streaming.upserts import write_batch_rejects
 
 LEDGER_COLUMNS = wire.decoded_columns("transaction") + ["bank", "gender"]
+LEDGER_SCHEMA = (
+    "msg_offset bigint, tx_id bigint, customer_id bigint, merchant_id bigint, status string, event_time timestamp, "
+    "invoice_no string, amount decimal(18,2), segment string, bank string, gender string, batch_id bigint"
+)
 
-# Live tables: name -> (keys, value columns, partition columns or None for hash buckets).
+# Live tables: name -> (keys, value columns).
 LIVE_TABLES = {
-    "customer_counters": (["customer_id"], COUNTER_COLUMNS, None),
-    "merchant_counters": (["merchant_id"], COUNTER_COLUMNS, None),
-    "daily_counters": (["day"], COUNTER_COLUMNS, None),
+    "customer_counters": (["customer_id"], COUNTER_COLUMNS),
+    "merchant_counters": (["merchant_id"], COUNTER_COLUMNS),
+    "daily_counters": (["day"], COUNTER_COLUMNS),
     "bank_merchant_monthly": (
         ["year", "month", "bank", "merchant_id", "segment"],
         ["amount", "order_count"],
-        ["year", "month"],
     ),
-    "merchant_gender_monthly": (["year", "month", "merchant_id", "gender"], ["amount"], ["year", "month"]),
+    "merchant_gender_monthly": (["year", "month", "merchant_id", "gender"], ["amount"]),
     "merchant_gender_segment_monthly": (
         ["year", "month", "merchant_id", "gender", "segment"],
         ["amount"],
-        ["year", "month"],
     ),
 }
 
@@ -166,7 +168,10 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
         ledger_like = enrich_as_of_arrival(tx, card_like, customer_like)
         if batch_id > 0:
             stored = _read_batches(spark, tables.path("ledger"), ledger_like)
-            tx = tx.join(stored.where(F.col("batch_id") < batch_id).select("tx_id"), "tx_id", "left_anti")
+            # The small batch is the right side of the first join, so the stored ids stay
+            # where they are; only those that come again go on.
+            again = stored.where(F.col("batch_id") < batch_id).select("tx_id").join(tx.select("tx_id"), "tx_id", "left_semi")
+            tx = tx.join(again, "tx_id", "left_anti")
         cards = _events_before(spark, tables.path("card_events"), card_like, batch_id)
         customers = _events_before(spark, tables.path("customer_events"), customer_like, batch_id)
         _write_batch(enrich_as_of_arrival(tx, cards, customers), tables.path("ledger"), batch_id)
@@ -177,8 +182,8 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
     ledger = _read_batches(spark, tables.path("ledger"), ledger_like)
     new_rows = ledger.where(F.col("batch_id") == batch_id)
     for name, delta in live_deltas(new_rows).items():
-        keys, values, parts = LIVE_TABLES[name]
-        keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id, parts)
+        keys, values = LIVE_TABLES[name]
+        keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id)
 
 
 def stream_transaction_ledger(
@@ -200,12 +205,11 @@ def stream_transaction_ledger(
 
 
 def read_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
-    return spark.read.parquet(tables.path("ledger")).select(*LEDGER_COLUMNS)
-
+    return spark.read.schema(LEDGER_SCHEMA).parquet(tables.path("ledger")).select(*LEDGER_COLUMNS)
 
 
 def read_live_table(spark: SparkSession, tables: LedgerTables, name: str) -> DataFrame:
-    keys, values, _ = LIVE_TABLES[name]
+    keys, values = LIVE_TABLES[name]
     return keyed_table.read_keyed(spark, tables.path(name), list(dict.fromkeys([*keys, *values])))
 
 
