@@ -103,6 +103,15 @@ def in_year(year: int, col: str = "event_time") -> Column:
     return (c >= F.lit(year_start(year))) & (c < F.lit(year_start(year + 1)))
 
 
+def to_cents(number: Column) -> Column:
+    """Money from the text of a number, rounded half-up once; NULL if it is none or out of range.
+
+    Digits after the third decimal cannot change the result and are cut before the
+    conversion, which would round them.
+    """
+    return F.round(F.regexp_replace(number, r"(\.[0-9]{3})[0-9]+$", "$1").try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
+
+
 def trim_ws(col: str | Column) -> Column:
     """Strip leading and trailing white space of any kind (spaces, tabs, line ends)."""
     c = F.col(col) if isinstance(col, str) else col

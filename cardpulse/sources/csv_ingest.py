@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardpulse.functions.columns import behind_barrier, evaluation_barrier, trim_ws
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier, to_cents, trim_ws
 
 # Field kinds: long and int are 64/32-bit integers written as plain digits;
 # money is a plain decimal number rounded half-up to cents; timestamp is
@@ -78,10 +78,12 @@ ENTITY_FIELDS: dict[str, list[tuple[str, str]]] = {
 
 ENTITIES = list(ENTITY_FIELDS)
 
-# One CSV field after its leading comma (the line gets one comma in front):
-# either a double-quoted run (doubled quotes inside; an unterminated quote runs
-# to the line end) or a run of characters other than commas.
-_FIELD = r',("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# One CSV field after its leading comma (the line gets one comma in front): plain
+# characters and double-quoted runs in any order. An unterminated quote runs to the
+# line end. Possessive, so the length of a field costs no stack.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+# A quoted run; a quote that follows it directly stands for itself.
+_QUOTED = r'"([^"]*+)(?:"(?=(")?)|$)'
 
 _PATTERNS = {
     "long": r"^[+-]?[0-9]+$",
@@ -110,7 +112,7 @@ def _typed(kind: str, raw: Column) -> Column:
     elif kind == "int":
         value = raw.try_cast("int")
     elif kind == "money":
-        value = F.round(raw.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
+        value = to_cents(raw)
     elif kind == "timestamp":
         value = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
     elif kind == "date":
@@ -125,16 +127,15 @@ def _typed(kind: str, raw: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """Split a CSV line on commas outside double quotes and unquote each field.
 
-    Enclosing quotes are removed and a doubled quote inside stands for one
-    quote. A linear regex scan, so long quoted descriptions stay cheap.
+    Quotes are removed wherever they stand, and a doubled quote inside a quoted run
+    stands for one quote. A linear regex scan, so long descriptions stay cheap.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(raw, _unquote)
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'^"|"$', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.contains('"'), F.regexp_replace(field, _QUOTED, "$1$2")).otherwise(field)
 
 
 @dataclass

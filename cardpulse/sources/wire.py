@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import behind_barrier, evaluation_barrier
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier, to_cents
 from cardpulse.sources.csv_ingest import ingest_sql
 
 TOPICS = {
@@ -128,7 +128,7 @@ def _convert(v: Column, field: str, conv: str, kind: str = "long") -> Column:
     if conv == "digits":
         return _get(v, field, "int" if kind == "int" else "bigint").cast("string")
     if conv == "money":
-        return F.round(_get(v, field, "decimal(38,10)"), 2).try_cast("decimal(18,2)")
+        return to_cents(_get(v, field, "string"))
     ms = _get(v, field, "bigint")
     in_range = ms.between(_MIN_MS, _MAX_MS)
     if conv == "epoch_ms":
@@ -254,7 +254,7 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
         fields = [
             c("customer_id").alias("customerId"),
             c("name").alias("customerName"),
-            c("mobile_number").try_cast("bigint").alias("mobileNumber"),
+            c("mobile_number").try_cast("decimal(38,0)").alias("mobileNumber"),
             c("gender"),
             c("title"),
             c("marital_status").alias("martial_status"),
@@ -263,7 +263,7 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
             c("address"),
             c("state"),
             c("country"),
-            c("pincode").try_cast("bigint").alias("pincode"),
+            c("pincode").try_cast("decimal(38,0)").alias("pincode"),
             F.unix_millis(c("created_at")).alias("created"),
         ]
     elif entity == "merchant":
@@ -271,13 +271,13 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
             c("merchant_id").alias("merchantId"),
             c("tax_reg_no").alias("taxRegNum"),
             c("name").alias("merchantName"),
-            c("mobile_number").try_cast("bigint").alias("mobileNumber"),
+            c("mobile_number").try_cast("decimal(38,0)").alias("mobileNumber"),
             F.unix_millis(c("started_at")).alias("startDate"),
             c("email"),
             c("address"),
             c("state"),
             c("country"),
-            c("pincode").try_cast("bigint").alias("pincode"),
+            c("pincode").try_cast("decimal(38,0)").alias("pincode"),
             c("description"),
             c("long_lat").alias("longlat"),
         ]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.functions.columns import behind_barrier, evaluation_barrier
+from cardpulse.functions.columns import behind_barrier, evaluation_barrier, to_cents
 from cardpulse.sources.wire import TOPICS, is_object, json_text, kind_ok
 from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 
@@ -85,7 +85,7 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
     for field in ("txId", "customerId", "merchantId", "timestamp"):
         keep = keep & F.coalesce(kind_ok(text(field), "long") & get(field, "bigint").isNotNull(), F.lit(False))
     keep = keep & F.coalesce(kind_ok(text("invoiceAmount"), "number"), F.lit(False))
-    amount = F.round(get("invoiceAmount", "decimal(38,10)"), 2).try_cast("decimal(18,2)")
+    amount = to_cents(get("invoiceAmount", "string"))
     ms = get("timestamp", "bigint")
     event_time = F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
     keep = keep & amount.isNotNull() & event_time.isNotNull()
