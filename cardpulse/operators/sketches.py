@@ -1,8 +1,8 @@
-"""Approximate aggregates for reach and amount distribution at scale.
+"""Reach and amount distribution at scale.
 
-Both are single-pass mergeable sketches (HyperLogLog++ and the
-Greenwald-Khanna quantile summary), computed map-side and merged after the
-shuffle, so a hot merchant or bank costs one sketch per task.
+Distinct customers are counted exactly: the distinct pairs spread a hot merchant
+over many tasks, and most groups are too small for a sketch to pay. Quantiles come
+from a mergeable summary that is computed map-side.
 """
 
 from __future__ import annotations
@@ -13,39 +13,16 @@ from pyspark.sql import functions as F
 from cardpulse.functions.columns import in_year
 from cardpulse.operators.rollups import with_year_month
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly; the estimate of
-# a group with up to 100 customers cannot exceed it at the sketch's accuracy.
-EXACT_BELOW = 200
 # Quantile accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_customers_by_merchant_month(ledger: DataFrame) -> DataFrame:
-    """Estimated distinct customers per (merchant, year, month).
-
-    Large groups keep the sketch estimate (1% standard error). Small groups,
-    where a relative error is most visible, are recounted exactly: only their
-    rows take a second, distinct-per-key aggregation, which is bounded by
-    EXACT_BELOW distinct customers per group.
-    """
-    # Both passes read these rows; a reliable checkpoint (in spark.checkpoint.dir)
-    # computes them once and keeps the recount from redoing the ledger's dedup.
-    rows = with_year_month(ledger).select("merchant_id", "year", "month", "customer_id").checkpoint()
+    """Distinct customers per (merchant, year, month), at least 1 for a group that has rows."""
     keys = ["merchant_id", "year", "month"]
-    est = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("customer_id", rsd=DISTINCT_RSD).alias("estimate")
-    )
-    small = est.where(F.col("estimate") <= EXACT_BELOW).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    out = est.join(exact, keys, "left")
-    customers = F.greatest(F.coalesce("exact", "estimate"), F.lit(1)).cast("bigint")
-    return out.select(*keys, customers.alias("customers"))
+    pairs = with_year_month(ledger).select(*keys, "customer_id").distinct()
+    customers = F.greatest(F.count("customer_id"), F.lit(1)).cast("bigint")
+    return pairs.groupBy(*keys).agg(customers.alias("customers"))
 
 
 def approx_amount_quantiles_by_bank(enriched: DataFrame, year: int) -> DataFrame:
