@@ -25,6 +25,11 @@ LEDGER_COLUMNS = [
     "segment",
 ]
 
+LEDGER_SCHEMA = (
+    "offset_id bigint, tx_id bigint, customer_id bigint, merchant_id bigint, status string, event_time timestamp, "
+    "received_at timestamp, invoice_no string, amount decimal(18,2), segment string, load_id bigint"
+)
+
 # Equivalent SQL for the ledger (DuckDB over txn_log).
 DEDUP_TRANSACTIONS_SQL = """
 SELECT offset_id, tx_id, customer_id, merchant_id, status, event_time, received_at,
@@ -52,10 +57,12 @@ def dedup_transactions(log: DataFrame) -> DataFrame:
 def new_transactions(increment: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """First arrivals of the increment whose tx_id is not stored yet.
 
-    stored_ids needs only a tx_id column; the anti join shuffles ids, not rows.
+    stored_ids needs only a tx_id column. The increment is the right side of the first
+    join, so a long history is not shuffled for a small increment.
     """
     first = dedup_transactions(increment)
-    return first.join(stored_ids.select("tx_id"), "tx_id", "left_anti").select(*LEDGER_COLUMNS)
+    again = stored_ids.select("tx_id").join(first.select("tx_id"), "tx_id", "left_semi")
+    return first.join(again, "tx_id", "left_anti").select(*LEDGER_COLUMNS)
 
 
 def append_new_transactions(
@@ -71,7 +78,7 @@ def append_new_transactions(
     """
     spark = increment.sparkSession
     try:
-        stored = spark.read.parquet(ledger_path).where(F.col("load_id") < load_id).select("tx_id")
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("load_id") < load_id).select("tx_id")
     except Exception as exc:  # first load: the table does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -88,4 +95,4 @@ def append_new_transactions(
 
 def read_load(spark, ledger_path: str, load_id: int) -> DataFrame:
     """Rows one load added to a ledger table."""
-    return spark.read.parquet(ledger_path).where(F.col("load_id") == load_id).select(*LEDGER_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("load_id") == load_id).select(*LEDGER_COLUMNS)

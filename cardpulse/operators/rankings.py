@@ -117,8 +117,8 @@ def top_merchants_per_bank(bmm_year: DataFrame, top_n: int = 4) -> DataFrame:
 
 
 def keep_top_merchants(df: DataFrame, top: DataFrame) -> DataFrame:
-    """Rows whose merchant is in a top-k list; the list has k rows, so it is broadcast."""
-    return df.join(F.broadcast(top.select("merchant_id")), "merchant_id", "left_semi")
+    """Rows whose merchant is in a top-k list."""
+    return df.join(top.select("merchant_id"), "merchant_id", "left_semi")
 
 
 def top_segments_per_merchant(bmm_year: DataFrame, k: int = 5, s: int = 5) -> DataFrame:

@@ -133,7 +133,7 @@ def top_merchant_segment_monthly(bmm_year: DataFrame, k: int = 5, s: int = 5) ->
         F.col("merchant_id").alias("t_merchant"), F.col("segment").alias("t_segment")
     )
     cond = (F.col("merchant_id") == F.col("t_merchant")) & F.col("segment").eqNullSafe(F.col("t_segment"))
-    rows = bmm_year.join(F.broadcast(pairs), cond, "left_semi")
+    rows = bmm_year.join(pairs, cond, "left_semi")
     return rows.groupBy("merchant_id", "segment", "month").agg(money_sum().alias("amount"))
 
 

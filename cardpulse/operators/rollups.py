@@ -21,6 +21,17 @@ ROLLUP_COLUMNS = {
     "merchant_gender_segment_monthly": GENDER_SEGMENT_COLUMNS,
 }
 
+ROLLUP_TYPES = {
+    "year": "int",
+    "month": "int",
+    "bank": "string",
+    "merchant_id": "bigint",
+    "gender": "string",
+    "segment": "string",
+    "amount": "decimal(28,2)",
+    "order_count": "bigint",
+}
+
 _YM = """CAST(year(event_time AT TIME ZONE 'UTC') AS INTEGER) AS year,
        CAST(month(event_time AT TIME ZONE 'UTC') AS INTEGER) AS month"""
 
@@ -88,11 +99,11 @@ def merchant_gender_segment_monthly(enriched: DataFrame) -> DataFrame:
 def write_rollup(rollup: DataFrame, path: str) -> None:
     """Write a rollup as Parquet folders year=/month=, replacing the months it holds.
 
-    The aggregated rows are clustered by month first, so each month folder is
-    written by one task as one file instead of one small file per task.
+    Rows are brought together by month first, which avoids a small file per task;
+    a month that is large for one task is split.
     """
     (
-        rollup.repartition("year", "month")
+        rollup.hint("rebalance", F.col("year"), F.col("month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
@@ -100,15 +111,21 @@ def write_rollup(rollup: DataFrame, path: str) -> None:
     )
 
 
+def _read_rollup(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A written rollup, which may have no rows, with its columns in table order."""
+    schema = ", ".join(f"{c} {ROLLUP_TYPES[c]}" for c in ROLLUP_COLUMNS[name])
+    return spark.read.schema(schema).parquet(path).select(*ROLLUP_COLUMNS[name])
+
+
 def scan_rollup_year(spark: SparkSession, path: str, name: str, year: int) -> DataFrame:
     """One year of a written rollup; only that year's folders are listed and read."""
-    df = spark.read.parquet(path).where(F.col("year") == F.lit(year))
-    return df.select(*ROLLUP_COLUMNS[name])
+    return _read_rollup(spark, path, name).where(F.col("year") == F.lit(year))
 
 
 def scan_rollup(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A whole written rollup, columns in table order."""
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS[name])
+    return _read_rollup(spark, path, name)
+
 
 # CTE forms of the rollups, for equivalent SQL built on top of them.
 ROLLUPS_WITH = (

@@ -147,11 +147,11 @@ def bank_top_amounts(fanout: DataFrame, bank: str, n: int = 10) -> DataFrame:
 
 def bank_top_transactions_summary(fanout: DataFrame, log: DataFrame, bank: str, n: int = 10) -> DataFrame:
     """Sum and count after pairing one bank's n largest (merchant, amount, id) groups
-    with every raw log row of the same id. The n groups are broadcast."""
+    with every raw log row of the same id."""
     rows = _bank_rows(fanout, bank).where(F.col("amount").isNotNull())
     groups = rows.groupBy("merchant_id", "amount", "tx_id").agg(F.sum("amount").alias("group_sum"))
     head = groups.orderBy(F.col("amount").desc(), "tx_id", "merchant_id").limit(n)
-    pairs = log.select("tx_id").join(F.broadcast(head.select("tx_id", "group_sum")), "tx_id")
+    pairs = log.select("tx_id").join(head.select("tx_id", "group_sum"), "tx_id")
     return pairs.groupBy(F.lit(bank).alias("bank")).agg(
         money_sum("group_sum").alias("amount"), F.count(F.lit(1)).alias("order_count")
     )
@@ -214,7 +214,7 @@ def top_merchant_segment_months(
         merchants = top_merchants_raw(log, year, 5).select("merchant_id")
     rows = _year_rows(log, year)
     if isinstance(merchants, DataFrame):
-        rows = rows.join(F.broadcast(merchants.select("merchant_id")), "merchant_id", "left_semi")
+        rows = rows.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
     else:
         ids = list(merchants)
         rows = rows.where(F.col("merchant_id").isin(ids) if ids else F.lit(False))

@@ -450,9 +450,6 @@ def message_rejects(spark, root):
 
 # Feeds, exports, archive and streaming jobs
 
-WIRE_FILE = "wire_msgs.parquet"
-
-
 def _feed_upsert(spark, root, table, entity, cut=None):
     path = session.new_work_dir(_start(spark), f"{entity}-table") + "/table"
     return feeds.upsert_in_two_steps(spark, _table(spark, root, table), entity, path, cut)
@@ -493,8 +490,9 @@ def merchant_daily_counter_export(spark, root):
 
 
 def _messages(spark, root):
-    """The data folder's topic messages as a stream (the landed message file)."""
-    return landed_messages(_start(spark), root, file_glob=WIRE_FILE)
+    """The data folder's topic messages as a stream; the table is one file or a folder of them."""
+    # As a pattern the path also stands for a single file, which a stream refuses by name.
+    return landed_messages(_start(spark), session.table_path(root, "wire_msgs").removesuffix("t") + "[t]")
 
 
 def _archive(spark, root) -> str:

@@ -10,16 +10,14 @@ WIRE_SCHEMA = "msg_offset bigint, topic string, received_at timestamp, payload s
 
 
 def landed_messages(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream message files from a landing folder (oldest files first).
 
-    With an explicit schema the source never infers types; file_glob narrows
-    the folder to matching file names and max_files_per_batch bounds a batch.
+    With an explicit schema the source never infers types; the folder can be a
+    pattern, and max_files_per_batch bounds a batch.
     """
     reader = spark.readStream.schema(WIRE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)
