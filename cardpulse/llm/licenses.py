@@ -66,7 +66,7 @@ def _count(text: Column) -> Column:
 
 
 def named_licenses(text: Column) -> dict[str, Column]:
-    """n_words, n_base, first_word, last_word and base: all places of the phrases in a text."""
+    """n_words, n_base, first_word, last_word and _base (labels): all places of the phrases in a text."""
     pattern = _standing(list(PHRASES.values()))
     # Plain searches for the phrases' words spare most texts the pattern.
     lowered = F.lower(text)
@@ -82,7 +82,7 @@ def named_licenses(text: Column) -> dict[str, Column]:
         "n_base": F.when(named, F.size(found)).otherwise(0).cast("long"),
         "first_word": F.when(named, _count(F.get(around, F.lit(0)))),
         "last_word": F.when(named, last),
-        "base": F.when(named, F.array_compact(F.array(*labels))).otherwise(F.array().cast("array<string>")),
+        "_base": F.when(named, F.array_compact(F.array(*labels))).otherwise(F.array().cast("array<string>")),
     }
 
 
@@ -135,27 +135,28 @@ def template_blocks(docs: DataFrame, min_containment: float = MIN_CONTAINMENT, b
 def license_labels(docs: DataFrame) -> DataFrame:
     """`docs` with n_words, n_base, first_word, last_word, base_labels, labels and score.
 
-    Needs doc_id and text; columns with the result names are replaced. Null texts count
+    Needs doc_id and text; columns with the result names are replaced, and
+    names that begin with an underscore are reserved. Null texts count
     as empty: no words, no labels, score 0. The score is 1 where a phrase names a
     license, else the largest containment of a template in a block, or 0. Rows that
     repeat a doc_id are told apart by their text.
     """
     results = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
-    docs = docs.drop(*results, "base").withColumn("text", F.coalesce("text", F.lit("")))
-    found = template_blocks(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
-    found = found.toDF("found_id", "found_hash", "more", "containment")
-    named = docs.withColumns(named_licenses(F.col("text")) | {"text_hash": F.xxhash64("text")})
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
-    labels = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
+    docs = docs.drop(*results).withColumn("text", F.coalesce("text", F.lit("")))
+    found = template_blocks(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("label"), F.max("containment"))
+    found = found.toDF("_id", "_hash", "_more", "_containment")
+    named = docs.withColumns(named_licenses(F.col("text")) | {"_text_hash": F.xxhash64("text")})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    labels = F.array_sort(F.array_union("_base", F.coalesce("_more", F.array().cast("array<string>"))))
     return (
         named.join(small_side(found.checkpoint()), same, "left")
         .withColumns({
-            "base_labels": F.array_join(F.array_sort("base"), ","),
+            "base_labels": F.array_join(F.array_sort("_base"), ","),
             "labels": F.array_join(labels, ","),
-            "score": F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))),
+            "score": F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("_containment", F.lit(0.0))),
         })
-        .drop("found_id", "found_hash", "text_hash", "more", "containment", "base")
-    )
+        .drop("_id", "_hash", "_text_hash", "_more", "_containment", "_base")
+    )
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
