@@ -2,10 +2,14 @@
 
 Every source gets a target in words. A document first receives the whole copies
 that its source's target grants to all (target / source size, rounded down). The
-remaining share of the source is the inclusion probability of one more copy:
-documents are ranked by random odds u/(1-u) divided by inclusion odds p/(1-p),
-and the lowest ranks are taken until the source's remaining words are used up. The
-random number u is a hash of the document, so reruns draw the same sample.
+remaining share of the source is the inclusion probability p of one more copy:
+documents are ranked by random odds u/(1-u) divided by inclusion odds p/(1-p), and the
+lowest ranks are taken until the source's remaining words are used up. The random
+number u is a hash of the document, so reruns draw the same sample.
+
+The few documents that hold a large part of their source are drawn first. The others
+then get the inclusion probability that makes up for what these took, so the words
+come near the target whatever the draw.
 
 The sources share `epochs` times all words by weight. A source stops at
 `max_copies` times its own words, and what it leaves is shared by the others.
@@ -25,6 +29,9 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 # The random numbers are first summed in this many slices a source, so that only one
 # slice of it is ever sorted.
 SLICES = 4096
+# A document with more than this part of its source's words is drawn before the
+# others; a source has at most 50 of them.
+LARGE = 0.02
 
 
 def word_count(text: Column) -> Column:
@@ -71,7 +78,8 @@ def mix_sources(
     """The documents with `size`, `source_size`, `target` (its source's) and `copies`, the times the mix takes each.
 
     Needs doc_id, text and source; other columns stay as they are, except that
-    columns with the four names above are replaced. Null or blank texts have size 0
+    columns with the four names above are replaced, and names that begin with an
+    underscore are reserved. Null or blank texts have size 0
     and are taken like others. Null sources form one source. Rows that agree in
     doc_id, text and source are drawn together. An empty table gives an empty one.
 
@@ -96,10 +104,33 @@ def mix_sources(
         per_source = per_source.withColumnRenamed("source", "plan_source")
         return rows.join(per_source, F.col("source").eqNullSafe(F.col("plan_source")), "left").drop("plan_source")
 
-    # Pareto rank: random odds over inclusion odds. Within a source p is the same for
-    # all, so slices of u are slices of the ranking.
+    large = F.col("size") > LARGE * F.col("source_size")
+    sized = with_plan(slim, plan.select("source", "source_size", "p", "rest"))
+    in_order = Window.partitionBy("source").orderBy("u")
+    all_large = Window.partitionBy("source")
+    # A large document is taken if most of it lies within their share.
+    drawn = (
+        sized.where(large & (F.col("p") > 0))
+        .withColumn("middle", F.sum("size").over(in_order) - F.col("size") / 2)
+        .withColumn("large_words", F.sum("size").over(all_large))
+        .withColumn("taken", F.col("middle") <= F.col("p") * F.col("large_words"))
+        .groupBy("source")
+        .agg(
+            F.coalesce(F.max(F.when(F.col("taken"), F.col("u"))), F.lit(0.0)).alias("large_cut"),
+            F.coalesce(F.sum(F.when(F.col("taken"), F.col("size"))), F.lit(0)).alias("large_taken"),
+            F.first("large_words").alias("large_words"),
+        )
+    )
+    nothing = {"large_cut": 0.0, "large_taken": 0, "large_words": 0}
+    plan = with_plan(plan, drawn).fillna(nothing).withColumn("rest", F.greatest(F.col("rest") - F.col("large_taken"), F.lit(0.0)))
+    others = F.col("source_size") - F.col("large_words")
+    plan = plan.withColumn("p", F.when(F.col("p") > 0, F.least(F.when(others > 0, F.col("rest") / others).otherwise(0.0), F.lit(1.0))).otherwise(0.0)).checkpoint()
+    small = sized.where(~large).select("source", "size", "u")
+
+    # Pareto rank: random odds over inclusion odds. Among the other documents of a source
+    # p is the same, so slices of u are slices of the ranking.
     rank = (F.col("u") / (1 - F.col("u"))) / (F.col("p") / (1 - F.col("p")))
-    slices = slim.groupBy("source", F.floor(F.col("u") * SLICES).alias("slice")).agg(F.sum("size").alias("words"))
+    slices = small.groupBy("source", F.floor(F.col("u") * SLICES).alias("slice")).agg(F.sum("size").alias("words"))
     through = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
     last = (
         with_plan(slices.withColumn("through", through), plan.select("source", "rest"))
@@ -108,7 +139,7 @@ def mix_sources(
         .agg(F.min("slice").alias("last_slice"), F.min_by(F.col("through") - F.col("words"), "slice").alias("before"))
     )
     in_last = (
-        with_plan(slim, with_plan(plan.where("p > 0"), last))
+        with_plan(small, with_plan(plan.where("p > 0 AND p < 1").select("source", "p", "rest"), last))
         .where(F.floor(F.col("u") * SLICES) == F.col("last_slice"))
         .withColumn("rank", rank)
         .withColumn("through", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank")))
@@ -119,21 +150,27 @@ def mix_sources(
         F.first("rest") - F.coalesce(F.max(F.when(fits, F.col("through"))), F.first("before")).alias("unused"),
     )
     cuts = cuts.toDF("source", "cut", "gap")
-    plan = with_plan(plan, cuts).withColumn("cut", F.when(F.col("p") > 0, F.coalesce("cut", F.lit(1.0))).otherwise(0.0)).checkpoint()
+    # Without a cut all other documents fit, or none is wanted.
+    plan = with_plan(plan, cuts).withColumns({
+        "cut": F.when(F.col("p") > 0, F.coalesce("cut", F.lit(1.0))).otherwise(0.0),
+        "gap": F.coalesce("gap", F.when(F.col("p") > 0, F.col("rest") - others).otherwise(F.col("rest"))),
+    }).checkpoint()
+    drawn_up_to = F.when(large, F.col("large_cut")).otherwise(F.col("cut"))
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (
-        with_plan(slim, plan.select("source", "cut", "gap"))
-        .where((F.col("u") > F.col("cut")) & (miss < F.col("gap")))
+        with_plan(slim, plan.select("source", "source_size", "large_cut", "cut", "gap"))
+        .where((F.col("u") > drawn_up_to) & (miss < F.col("gap")))
         .groupBy("source")
         .agg(F.min(F.struct(miss.alias("miss"), F.col("u").alias("u"))).getField("u").alias("closing_u"))
     )
-    plan = with_plan(plan, closing).select("source", "source_size", "target", "whole", "cut", "closing_u").checkpoint()
-    extra = (F.col("_u") <= F.col("cut")) | F.coalesce(F.col("_u") == F.col("closing_u"), F.lit(False))
+    plan = with_plan(plan, closing).select("source", "source_size", "target", "whole", "large_cut", "cut", "closing_u").checkpoint()
+    plan = plan.toDF("_source", "source_size", "target", "_whole", "_large_cut", "_cut", "_closing")
     sized = docs.withColumns({"size": word_count(F.col("text")), "_u": _draw(docs)})
+    extra = (F.col("_u") <= F.when(large, F.col("_large_cut")).otherwise(F.col("_cut"))) | F.coalesce(F.col("_u") == F.col("_closing"), F.lit(False))
     return (
-        with_plan(sized, plan)
-        .withColumn("copies", (F.col("whole") + extra.cast("int")).cast("int"))
-        .drop("_u", "whole", "cut", "closing_u")
+        sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("copies", (F.col("_whole") + extra.cast("int")).cast("int"))
+        .drop("_u", "_source", "_whole", "_large_cut", "_cut", "_closing")
     )
 
 
