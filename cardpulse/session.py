@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A JSON message may repeat a field; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -93,13 +93,18 @@ def _get(v: Column, field: str, type_: str | None = None) -> Column:
     return F.try_variant_get(v, path, type_) if type_ else F.variant_get(v, path, "variant")
 
 
-def json_text(v: Column, field: str) -> Column:
+def json_text(v: Column, field: str, kind: str = "string") -> Column:
     """JSON text of one top-level field of a parsed object; NULL when missing.
 
     The text tells the JSON type by its first character, which is much
-    cheaper per row than building a type name.
+    cheaper per row than building a type name. Only integers need the name as
+    well: 12.0 is written as 12, and gets its decimal point back.
     """
-    return F.to_json(F.variant_get(v, F.lit(f"$.{field}"), "variant"))
+    value = F.variant_get(v, F.lit(f"$.{field}"), "variant")
+    text = F.to_json(value)
+    if kind not in ("long", "int"):
+        return text
+    return F.when(text.rlike("^-?[0-9]+$") & (F.schema_of_variant(value) != "BIGINT"), F.concat(text, F.lit(".0"))).otherwise(text)
 
 
 def is_object(payload: Column, v: Column) -> Column:
@@ -204,7 +209,7 @@ def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
         "payload",
         v.isNotNull().alias("_parsed"),
         is_object(F.col("payload"), v).alias("_object"),
-        *[json_text(v, field).alias(f"_t{i}") for i, (field, _, _, _) in enumerate(fields)],
+        *[json_text(v, field, kind).alias(f"_t{i}") for i, (field, kind, _, _) in enumerate(fields)],
         *[_convert(v, field, conv, kind).alias(col) for field, kind, col, conv in fields],
         evaluation_barrier(),
     )

@@ -90,7 +90,7 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
     event_time = F.when(ms.between(-62135596800000, 253402300799999), F.timestamp_millis(ms))
     keep = keep & amount.isNotNull() & event_time.isNotNull()
     with_text = archive.withColumn("_v", F.try_parse_json(F.col("line"))).select(
-        "*", *[json_text(v, f).alias(f"_t_{f}") for f in fields], evaluation_barrier()
+        "*", *[json_text(v, f, "long" if f in fields[:4] else "string").alias(f"_t_{f}") for f in fields], evaluation_barrier()
     )
     parsed = with_text.withColumn("_keep", behind_barrier(F.coalesce(keep, F.lit(False))))
     rows = parsed.where("_keep").select(
