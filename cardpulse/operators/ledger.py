@@ -54,6 +54,37 @@ def dedup_transactions(log: DataFrame) -> DataFrame:
     return earliest_per_key(log.select(*LEDGER_COLUMNS), ["tx_id"], "offset_id")
 
 
+# Equivalent SQL: ids that were sent with different payloads.
+CONFLICTING_TRANSACTIONS_SQL = """
+SELECT tx_id, count(DISTINCT offset_id) AS deliveries,
+       count(DISTINCT row(customer_id, merchant_id, status, event_time, invoice_no, amount, segment)) AS payloads,
+       arg_min(row(status), offset_id)[1] AS first_status, arg_max(row(status), offset_id)[1] AS last_status,
+       arg_min(row(amount), offset_id)[1] AS first_amount, arg_max(row(amount), offset_id)[1] AS last_amount,
+       arg_min(row(segment), offset_id)[1] AS first_segment, arg_max(row(segment), offset_id)[1] AS last_segment
+FROM txn_log GROUP BY tx_id HAVING payloads > 1"""
+
+
+def conflicting_transactions(log: DataFrame) -> DataFrame:
+    """Per transaction id that was sent with different payloads, the first and the last delivery.
+
+    Payloads are compared as stored; a replayed row is the same delivery.
+    """
+    shown = ["status", "amount", "segment"]
+    # One row per id and payload first, so replays and re-sends shrink before they meet.
+    payload = ["customer_id", "merchant_id", "status", "event_time", "invoice_no", "amount", "segment"]
+    sent = log.select("tx_id", "offset_id", *payload).distinct().groupBy("tx_id", *payload).agg(
+        F.count("*").alias("deliveries"), F.min("offset_id").alias("first"), F.max("offset_id").alias("last")
+    )
+    per_id = sent.groupBy("tx_id").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("payloads"),
+        F.min_by(F.struct(*shown), "first").alias("first"),
+        F.max_by(F.struct(*shown), "last").alias("last"),
+    )
+    ends = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for name in shown for end in ("first", "last")]
+    return per_id.where("payloads > 1").select("tx_id", "deliveries", "payloads", *ends)
+
+
 def new_transactions(increment: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """First arrivals of the increment whose tx_id is not stored yet.
 

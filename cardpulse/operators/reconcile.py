@@ -72,6 +72,27 @@ def ledger_rollup_reconciliation(
     return out
 
 
+def archive_live_reconciliation(archive: DataFrame, ledger: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per day, why the message archive holds more payments than the live ledger.
+
+    archive has the leniently read messages, ledger the stored payments and valid the
+    messages that pass the strict rules; all carry msg_offset. A payment that only the
+    archive has is a repeat if it is valid, else a lenient one.
+    """
+    live = ledger.select("msg_offset", F.lit(1).alias("live"))
+    strict = valid.select("msg_offset", F.lit(1).alias("valid"))
+    rows = archive.join(live, "msg_offset", "left").join(strict, "msg_offset", "left")
+    money, none = "decimal(28,2)", F.lit(0).cast("decimal(28,2)")
+    return rows.groupBy(F.to_date("event_time").alias("day")).agg(
+        F.count("*").alias("archive_rows"),
+        F.coalesce(F.sum("amount"), none).cast(money).alias("archive_amount"),
+        F.count("live").alias("live_rows"),
+        F.coalesce(F.sum(F.when(F.col("live") == 1, F.col("amount"))), none).cast(money).alias("live_amount"),
+        F.count_if(F.col("live").isNull() & F.col("valid").isNotNull()).alias("repeated_rows"),
+        F.count_if(F.col("valid").isNull()).alias("lenient_rows"),
+    )
+
+
 def counter_reconciliation(
     log: DataFrame, daily: DataFrame, customer_daily: DataFrame, merchant_daily: DataFrame
 ) -> DataFrame:

@@ -576,6 +576,24 @@ def stream_merchant_gender_segment_rollup(spark, root):
     return _live(spark, root, "merchant_gender_segment_monthly")
 
 
+def stream_message_rejects(spark, root):
+    """The invalid messages of all topics, kept by a stream."""
+    work = session.new_work_dir(_start(spark), "stream-rejects")
+    stream_upserts.stream_message_rejects(_messages(spark, root), f"{work}/rejects", f"{work}/checkpoint")
+    return stream_upserts.read_message_rejects(spark, f"{work}/rejects")
+
+
+def conflicting_transactions(spark, root):
+    """Transactions that were sent again with another payload."""
+    return ledger.conflicting_transactions(_log(spark, root))
+
+
+def archive_live_reconciliation(spark, root):
+    """Per day, archived payments against the live ledger."""
+    valid = decode_transaction_messages(spark, root)
+    return reconcile.archive_live_reconciliation(read_transaction_archive(spark, root), stream_transaction_ledger(spark, root), valid)
+
+
 # Queries added beyond the original application
 
 

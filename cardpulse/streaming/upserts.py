@@ -63,6 +63,31 @@ def stream_upserts(
     return None
 
 
+REJECTS_SCHEMA = "msg_offset bigint, topic string, payload string, reason string, batch_id bigint"
+
+
+def stream_message_rejects(messages: DataFrame, path: str, checkpoint: str, interval: str | None = None):
+    """Keep the invalid messages of all topics, with a reason, as they arrive.
+
+    A micro-batch replaces its own rows when it is replayed. Without an interval the
+    query runs until it has caught up; with one it keeps running and is returned.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        write_batch_rejects(wire.message_rejects(batch), path, batch_id)
+
+    writer = messages.writeStream.foreachBatch(apply)
+    if interval:
+        return run_continuously(writer, checkpoint, interval)
+    run_until_caught_up(writer, checkpoint)
+    return None
+
+
+def read_message_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The invalid messages kept so far."""
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path).drop("batch_id")
+
+
 def read_upserted(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
     return keyed_table.read_keyed(spark, f"{out_root}/table", table_columns(entity))
 
