@@ -4,36 +4,37 @@
    many documents share last. Two sets with a Jaccard similarity of 75% or more have
    a shingle in common within the first quarter of both, so only these prefixes are
    shuffled, and only shingles that two texts share go on.
-2. Similar texts form groups: every text is compared with the best connected text
-   that shares a prefix shingle with it, and verified links join them.
+2. Similar texts form groups: every text joins the best connected text with which it
+   shares prefix shingles, and is compared with it right away.
 3. The token-group matrix holds, for every shared shingle, the groups it occurs in and
    the sizes of their sets. A text is matched with a foreign group only if sizes and
    shingle positions leave room for a link.
 4. A matched group is compared by the union of its members' shingles first. Only if
    the text has enough of its shingles there is the group opened, and the text is
-   compared with the members until one links.
+   compared with the members that no link connects with it yet.
 
-The result are connected groups, so no pairs within a group are ever listed: one
-verified link between a text and a group is enough.
+The result are connected components, so pairs within one are never all listed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.components import connected_components
-from cardpulse.llm.word_hashes import sequence_hash, shingle_set, word_hashes
+from cardpulse.llm.joins import small_side
+from cardpulse.llm.word_hashes import distinct, hash_texts, in_parts, shingle_sets, text_keys
 from cardpulse.session import checkpoint_root, read_table
 
 MIN_PERCENT = 75
-# A shingle in more than this share of all documents counts as frequent. There are at
-# most 2 / FREQUENT times as many as shingles in an average document.
-FREQUENT = 1 / 2000
+# At most this many of the most frequent shingles are known by their counts.
+MOST_FREQUENT = 500_000
 # Large groups are stored in parts of about this many texts.
 GROUP_TEXTS = 256
 
@@ -47,53 +48,71 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view("int64")
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles that occur in a large share of the documents.
+def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent shingles, and how often each occurs.
 
-    A shingle above the share overall is so in some batch too, so counting the ones
-    that are frequent within their batch finds all.
+    Only repeats within a batch of documents count, which any frequent shingle has.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            if len(rows):
-                sets = [shingle_set(word_hashes(text)) for text in rows["text"]]
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts >= max(2, len(rows) * FREQUENT / 2)
-                yield pd.DataFrame({"shingle": _signed(shingles[often]), "n": counts[often]})
+            if rows.num_rows:
+                shingles = np.sort(np.concatenate(shingle_sets(*hash_texts(rows["text"].to_pylist()))))
+                starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.empty(0, dtype=int)
+                counts = np.diff(np.append(starts, len(shingles)))
+                yield pa.record_batch({"shingle": _signed(shingles[starts[counts > 1]]), "n": counts[counts > 1]})
+
+    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+    levels = found.groupBy(F.floor(F.log2("n") * 8).alias("level")).count().toPandas().sort_values("level", ascending=False)
+    fits = levels["level"][levels["count"].cumsum() <= most]
+    table = found.where(F.floor(F.log2("n") * 8) >= int(fits.min())).toPandas() if len(fits) else pd.DataFrame({"shingle": [], "n": []})
+    shingles = table["shingle"].to_numpy("int64").view("uint64")
+    order = np.argsort(shingles)
+    return shingles[order], table["n"].to_numpy("int32")[order]
+
+
+def _text_keys(docs: DataFrame) -> DataFrame:
+    """doc_id, key (hash of the words) and n_shingles of every document."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_parts(batches):
+            words, starts = hash_texts(rows["text"].to_pylist())
+            sizes = np.array([len(shingles) for shingles in shingle_sets(words, starts)], dtype="int64")
+            yield pa.record_batch({"doc_id": rows["doc_id"], "key": _signed(text_keys(words, starts)), "n_shingles": sizes})
 
-    found = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = max(2.0, docs.count() * FREQUENT / 2)
-    return np.sort(found.where(F.col("n") >= least).select("shingle").toPandas()["shingle"].to_numpy("int64").view("uint64"))
+    id_type = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {id_type}, key long, n_shingles long").checkpoint()
 
 
-def _text_sets(docs: DataFrame, percent: int) -> DataFrame:
-    """doc_id, key (hash of the words), n_shingles and the first shingles of every document's set."""
+def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
+    """shingle, key, n, at: the first quarter of every text's set, with the set's size and the place."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = frequent.value
-        for rows in batches:
-            keys, sizes, prefixes = [], [], []
-            for text in rows["text"]:
-                words = word_hashes(text)
-                shingles = shingle_set(words)
-                n = len(shingles)
-                if len(last) and n:
-                    at = np.minimum(np.searchsorted(last, shingles), len(last) - 1)
-                    common = last[at] == shingles
-                    shingles = np.concatenate([shingles[~common], shingles[common]])
-                keys.append(sequence_hash(words))
-                sizes.append(n)
-                prefixes.append(_signed(shingles[: n - -(-percent * n // 100) + 1]))
-            keys = _signed(np.array(keys, dtype="uint64"))
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "key": keys, "n_shingles": sizes, "prefix": prefixes})
-
-    id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInPandas(build, f"doc_id {id_type}, key long, n_shingles long, prefix array<long>").checkpoint()
-
-
-def _shared(sets: DataFrame, percent: int) -> DataFrame:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, uses = frequent.value
+        for rows in in_parts(batches):
+            words, starts = hash_texts(rows["text"].to_pylist())
+            sets = shingle_sets(words, starts)
+            sizes = np.array([len(shingles) for shingles in sets], dtype="int32")
+            shingles = np.concatenate([*sets, np.empty(0, dtype="uint64")])
+            text = np.repeat(np.arange(len(sets)), sizes)
+            if len(known):
+                # Frequent shingles move behind the others of their text.
+                place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+                shingles = shingles[np.lexsort((np.where(known[place] == shingles, uses[place], 0), text))]
+            at = np.arange(len(shingles)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = at < np.repeat(sizes - -(-percent * sizes // 100) + 1, sizes)
+            yield pa.record_batch({
+                "shingle": _signed(shingles[first]),
+                "key": _signed(text_keys(words, starts))[text[first]],
+                "n": sizes[text[first]],
+                "at": at[first].astype("int32"),
+            })
+
+    return docs.select("text").mapInArrow(build, "shingle long, key long, n int, at int")
+
+
+def _shared(docs: DataFrame, percent: int) -> DataFrame:
     """shingle, key, n, at: the prefix shingles that at least two texts of fitting sizes share."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,25 +120,27 @@ def _shared(sets: DataFrame, percent: int) -> DataFrame:
         if not parts:
             return
         rows = pd.concat(parts, ignore_index=True)
-        order = np.lexsort((rows["key"].to_numpy(), rows["shingle"].to_numpy()))
+        order = np.lexsort((rows["key"].to_numpy(), rows["n"].to_numpy(), rows["shingle"].to_numpy()))
         rows = rows.iloc[order]
         shingle, key = rows["shingle"].to_numpy(), rows["key"].to_numpy()
         again = np.zeros(len(rows), dtype=bool)
         again[1:] = (shingle[1:] == shingle[:-1]) & (key[1:] == key[:-1])
         rows = rows[~again]
         shingle, n, at = (rows[c].to_numpy() for c in ("shingle", "n", "at"))
-        starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
-        texts = np.diff(np.append(starts, len(rows)))
-        useful = np.repeat(texts > 2, texts)
-        # Most shared shingles have two texts, which are tested here.
-        a = starts[texts == 2]
-        room = np.minimum(n[a] - at[a], n[a + 1] - at[a + 1]) >= _least_overlap(n[a], n[a + 1], percent)
-        useful[a[room]] = useful[a[room] + 1] = True
+        # Within a shingle sizes ascend, so partners of fitting size are close by.
+        useful = np.zeros(len(rows), dtype=bool)
+        a, step = np.arange(len(rows)), 1
+        while len(a := a[a < len(rows) - step]):
+            b = a + step
+            a = a[(shingle[a] == shingle[b]) & (100 * n[a] >= percent * n[b])]
+            b = a + step
+            room = np.minimum(n[a] - at[a], n[b] - at[b]) >= _least_overlap(n[a], n[b], percent)
+            useful[a[room]] = useful[b[room]] = True
+            step += 1
         yield rows[useful]
 
-    postings = sets.select("key", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("at", "shingle"))
-    postings = postings.select("shingle", "key", F.col("n").cast("int"), "at").repartition("shingle")
-    return postings.mapInPandas(keep, "shingle long, key long, n int, at int").checkpoint()
+    prefixes = _prefixes(docs, percent).repartition("shingle")
+    return prefixes.mapInPandas(keep, "shingle long, key long, n int, at int").checkpoint()
 
 
 def _room(n: Column, at: Column, least_n: Column, most_n: Column, least_at: Column, percent: int) -> Column:
@@ -130,41 +151,74 @@ def _room(n: Column, at: Column, least_n: Column, most_n: Column, least_at: Colu
     return (low <= high) & (n - at >= need) & (high - least_at >= need)
 
 
-def _links(members: DataFrame, queries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, queries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) between queries and members of the same group.
 
-    Both inputs have `group` and `key`. A group's members come first and are held in
-    memory; any number of queries then passes by.
+    Both inputs have `group`, `key` and `component`. A group's members come first and are
+    held in memory; any number of queries then passes by. Texts of one component are
+    not compared. A query asks about all members if `every` is set, else only about those
+    with smaller keys, since the others ask about it.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, held, union = None, {}, None
+        group, held = None, _Group()
         for rows in batches:
             found = []
-            for this, query, key, data in zip(rows["group"], rows["query"], rows["key"], rows["shingles"], strict=True):
+            words, starts = hash_texts(rows["text"].tolist())
+            # Another row with the same doc_id has another key.
+            own = _signed(text_keys(words, starts)) == rows["key"].to_numpy()
+            sets = compress(shingle_sets(words, starts), own)
+            columns = (rows[name][own] for name in ("group", "query", "key", "component", "every"))
+            for this, query, key, component, every, shingles in zip(*columns, sets, strict=True):
                 if this != group:
-                    group, held, union = this, {}, None
-                shingles = np.frombuffer(data, "uint64")
-                if not query:
-                    held[key] = shingles
-                    continue
-                if union is None:
-                    union = np.unique(np.concatenate(list(held.values()))) if held else shingles[:0]
-                # No member can share more with the text than the whole group does.
-                if 100 * _common(shingles, union) < percent * len(shingles):
-                    continue
-                for other, theirs in held.items():
-                    a, b = len(shingles), len(theirs)
-                    if other != key and 100 * min(a, b) >= percent * max(a, b) and _common(shingles, theirs) >= _least_overlap(a, b, percent):
-                        found.append((key, other))
-                        break
+                    group, held = this, _Group()
+                if query:
+                    found += [(key, other) for other in held.links(key, component, shingles, percent, every)]
+                else:
+                    held.add(key, component, shingles)
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    both = members.select("group", F.lit(False).alias("query"), "key").unionAll(queries.select("group", F.lit(True).alias("query"), "key"))
-    ready = both.join(sets, "key").repartition("group").sortWithinPartitions("group", "query")
+    both = members.withColumns({"query": F.lit(False), "every": F.lit(False)}).unionByName(queries.withColumn("query", F.lit(True)))
+    ready = texts.join(small_side(both.checkpoint()), "key").repartition("group").sortWithinPartitions("group", "query")
     return ready.mapInPandas(compare, "a long, b long").checkpoint()
 
 
+class _Group:
+    """The members of one group, and which of them are known to be connected."""
+
+    def __init__(self) -> None:
+        self.keys: list[int] = []
+        self.components: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.joined: dict[int, int] = {}
+        self.union: np.ndarray | None = None
+
+    def add(self, key: int, component: int, shingles: np.ndarray) -> None:
+        self.keys.append(key)
+        self.components.append(component)
+        self.sets.append(shingles)
+
+    def _root(self, component: int) -> int:
+        while (up := self.joined.get(component, component)) != component:
+            component = up
+        return component
+
+    def links(self, key: int, component: int, shingles: np.ndarray, percent: int, every: bool) -> Iterator[int]:
+        """Members that link with the text and connect it with something new."""
+        if self.union is None:
+            self.union = distinct(np.concatenate([*self.sets, shingles[:0]]))
+        # No member can share more with the text than the whole group does.
+        if 100 * _common(shingles, self.union) < percent * len(shingles):
+            return
+        n, own = len(shingles), self._root(component)
+        for other, theirs, held in zip(self.keys, self.components, self.sets, strict=True):
+            if other == key or (other > key and not every) or 100 * min(n, len(held)) < percent * max(n, len(held)) or self._root(theirs) == own:
+                continue
+            if _common(shingles, held) >= _least_overlap(n, len(held), percent):
+                yield other
+                self.joined[self._root(theirs)] = own
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """How many values two sorted sets share."""
     if not len(a) or not len(b):
@@ -185,50 +239,53 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sets = _text_sets(docs, percent)
-    shared = _shared(sets.where("n_shingles > 0"), percent)
+    sets = _text_keys(docs)
+    shared = _shared(docs, percent)
 
     involved = sets.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    involved = involved.checkpoint()
+    texts = docs.select("doc_id", "text").join(small_side(involved), "doc_id").select("key", "text").checkpoint()
 
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            words = [word_hashes(text) for text in rows["text"]]
-            keys = _signed(np.array([sequence_hash(w) for w in words], dtype="uint64"))
-            fits = keys == rows["key"].to_numpy()
-            yield pd.DataFrame({"key": keys, "shingles": [shingle_set(w).tobytes() for w in words]})[fits]
-
-    texts = docs.select("doc_id", "text").join(involved, "doc_id").select("key", "text")
-    full = texts.mapInPandas(shingles, "key long, shingles binary").dropDuplicates(["key"]).checkpoint()
-
-    # Groups: every text meets the text that shares most of its prefix with others.
+    # Groups: every text joins the text that shares most of its prefix with others.
     connected = shared.groupBy("key").agg((F.count("*") / F.first("n")).alias("shared"))
     ranked = shared.join(connected, "key").select("*", F.struct("shared", "key", "n", "at").alias("me"))
     leaders = ranked.groupBy("shingle").agg(F.max("me").alias("leader"))
     leader = F.col("leader")
     fits = _room(F.col("n"), F.col("at"), leader["n"], leader["n"], leader["at"], percent)
-    stars = shared.join(leaders, "shingle").where(fits & (F.col("key") != leader["key"]))
-    stars = stars.select("key", leader["key"].alias("group")).distinct().checkpoint()
-    first_links = _links(stars.select("group", F.col("group").alias("key")).distinct(), stars, full, percent)
-    groups = connected_components(first_links)
+    met = shared.join(leaders, "shingle").where(fits & (F.col("key") != leader["key"])).groupBy("key", leader["key"].alias("group")).count()
+    stars = met.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("group")).checkpoint()
+    # Here each text is a component of its own. The larger key of a pair asks.
+    pairs = stars.select(F.greatest("key", "group").alias("key"), F.least("key", "group").alias("group"))
+    asked = pairs.select(F.col("group").alias("key")).distinct()
+    first_links = _links(
+        asked.select("key", F.col("key").alias("group"), F.col("key").alias("component")),
+        pairs.distinct().select("key", "group", F.col("key").alias("component"), F.lit(False).alias("every")),
+        texts,
+        percent,
+    )
 
     # The matrix: shared shingles by groups, with the sizes of the sets that have them.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("parts"))
-    parts = groups.join(sizes, "component").select(
-        F.col("node").alias("key"), "component", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
-    )
-    placed = shared.join(parts, "key", "left").select(
-        "shingle", "key", "n", "at", F.coalesce("component", "key").alias("component"), F.coalesce("part", F.lit(0)).alias("part")
+    own = F.col("key")
+    placed = involved.select("key").join(stars, "key", "left").join(connected_components(first_links).withColumnRenamed("node", "key"), "key", "left")
+    placed = placed.select("key", F.coalesce("group", own).alias("leader"), F.coalesce("component", own).alias("component")).checkpoint()
+    # Most texts of a group are in one component; at home only the others need to ask.
+    sizes = placed.groupBy("leader", F.col("component").alias("in_component")).count().groupBy("leader").agg(
+        F.ceil(F.sum("count") / GROUP_TEXTS).cast("int").alias("parts"), F.max_by("in_component", F.struct("count", "in_component")).alias("main")
     )
-    placed = placed.checkpoint()
-    matrix = placed.groupBy("shingle", F.col("component").alias("other"), F.col("part").alias("other_part")).agg(
+    placed = placed.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).checkpoint()
+    rows = shared.join(placed.select("key", "leader", "part", "component"), "key")
+    matrix = rows.groupBy("shingle", F.col("leader").alias("other"), F.col("part").alias("other_part")).agg(
         F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("at").alias("least_at")
     )
     fits = _room(F.col("n"), F.col("at"), F.col("least_n"), F.col("most_n"), F.col("least_at"), percent)
-    group = F.struct(F.col("other").alias("component"), F.col("other_part").alias("part"))
-    queries = placed.join(matrix, "shingle").where((F.col("component") < F.col("other")) & fits)
-    queries = queries.select("key", F.xxhash64(group).alias("group")).distinct().checkpoint()
-    members = placed.select("key", F.xxhash64(F.struct("component", "part")).alias("group")).distinct()
-    more_links = _links(members.join(queries.select("group").distinct(), "group"), queries, full, percent)
+    foreign = rows.join(matrix, "shingle").where((F.col("leader") != F.col("other")) & fits).select("key", "component", "other", "other_part", F.lit(False).alias("every"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    at_home = placed.where("component != main").select(
+        "key", "component", F.col("leader").alias("other"), every_part.alias("other_part"), F.lit(True).alias("every")
+    )
+    queries = foreign.distinct().unionAll(at_home).select("key", "component", "every", F.xxhash64("other", "other_part").alias("group")).checkpoint()
+    members = placed.select("key", "component", F.xxhash64("leader", "part").alias("group"))
+    more_links = _links(members.join(queries.select("group").distinct(), "group"), queries, texts, percent)
 
     nodes = connected_components(first_links.unionAll(more_links))
     members = sets.select("doc_id", "key", "n_shingles").join(nodes.withColumnRenamed("node", "key"), "key", "left")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.joins import small_side
-from cardpulse.llm.word_hashes import distinct, gram_hashes, hash_texts
+from cardpulse.llm.word_hashes import distinct, gram_hashes, hash_texts, in_parts
 from cardpulse.session import checkpoint_root, read_table
 
 MIN_WORDS = 50
@@ -127,7 +127,7 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     id_type = dict(texts.dtypes)["doc_id"]
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in in_parts(batches):
             _, grams, text = selected_places(*hash_texts(rows["text"].to_pylist()), run, least)
             yield pa.record_batch({"run": grams.view("int64"), "doc_id": rows["doc_id"].take(pa.array(text))})
 
@@ -141,7 +141,7 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     runs = runs.groupBy("doc_id").agg(F.collect_set("run").alias("runs")).checkpoint()
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
+        for rows in in_parts(batches):
             words, starts = hash_texts(rows["text"].to_pylist())
             place, grams, text = selected_places(words, starts, run, least)
             wanted = rows["runs"]

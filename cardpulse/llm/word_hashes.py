@@ -7,18 +7,21 @@ process and on every machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 SHINGLE_WORDS = 5
-# Texts are hashed in slices of about this many bytes, cut between words.
-SLICE_BYTES = 1 << 22
+# Bytes that are hashed at once, up to the next space.
+SLICE_BYTES = 1 << 15
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACE = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = 0x5851F42D4C957F2D
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -28,40 +31,56 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _slices(raw: bytes):
-    """Cut long bytes between words, so that memory does not follow the longest text."""
+def _powers(count: int, kept: dict[int, np.ndarray] = {}) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, modulo 2**64; the longest rows made so far are kept."""
+    for base in (_BASE, pow(_BASE, -1, 2**64)):
+        if base not in kept or len(kept[base]) < count:
+            factors = np.full(count, base, dtype=np.uint64)
+            factors[0] = 1
+            kept[base] = np.cumprod(factors, dtype=np.uint64)
+    return tuple(row[:count] for row in kept.values())
+
+
+def _multipliers(count: int, kept: list[np.ndarray] = [np.empty(0, dtype=np.uint64)]) -> np.ndarray:
+    """An odd number for every place in a sequence; the longest row made so far is kept."""
+    if len(kept[0]) < count:
+        kept[0] = mix(np.arange(1, max(count, 1 << 12) + 1, dtype=np.uint64)) | np.uint64(1)
+    return kept[0][:count]
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+def _slices(raw: bytes) -> Iterator[tuple[int, bytes]]:
+    """Where each slice of the bytes begins, and the slice; cut at spaces."""
     start = 0
     while len(raw) - start > SLICE_BYTES:
         end = start + SLICE_BYTES
         while end < len(raw) and not _SPACE[raw[end]]:
             end += 1
-        yield raw[start:end]
+        yield start, raw[start:end]
         start = end
-    yield raw[start:]
+    yield start, raw[start:]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash for each word of the text, in order; empty for a null or blank text."""
-    parts = []
-    for raw in _slices((text or "").encode("utf-8", "surrogatepass").lower()):
-        data = np.frombuffer(raw, dtype=np.uint8)
-        inside = np.zeros(len(data) + 2, dtype=bool)
-        np.logical_not(_SPACE[data], out=inside[1:-1])
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
+def _hash_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of every word. Words are polynomials of their bytes, read off running sums."""
+    hashes, places = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=int)]
+    for offset, part in _slices(raw.lower()):
+        data = np.frombuffer(part, dtype=np.uint8)
+        space = np.ones(len(data) + 2, dtype=bool)
+        _SPACE.take(data, out=space[1:-1])
+        edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        if not len(starts):
-            continue
-        # Each byte is weighed by its place in the word; long words reuse the places,
-        # with a factor that tells the rounds apart.
-        place = np.arange(len(data))
-        place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(data))))
-        weights = _PLACE[place & 63]
-        if int((ends - starts).max()) > 64:
-            weights = weights * (np.uint64(2) * (place >> 6).astype(np.uint64) + np.uint64(1))
-        values = _BYTE[data] * weights
-        values[~inside[1:-1]] = 0
-        parts.append(mix(np.add.reduceat(values, starts) + (ends - starts).astype(np.uint64)))
-    return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
+        powers, inverses = _powers(len(data) + 1)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE.take(data) * powers[:-1], out=sums[1:])
+        hashes.append(mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
+        places.append(starts + offset)
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -75,14 +94,40 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def sequence_hash(words: np.ndarray) -> int:
-    """One hash for a whole sequence of words."""
-    order = mix(np.arange(1, len(words) + 1, dtype=np.uint64)) | np.uint64(1)
-    return int(mix(np.array([np.sum(words * order, dtype=np.uint64) + np.uint64(len(words))]))[0])
-
-
-def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
-    """The sorted distinct shingles; fewer words than `size` make one shingle, no words none."""
-    if 0 < len(words) < size:
-        return np.array([sequence_hash(words)], dtype=np.uint64)
-    return np.unique(gram_hashes(words, size))
+def hash_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of many texts in one row, and where each text starts; its end comes last."""
+    encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
+    hashes, places = _hash_words(b" ".join(encoded))
+    ends = np.cumsum([len(data) + 1 for data in encoded], dtype=int)
+    return hashes, np.concatenate([[0], np.searchsorted(places, ends)])
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most so many rows, which bounds what is hashed at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def text_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for the whole word sequence of each text."""
+    lengths = np.diff(starts)
+    sums = np.zeros(len(lengths), dtype=np.uint64)
+    if len(words):
+        place = np.arange(len(words)) - np.repeat(starts[:-1], lengths)
+        weighted = words * _multipliers(int(lengths.max()))[place]
+        sums[lengths > 0] = np.add.reduceat(weighted, starts[:-1][lengths > 0])
+    return mix(sums + lengths.astype(np.uint64))
+
+
+def shingle_sets(words: np.ndarray, starts: np.ndarray, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text; fewer words than `size` make one shingle, no words none."""
+    runs = gram_hashes(words, size)
+    short = text_keys(words, starts)
+    sets = []
+    for i, (start, end) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)):
+        if 0 < end - start < size:
+            sets.append(short[i : i + 1])
+        else:
+            sets.append(distinct(runs[start : max(start, end - size + 1)]))
+    return sets
