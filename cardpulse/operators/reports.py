@@ -91,7 +91,7 @@ def bank_merchant_concentration(bmm_year: DataFrame, top_n: int = 4) -> DataFram
     )
     joined = totals.join(top, "bank", "left")
     # Hundredths of a percent by whole-number division, so the share is rounded once.
-    hundredths = F.expr("(20000 * abs(top_amount) + abs(amount)) div (2 * abs(amount))") * F.signum(F.col("top_amount") * F.signum("amount"))
+    hundredths = F.expr("(20000 * abs(top_amount) + abs(amount)) div nullif(2 * abs(amount), 0)") * F.signum(F.col("top_amount") * F.signum("amount"))
     share = (hundredths.cast("decimal(20,0)") / 100).cast("decimal(38,2)")
     pct = F.when(F.col("amount").isNull() | (F.col("amount") == 0), F.lit(None)).otherwise(share)
     return joined.select(

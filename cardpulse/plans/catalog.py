@@ -235,9 +235,13 @@ def top_merchant_gender_segment(spark, root, year=YEAR, k=K):
     )
 
 
-def yearly_rollup_reports(spark, root, year=YEAR):
-    """Run the whole yearly job; returns the index of what it wrote (name, path, rows)."""
-    tables = _built_rollups(spark, root)
+def yearly_rollup_reports(spark, root, year=YEAR, stored=None):
+    """Run the whole yearly job; returns the index of what it wrote (name, path, rows).
+
+    With `stored`, a folder of rollups from an earlier build, the reports read these
+    and the transaction log is left alone.
+    """
+    tables = yearly.RollupTables(stored) if stored else _built_rollups(spark, root)
     out = session.new_work_dir(spark, "yearly-reports")
     written = yearly.write_yearly_reports(spark, tables, year, out)
     parts = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import to_cents
 from cardpulse.operators.reports import bank_merchant_concentration
-from cardpulse.plans import catalog
+from cardpulse.plans import catalog, yearly
 from cardpulse.sources import csv_ingest, wire
 from tests.conftest import data_dir
 
@@ -50,3 +50,14 @@ def test_streams_read_a_table_of_several_files(spark, tmp_path):
 def test_append_without_stored_rows(spark):
     root = data_dir("sf0.001")
     assert catalog.append_new_transactions(spark, root, cut=0).count() == catalog.dedup_transactions(spark, root).count()
+
+
+def test_yearly_reports_read_stored_rollups(spark, tmp_path):
+    root = data_dir("sf0.001")
+    tables = yearly.build_rollups(spark, *(spark.read.parquet(f"{root}/{t}.parquet") for t in ("txn_log", "card_feed", "holder_feed")), str(tmp_path))
+    index = catalog.yearly_rollup_reports(spark, "/no/such/folder", stored=tables.root)
+    written = {r["report"]: r for r in index.collect()}
+    assert len(written) == 7 and all(r["rows"] > 0 for r in written.values())
+    # An amount of zero has no share, and does not stop the report.
+    nothing = spark.createDataFrame([("b", 1, Decimal("0.00"), 1)], "bank string, merchant_id long, amount decimal(28,2), order_count long")
+    assert bank_merchant_concentration(nothing, 1).first()["top_share_pct"] is None
