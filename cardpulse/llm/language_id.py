@@ -210,7 +210,7 @@ def with_language(docs: DataFrame) -> DataFrame:
         "held_out": F.coalesce(fold(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD, F.lit(False)),
         "lang_pred": F.when(readable, F.col("_found.lang_pred")).otherwise(UNKNOWN),
         "score": F.when(readable, F.least(F.col("_found.score"), F.lit(1.0))).otherwise(0.0),
-    }).drop("_found")
+    }).drop("_found")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

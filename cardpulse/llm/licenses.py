@@ -118,7 +118,7 @@ def template_blocks(docs: DataFrame, min_containment: float = MIN_CONTAINMENT, b
     blocks = candidates.select("doc_id", "text_hash", "words", F.explode(starts).alias("first_word")).select(
         "doc_id", "text_hash", "first_word",
         F.array_sort(F.array_distinct(F.array_compact(F.transform(F.slice("words", F.col("first_word") + 1, F.lit(block)), lambda w: F.element_at(place_of, w))))).alias("places"),
-    )
+    )
     entries = blocks.select("*", F.posexplode("places").alias("block_at", "word"))
     shared = entries.join(F.broadcast(prefixes), "word")
     long_enough = F.size("places") >= F.col("need")

@@ -154,7 +154,7 @@ def mix_sources(
     plan = with_plan(plan, cuts).withColumns({
         "cut": F.when(F.col("p") > 0, F.coalesce("cut", F.lit(1.0))).otherwise(0.0),
         "gap": F.coalesce("gap", F.when(F.col("p") > 0, F.col("rest") - others).otherwise(F.col("rest"))),
-    }).checkpoint()
+    }).checkpoint()
     drawn_up_to = F.when(large, F.col("large_cut")).otherwise(F.col("cut"))
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (

@@ -87,7 +87,7 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source:
         "doc_id", "source", "cluster", "piece",
         (F.col("piece").cast("long") * capacity).alias("first_word"),
         F.least(F.lit(capacity), F.col("size") - F.col("piece").cast("long") * capacity).cast("int").alias("words"),
-    )
+    )
     pieces = pieces.checkpoint()
     shards = max(1, -(-pieces.count() // shard))
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(shards)))
