@@ -57,7 +57,9 @@ def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             if rows.num_rows:
-                shingles = np.sort(np.concatenate(shingle_sets(*hash_texts(rows["text"].to_pylist()))))
+                parts = in_parts(iter([rows]))
+                shingles = np.concatenate([np.concatenate(shingle_sets(*hash_texts(part["text"].to_pylist()))) for part in parts])
+                shingles.sort()
                 starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.empty(0, dtype=int)
                 counts = np.diff(np.append(starts, len(shingles)))
                 yield pa.record_batch({"shingle": _signed(shingles[starts[counts > 1]]), "n": counts[counts > 1]})
@@ -247,8 +249,8 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     texts = docs.select("doc_id", "text").join(small_side(involved), "doc_id").select("key", "text").checkpoint()
 
     # Groups: every text joins the text that shares most of its prefix with others.
-    connected = shared.groupBy("key").agg((F.count("*") / F.first("n")).alias("shared"))
-    ranked = shared.join(connected, "key").select("*", F.struct("shared", "key", "n", "at").alias("me"))
+    connected = shared.groupBy("key").agg((F.count("*") / F.first("n")).alias("shared")).checkpoint()
+    ranked = shared.join(small_side(connected), "key").select("*", F.struct("shared", "key", "n", "at").alias("me"))
     leaders = ranked.groupBy("shingle").agg(F.max("me").alias("leader"))
     leader = F.col("leader")
     fits = _room(F.col("n"), F.col("at"), leader["n"], leader["n"], leader["at"], percent)
@@ -273,7 +275,7 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
         F.ceil(F.sum("count") / GROUP_TEXTS).cast("int").alias("parts"), F.max_by("in_component", F.struct("count", "in_component")).alias("main")
     )
     placed = placed.join(sizes, "leader").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")).checkpoint()
-    rows = shared.join(placed.select("key", "leader", "part", "component"), "key")
+    rows = shared.join(small_side(placed.select("key", "leader", "part", "component")), "key")
     matrix = rows.groupBy("shingle", F.col("leader").alias("other"), F.col("part").alias("other_part")).agg(
         F.min("n").alias("least_n"), F.max("n").alias("most_n"), F.min("at").alias("least_at")
     )
