@@ -4,8 +4,8 @@ Known forms are assignments to names like `password`, access keys and long hex
 strings. Beyond these, every long run of key characters that holds a digit is a
 candidate. A window slides over it, counts of its characters are updated by the one
 that enters and the one that leaves, and the string is a secret if the Shannon
-entropy of some window exceeds the limit of its character class. Placeholders and
-other strings on the allow list are left alone.
+entropy of some window exceeds the limit of its character class. Placeholders, words
+and the like are taken out before; they say nothing about a key that is joined to them.
 
 Everything is a column expression, so the scan runs inside Spark's own operators.
 """
@@ -40,8 +40,12 @@ CLASSES = (
     ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.5),
     ("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.7),
 )
-# Placeholders, UUIDs and strings with a dictionary-like run of lower-case letters.
-ALLOWED = r"(?i)example|placeholder|changeme|x{8}|0{8}|12345678|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|(?-i:[a-z]{12})"
+# Placeholders, UUIDs and dictionary-like runs of lower-case letters.
+ALLOWED = (
+    r"(?i)example|placeholder|changeme|x{8,}|0{8,}|12345678"
+    r"|(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])|(?-i:[a-z]{12,})"
+)
+SEPARATORS = "[+/_=-]"
 REPLACEMENT = "[secret]"
 
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
@@ -95,11 +99,21 @@ def window_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Colum
 
 
 def is_random(string: Column) -> Column:
-    """Whether a string is not allowed and some window exceeds the limit of its character class."""
-    over = F.lit(False)
-    for alphabet, limit in reversed(CLASSES):
-        over = F.when(F.translate(string, alphabet, "") == "", window_entropy(string, alphabet) > limit).otherwise(over)
-    return F.when(string.rlike(ALLOWED), False).otherwise(over)
+    """Whether some window exceeds the limit of its character class, once allowed strings are taken out.
+
+    What stands between separators is measured on its own too, as a name before a key
+    can have a wider class than the key.
+    """
+
+    def over_limit(part: Column) -> Column:
+        over = F.lit(False)
+        for alphabet, limit in reversed(CLASSES):
+            over = F.when(F.translate(part, alphabet, "") == "", window_entropy(part, alphabet) > limit).otherwise(over)
+        return over
+
+    rest = F.regexp_replace(string, ALLOWED, "")
+    parts = F.array_distinct(F.concat(F.array(rest), F.split(rest, SEPARATORS)))
+    return F.exists(F.filter(parts, lambda part: F.length(part) >= WINDOW), over_limit)
 
 
 def find_secrets(text: Column) -> Column:
