@@ -1,16 +1,17 @@
-"""Passages that documents share word for word, found with a sparse suffix array.
-
-Only suffixes that start at minimisers are kept: in every stretch of words, the short
-run with the smallest hash. Equal passages select equal places, so two copies of a
-passage of the least length always have such a suffix in common.
-
-1. Runs at selected places that occur in one document only are dropped.
-2. The other suffixes are dealt by their first run and sorted by the words that
-   follow. Neighbours are compared, and their match is extended to the right and to
-   the left.
-3. A suffix whose neighbours match for too few words may still have a longer match
-   further off, with more on the left. For these, all windows of the least length that
-   hold the run are looked up by hash.
+"""Passages that documents share word for word, found by the hashes of their windows.
+
+A window is a stretch of words of the least length. Its minimiser is the short run in it
+with the smallest hash, so equal windows have equal minimisers. Windows in a row with
+the same minimiser form a group, about one for every twenty words.
+
+1. Groups whose minimiser occurs in one document only are dropped.
+2. If several documents have the same group, all its windows are repeated.
+3. The other groups lie where a shared passage begins or ends. Their windows are looked
+   up one by one, among those of all groups with the same minimiser.
+
+Whether something is shared follows from the smallest and largest doc_id that have it.
+Spark combines these before it shuffles, so a passage in very many documents is never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -18,98 +19,52 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.llm.joins import small_side
-from cardpulse.llm.word_hashes import distinct, gram_hashes, hash_texts, in_parts
+from cardpulse.llm.word_hashes import gram_hashes, hash_texts, in_parts, mix, window_hashes
 from cardpulse.session import checkpoint_root, read_table
 
 MIN_WORDS = 50
 RUN = 10
-# Documents whose repeated runs are few enough to be sent to every task.
+# Documents whose groups to look into are few enough to be sent to every task.
 BROADCAST_DOCUMENTS = 200_000
 _NONE = np.uint64(2**64 - 1)
 _PLACE_BITS = np.uint64(2**26 - 1)
 
 
-def selected_places(words: np.ndarray, starts: np.ndarray, run: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, run hash and text of the minimisers in a row of texts.
-
-    Every passage of `least` words holds at least one, and equal passages the same.
-    """
-    grams = gram_hashes(words, run)
-    if not len(grams):
-        return np.empty(0, dtype=int), grams, np.empty(0, dtype=int)
+def grouped_windows(words: np.ndarray, starts: np.ndarray, run: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place and hash of every window in a row of texts; then the first window and the minimiser of every group."""
+    hashes = window_hashes(words, least)
     lengths = np.diff(starts)
-    text = np.repeat(np.arange(len(lengths)), lengths)
-    place = np.arange(len(grams))
-    inside = (starts[1:][text[: len(grams)]] - place >= run) & (lengths[text[: len(grams)]] >= least)
+    text_end = np.repeat(starts[1:], lengths)[: len(hashes)]
+    places = np.flatnonzero(text_end - np.arange(len(hashes)) >= least)
+    if not len(places):
+        return places, hashes[:0], places, hashes[:0]
+    grams = gram_hashes(words, run)
     # The low bits carry the place, so the smallest value of a window names it.
-    values = np.where(inside, (grams & ~_PLACE_BITS) | (place.astype(np.uint64) & _PLACE_BITS), _NONE)
+    values = (grams & ~_PLACE_BITS) | (np.arange(len(grams), dtype=np.uint64) & _PLACE_BITS)
     window = least - run + 1
     padded = np.full(-(-len(values) // window) * window + window, _NONE)
     padded[: len(values)] = values
     blocks = padded.reshape(-1, window)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    smallest = np.minimum(back[: len(values)], ahead[window - 1 : window - 1 + len(values)])
-    found = distinct((smallest[smallest != _NONE] & _PLACE_BITS).astype(int))
-    return found, grams[found], text[found]
+    minimiser = (np.minimum(back[places], ahead[places + window - 1]) & _PLACE_BITS).astype(int)
+    first = np.flatnonzero(np.concatenate([[True], minimiser[1:] != minimiser[:-1]]))
+    return places, hashes[places], first, grams[minimiser[first]]
 
 
-def _contexts(words: np.ndarray, starts: np.ndarray, place: np.ndarray, text: np.ndarray, before: int, after: int) -> np.ndarray:
-    """32-bit words around each place; beyond the text stands what matches nothing."""
-    at = place[:, None] + np.arange(-before, after)
-    outside = (at < starts[text][:, None]) | (at >= starts[text + 1][:, None])
-    around = (words[np.clip(at, 0, len(words) - 1)] >> np.uint64(33)).astype(">u4") + np.uint32(1)
-    around[outside] = 0
-    return around.astype(">u4")
+def _group_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for all windows of each group."""
+    return mix(np.add.reduceat(hashes, first)).view("int64") if len(first) else np.empty(0, dtype="int64")
 
 
-def repeated_windows(around: np.ndarray, docs: np.ndarray, groups: np.ndarray, before: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words to the left and right of each place that another document repeats, for suffixes in sorted order.
-
-    Both are 0 where no passage of the least length around the place is repeated.
-    """
-    count = len(around)
-    left, right = np.zeros(count, dtype=int), np.zeros(count, dtype=int)
-    near = np.zeros(count, dtype=bool)
-    for step in (1, 2):
-        a = np.flatnonzero((groups[step:] == groups[:-step]) & (docs[step:] != docs[:-step]))
-        b = a + step
-        equal = (around[a] == around[b]) & (around[a] != 0)
-        after = np.where(equal[:, before:].all(axis=1), around.shape[1] - before, (~equal[:, before:]).argmax(axis=1))
-        ahead = equal[:, :before][:, ::-1]
-        ahead = np.where(ahead.all(axis=1), before, (~ahead).argmax(axis=1))
-        enough = ahead + after >= least
-        for rows in (a, b):
-            near[rows] = True
-            np.maximum.at(left, rows[enough], ahead[enough])
-            np.maximum.at(right, rows[enough], after[enough])
-    # Suffixes without a long match next to them, and all they could match with.
-    open_groups = distinct(groups[(left + right == 0)])
-    rows = np.flatnonzero(np.isin(groups, open_groups))
-    if len(rows):
-        factors = np.random.default_rng(5).integers(1, 2**62, least, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        values = around[rows].astype(np.uint64)
-        for shift in range(before + 1):
-            window = values[:, before - shift : before - shift + least]
-            full = (window != 0).all(axis=1)
-            keys = (window[full] * factors).sum(axis=1, dtype=np.uint64)
-            chosen = rows[full]
-            order = np.lexsort((docs[chosen], keys, groups[chosen]))
-            key, doc, group = keys[order], docs[chosen][order], groups[chosen][order]
-            same = (key[1:] == key[:-1]) & (group[1:] == group[:-1])
-            first = np.flatnonzero(np.concatenate([[True], ~same])) if len(key) else np.empty(0, dtype=int)
-            last = np.append(first[1:], len(key)) - 1
-            several = np.repeat(doc[first] != doc[last], last - first + 1)
-            found = chosen[order[several]]
-            left[found] = np.maximum(left[found], shift)
-            right[found] = np.maximum(right[found], least - shift)
-    return left, right
+def _shared(rows: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of the columns, with the smallest and largest doc_id that has them."""
+    return rows.groupBy(*columns).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
 
 
 def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -> DataFrame:
@@ -122,59 +77,52 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     doc_id take no part, and rows that repeat a doc_id count as one document.
     """
     checkpoint_root(docs.sparkSession)
-    before = least - run
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     id_type = dict(texts.dtypes)["doc_id"]
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches):
-            _, grams, text = selected_places(*hash_texts(rows["text"].to_pylist()), run, least)
-            yield pa.record_batch({"run": grams.view("int64"), "doc_id": rows["doc_id"].take(pa.array(text))})
-
-    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [rows for rows in batches if len(rows)]
-        if parts:
-            rows = pd.concat(parts, ignore_index=True).drop_duplicates()
-            yield rows[rows.duplicated("run", keep=False)]
-
-    runs = texts.mapInArrow(select, f"run long, doc_id {id_type}").repartition("run").mapInPandas(shared, f"run long, doc_id {id_type}")
-    runs = runs.groupBy("doc_id").agg(F.collect_set("run").alias("runs")).checkpoint()
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            words, starts = hash_texts(rows["text"].to_pylist())
+            places, hashes, first, runs = grouped_windows(words, starts, run, least)
+            text = np.searchsorted(starts, places[first], side="right") - 1
+            last = np.append(first[1:], len(places))[: len(first)] - 1
+            yield pa.record_batch({
+                "run": runs.view("int64"),
+                "key": _group_keys(hashes, first),
+                "doc_id": rows["doc_id"].take(pa.array(text)),
+                "first_word": places[first] - starts[text],
+                "end_word": places[last] - starts[text] + least,
+            })
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches):
             words, starts = hash_texts(rows["text"].to_pylist())
-            place, grams, text = selected_places(words, starts, run, least)
-            wanted = rows["runs"]
-            owner = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
-            known = set(zip(owner.tolist(), wanted.flatten().to_pylist(), strict=True))
-            kept = np.array([pair in known for pair in zip(text.tolist(), grams.view("int64").tolist(), strict=True)], dtype=bool)
-            place, grams, text = place[kept], grams[kept], text[kept]
-            for part in np.array_split(np.arange(len(place)), 1 + len(place) // 20_000):
-                around = _contexts(words, starts, place[part], text[part], before, least)
-                yield pa.record_batch({
-                    "run": grams[part].view("int64"),
-                    "doc_id": rows["doc_id"].take(pa.array(text[part])),
-                    "place": place[part] - starts[text[part]],
-                    "around": pa.array([row.tobytes() for row in around], pa.binary()),
-                })
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [rows for rows in batches if len(rows)]
-        if parts:
-            rows = pd.concat(parts, ignore_index=True)
-            around = np.frombuffer(b"".join(rows["around"]), ">u4").reshape(len(rows), -1)
-            # The bytes after the place are the suffix; equal ones are next to each other.
-            suffix = np.ascontiguousarray(around[:, before:]).view(f"S{4 * least}").ravel()
-            order = np.lexsort((np.unique(suffix, return_inverse=True)[1], rows["run"]))
-            rows, around = rows.iloc[order], around[order]
-            docs = pd.factorize(rows["doc_id"])[0]
-            left, right = repeated_windows(around.astype("u4"), docs, rows["run"].to_numpy(), before, least)
-            place, found = rows["place"].to_numpy(), left + right > 0
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "first_word": place - left, "end_word": place + right})[found]
-
-    wanted = texts.join(small_side(runs, BROADCAST_DOCUMENTS), "doc_id")
-    dealt = wanted.mapInArrow(suffixes, f"run long, doc_id {id_type}, place long, around binary").repartition("run")
-    found = dealt.mapInPandas(compare, f"doc_id {id_type}, first_word long, end_word long")
+            places, hashes, first, _ = grouped_windows(words, starts, run, least)
+            text = np.searchsorted(starts, places, side="right") - 1
+            wanted = [set(keys) for keys in rows["keys"].to_pylist()]
+            asked = [key in wanted[i] for i, key in zip(text[first].tolist(), _group_keys(hashes, first).tolist(), strict=True)]
+            chosen = np.repeat(np.array(asked, dtype=bool), np.diff(np.append(first, len(places)))[: len(first)])
+            yield pa.record_batch({
+                "window": hashes[chosen].view("int64"),
+                "doc_id": rows["doc_id"].take(pa.array(text[chosen])),
+                "first_word": (places - starts[text])[chosen],
+            })
+
+    groups = texts.mapInArrow(group, f"run long, key long, doc_id {id_type}, first_word long, end_word long").checkpoint()
+    runs = _shared(groups, "run").where("low != high").select("run").checkpoint()
+    groups = groups.join(small_side(runs), "run").checkpoint()
+    kinds = _shared(groups, "run", "key").checkpoint()
+    whole = groups.join(small_side(kinds.where("low != high").select("key").distinct().checkpoint()), "key")
+
+    # Two documents stand for all that have the same group.
+    partly = kinds.where("low = high").select("run").distinct().checkpoint()
+    asked = kinds.join(small_side(partly), "run").select("key", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"))
+    asked = asked.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    opened = texts.join(small_side(asked, BROADCAST_DOCUMENTS), "doc_id").select("doc_id", "text", "keys")
+    windows = opened.mapInArrow(look_into, f"window long, doc_id {id_type}, first_word long").checkpoint()
+    repeated = _shared(windows, "window").where("low != high").select("window").checkpoint()
+    single = windows.join(small_side(repeated), "window").withColumn("end_word", F.col("first_word") + least)
+    found = whole.select("doc_id", "first_word", "end_word").unionAll(single.select("doc_id", "first_word", "end_word"))
 
     spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
     nothing = F.array().cast("array<struct<first_word:bigint,end_word:bigint>>")

@@ -94,6 +94,21 @@ def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of `size` consecutive words, for long runs; none if there are fewer words."""
+    if len(words) < size:
+        return np.empty(0, dtype=np.uint64)
+    total, length = words, 1
+    # Runs are polynomials of their words; two neighbouring ones make one of twice the length.
+    for bit in f"{size:b}"[1:]:
+        total = total[:-length] * np.uint64(pow(_BASE, length, 2**64)) + total[length:]
+        length *= 2
+        if bit == "1":
+            total = total[:-1] * np.uint64(_BASE) + words[length:]
+            length += 1
+    return mix(total)
+
+
 def hash_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of many texts in one row, and where each text starts; its end comes last."""
     encoded = [(text or "").encode("utf-8", "surrogatepass") for text in texts]
