@@ -17,10 +17,12 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.llm.joins import small_side
 from cardpulse.llm.mixing import word_count
+from cardpulse.llm.near_documents import near_duplicate_documents
 from cardpulse.session import checkpoint_root, read_table
 
 SEQUENCE_WORDS = 2048
@@ -70,18 +72,32 @@ def pack_pieces(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, ca
     return result
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE, shard: int = SHARD_PIECES) -> DataFrame:
+def _with_near_duplicates(sized: DataFrame, docs: DataFrame, own: Column) -> DataFrame:
+    """`sized` with the near-duplicate component of each text as `cluster`; null for texts that name their component."""
+    found = near_duplicate_documents(docs.select(own.alias("doc_id"), F.lower("text").alias("text"))).where("doc_id != component_id")
+    clusters = found.select(F.col("doc_id").alias("own"), F.col("component_id").alias("cluster")).distinct().checkpoint()
+    return sized.join(small_side(clusters), "own", "left")
+
+
+def pack_documents(
+    docs: DataFrame, capacity: int = SEQUENCE_WORDS, per_source: int = PER_SOURCE, shard: int = SHARD_PIECES, cluster: str | None = None
+) -> DataFrame:
     """One row per piece: doc_id, source, piece (from 0), first_word, words, sequence and place in it.
 
     Needs doc_id, text and source. Words stand between spaces and the controls tab to
-    carriage return. Documents whose words agree in any letter case form a duplicate
-    cluster. Null, empty and blank texts have nothing to pack and yield no row. Null
-    sources are one source. Repeated rows are packed as often as they occur, in different
-    sequences.
+    carriage return. Near duplicates, in any letter case, form a duplicate cluster; a
+    caller that knows the clusters can name their column (null: no duplicates). Null,
+    empty and blank texts have nothing to pack and yield no row. Null sources are one
+    source. Repeated rows are packed as often as they occur, in different sequences.
     """
     checkpoint_root(docs.sparkSession)
-    words = F.lower(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(words).alias("cluster")).where("size > 0")
+    # Stands for a document by what it holds, as rows may repeat a doc_id or have none.
+    own = F.xxhash64("doc_id", F.lower("text"))
+    known = [F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster")] if cluster else []
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), own.alias("own"), *known)
+    if cluster is None:
+        sized = _with_near_duplicates(sized, docs, own)
+    sized = sized.where("size > 0").withColumn("cluster", F.coalesce("cluster", "own"))
     count = F.ceil(F.col("size") / capacity).cast("int")
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("piece")).select(
         "doc_id", "source", "cluster", "piece",

@@ -105,6 +105,15 @@ def test_packing_places_every_word_once_and_respects_conflicts(docs):
     assert pack_documents(docs.where("doc_id < 0")).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark):
+    texts = [" ".join(f"w{k}" if k != i else "changed" for k in range(60)) for i in range(12)]
+    near = spark.createDataFrame([(i, text, f"s{i}", i % 3 or None) for i, text in enumerate(texts)], "doc_id long, text string, source string, known int")
+    assert len({r["sequence"] for r in pack_documents(near).collect()}) == len(texts)
+    by_column = pack_documents(near, cluster="known").collect()
+    assert len({r["sequence"] for r in by_column}) == 4
+    assert len({(r["sequence"], r["doc_id"] % 3) for r in by_column if r["doc_id"] % 3}) == 8
+
+
 def test_toxicity_of_held_out_documents(spark, docs):
     rows = [(i, int("grobkopf" in text)) for i, text, *_ in corpus()[:240]]
     labels = spark.createDataFrame([*rows, (3, None), (None, 1), (9999, 1)], "doc_id long, toxic int")
