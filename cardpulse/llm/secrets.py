@@ -12,6 +12,8 @@ Everything is a column expression, so the scan runs inside Spark's own operators
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,10 @@ KNOWN_FORMS = (
 ENTROPY_KIND = "entropy"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+# Windows that are measured before a long string is looked at further, and values that are
+# gathered at once.
+PIECE = 500
+BLOCK = 256
 # Character classes from narrow to wide, with the entropy in bits per character that
 # words, numbers and dates do not reach in a window.
 CLASSES = (
@@ -55,30 +61,75 @@ def _at_least(parts: Column, length: int) -> Column:
     return F.transform(parts, lambda part: F.length(part) >= length)
 
 
+def _emit(items: Column, carry: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """Walk over an array with a small state; `step` gives the next state and an array of values to keep.
+
+    Values are gathered in blocks, as adding each to one long array would copy it every time.
+    """
+    none = F.array().cast(f"array<{kind}>")
+
+    # An array of one gives a value a name here, so that it is worked out once.
+    def blocks(whole: Column) -> Column:
+        starts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.slice(whole, i, BLOCK))
+
+    def one(state: Column, item: Column) -> Column:
+        carried, kept = step(state["carry"], item)
+        return F.struct(carried.alias("carry"), F.concat(state["kept"], kept).alias("kept"))
+
+    def block(state: Column, part: Column) -> Column:
+        done = F.aggregate(part, F.struct(state["carry"].alias("carry"), none.alias("kept")), one)
+        return F.transform(F.array(done), lambda d: F.struct(d["carry"].alias("carry"), F.array_append(state["kept"], d["kept"]).alias("kept")))[0]
+
+    start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("kept"))
+    return F.flatten(F.aggregate(F.transform(F.array(items), blocks)[0], start, block)["kept"])
+
+
 def _matches(text: Column, pattern: str, measured: Column, rank: int, kind: str) -> Column:
     """Spans of all matches. `measured` says for each match, in order, whether it counts."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     steps = F.arrays_zip(between.alias("gap"), found.alias("hit"), measured.alias("counts"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(state: Column, item: Column) -> Column:
-        begin = state["at"] + F.length(item["gap"])
-        end = begin + F.coalesce(F.length(item["hit"]), F.lit(0))
+    def step(at: Column, item: Column) -> tuple[Column, Column]:
+        begin = at + item["gap"]
+        end = begin + F.coalesce(item["hit"], F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"))
-        spans = F.when(F.coalesce(item["counts"], F.lit(False)), F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, F.when(F.coalesce(item["counts"], F.lit(False)), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    return _emit(steps, F.lit(0), step, SPAN)
+
+
+def _untouched(spans: Column, rank: int) -> Column:
+    """Of spans sorted by start, those of this rank that overlap none of another; spans of one rank never overlap."""
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(rank).alias("rank"), F.lit("").alias("kind"), F.lit(2**31 - 1).alias("end"))
+    nothing = F.lit(None).cast(SPAN)
+
+    def step(state: Column, span: Column) -> tuple[Column, Column]:
+        # The latest span of this rank waits until the next one shows that nothing began inside it.
+        own, waiting = span["rank"] == rank, state["waiting"]
+        free = F.when(span["start"] >= state["taken"], span).otherwise(nothing)
+        kept = F.when(waiting["end"] <= span["start"], waiting).otherwise(nothing)
+        taken = F.when(own, state["taken"]).otherwise(F.greatest(state["taken"], span["end"]))
+        out = F.when(own & waiting.isNotNull(), F.array(waiting)).otherwise(F.array().cast(f"array<{SPAN}>"))
+        return F.struct(taken.alias("taken"), F.when(own, free).otherwise(kept).alias("waiting")), out
 
-    return F.aggregate(steps, start, step)["spans"]
+    return _emit(F.array_append(spans, last), F.struct(F.lit(0).alias("taken"), nothing.alias("waiting")), step, SPAN)
 
 
 def window_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any window of the string."""
     characters = F.transform(F.split(string, ""), lambda c: F.position(c, F.lit(alphabet)))
-    size = F.least(F.size(characters), F.lit(window))
-    leaving = F.concat(F.array_repeat(F.lit(0), size), characters)
-    steps = F.arrays_zip(characters.alias("enters"), F.slice(leaving, F.lit(1), F.size(characters)).alias("leaves"))
-    start = F.struct(F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"), F.lit(0.0).alias("best"))
+
+    def largest(characters: Column) -> Column:
+        size = F.least(F.size(characters), F.lit(window))
+        leaving = F.concat(F.array_repeat(F.lit(0), size), characters)
+        steps = F.arrays_zip(characters.alias("enters"), F.slice(leaving, F.lit(1), F.size(characters)).alias("leaves"))
+        # The size is part of the state, so that it is not worked out for every character.
+        start = F.struct(
+            F.array_repeat(F.lit(0), len(alphabet)).alias("counts"), F.lit(0.0).alias("sum"), F.lit(0).alias("seen"), F.lit(0.0).alias("best"), size.alias("size")
+        )
+        return F.aggregate(steps, start, step)["best"]
 
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
@@ -86,16 +137,23 @@ def window_entropy(string: Column, alphabet: str, window: int = WINDOW) -> Colum
     def step(state: Column, item: Column) -> Column:
         # The sum of n log n over the counts changes only for the characters that enter
         # and leave the window.
-        counts, enters, leaves = state["counts"], item["enters"], item["leaves"]
+        counts, enters, leaves, size = state["counts"], item["enters"], item["leaves"], state["size"]
         more, less = F.get(counts, enters - 1), F.coalesce(F.get(counts, leaves - 1), F.lit(0))
         change = weight(more + 1) - weight(more) + weight(less - 1) - weight(less)
         total = state["sum"] + F.when(enters == leaves, 0.0).otherwise(change)
         seen = state["seen"] + 1
         entropy = F.when(seen >= size, F.log2(size.cast("double")) - total / size).otherwise(0.0)
         moved = F.transform(counts, lambda n, i: n + (i == enters - 1).cast("int") - (i == leaves - 1).cast("int"))
-        return F.struct(moved.alias("counts"), total.alias("sum"), seen.alias("seen"), F.greatest(state["best"], entropy).alias("best"))
+        return F.struct(moved.alias("counts"), total.alias("sum"), seen.alias("seen"), F.greatest(state["best"], entropy).alias("best"), size.alias("size"))
+
+    return F.transform(F.array(characters), largest)[0]
 
-    return F.aggregate(steps, start, step)["best"]
+
+def _any_window_over(string: Column, alphabet: str, limit: float) -> Column:
+    """Whether some window has more entropy than the limit; stops at the first piece that holds one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(string) - (WINDOW - 1), F.lit(1)), F.lit(PIECE))
+    pieces = F.transform(starts, lambda i: F.substr(string, i, F.lit(PIECE + WINDOW - 1)))
+    return F.exists(pieces, lambda piece: window_entropy(piece, alphabet) > limit)
 
 
 def is_random(string: Column) -> Column:
@@ -108,7 +166,7 @@ def is_random(string: Column) -> Column:
     def over_limit(part: Column) -> Column:
         over = F.lit(False)
         for alphabet, limit in reversed(CLASSES):
-            over = F.when(F.translate(part, alphabet, "") == "", window_entropy(part, alphabet) > limit).otherwise(over)
+            over = F.when(F.translate(part, alphabet, "") == "", _any_window_over(part, alphabet, limit)).otherwise(over)
         return over
 
     rest = F.regexp_replace(string, ALLOWED, "")
@@ -131,23 +189,43 @@ def find_secrets(text: Column) -> Column:
     known = F.concat(*known)
     random = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), is_random)
     strings = F.when(text.rlike(CANDIDATE), _matches(text, CANDIDATE, random, len(KNOWN_FORMS), ENTROPY_KIND)).otherwise(none)
-    new = F.filter(strings, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return F.array_sort(F.concat(known, new))
+
+    def without_touching(spans: Column) -> Column:
+        return F.array_sort(F.concat(F.filter(spans, lambda s: s["rank"] < len(KNOWN_FORMS)), _untouched(spans, len(KNOWN_FORMS))))
+
+    spans = F.array_sort(F.concat(known, strings))
+    return F.transform(F.array(spans), lambda found: F.when(F.size(found) > 1, without_touching(found)).otherwise(found))[0]
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span, or group of overlapping spans, replaced."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
+    """The text with every span, or group of overlapping spans, replaced. Spans are sorted by start."""
+    starts = F.sequence(F.lit(1), F.size(spans), F.lit(BLOCK))
+
+    def replace(state: Column, block: Column) -> Column:
+        # Cutting a long text from its start for every span would read it again and again.
+        upto = F.greatest(F.array_max(F.transform(block, lambda s: s["end"])), state["at"])
+        section = F.substr(text, state["at"] + 1, upto - state["at"])
+        return F.transform(F.array(F.struct(section.alias("text"), upto.alias("upto"))), lambda s: F.struct(
+            F.array_append(state["parts"], _redact_section(s["text"], block, state["at"])).alias("parts"), s["upto"].alias("at")
+        ))[0]
+
+    def finish(state: Column) -> Column:
+        return F.concat(F.array_join(state["parts"], ""), F.substr(text, state["at"] + 1, F.length(text)))
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
+    blocks = F.transform(starts, lambda i: F.slice(spans, i, BLOCK))
+    return F.when(F.size(spans) > 0, F.aggregate(blocks, start, replace, finish)).otherwise(text)
+
+
+def _redact_section(section: Column, spans: Column, offset: Column) -> Column:
+    """A part of the text that begins at the offset and ends with the last of its spans."""
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
+        gap = F.substr(section, state["at"] - offset + 1, span["start"] - state["at"])
         done = F.when(span["start"] < state["at"], state["done"]).otherwise(F.concat(state["done"], gap, F.lit(REPLACEMENT)))
         return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substr(text, state["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    return F.aggregate(spans, F.struct(F.lit("").alias("done"), offset.alias("at")), step)["done"]
 
 
 def _listed(spans: Column) -> Column:
