@@ -48,8 +48,12 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where every piece of every document stands in the training sequences."""
-    return pack_documents(docs)
+    """Where every piece of every document stands in the training sequences.
+
+    Near duplicates are gone by now, so only the copies that the mix takes of one
+    document must be kept apart.
+    """
+    return pack_documents(docs, cluster="doc_id")
 
 
 STAGES = [
