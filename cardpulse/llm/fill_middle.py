@@ -121,7 +121,6 @@ class UnitCounter:
         return units, *map(before, sorted((first % (units + 1), second % (units + 1))))
 
 
-@F.arrow_udf("units long, first_cut long, second_cut long")
 def _cuts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     counter = UnitCounter()
     for texts, first, second in batches:
@@ -167,7 +166,8 @@ def fill_in_middle(docs: DataFrame, seed: int = SEED, rearranged: int = REARRANG
         .when(F.get("draws", F.lit(3)) % 100 < suffix_first, "spm")
         .otherwise("psm")
     )
-    cuts = _cuts(F.col("text").cast("binary"), F.get("draws", F.lit(0)), F.get("draws", F.lit(1)))
+    find_cuts = F.arrow_udf(_cuts, "units long, first_cut long, second_cut long")
+    cuts = find_cuts(F.col("text").cast("binary"), F.get("draws", F.lit(0)), F.get("draws", F.lit(1)))
     cut = drawn.select("row", "text", form.alias("form"), cuts.alias("cuts"))
     moved = F.col("form") != "plain"
     first, second = F.col("cuts.first_cut"), F.col("cuts.second_cut")
