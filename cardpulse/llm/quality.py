@@ -21,6 +21,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardpulse.llm.joins import small_side
 from cardpulse.session import new_work_dir, read_table
 
 SPACES = " \t\n\x0b\f\r"
@@ -200,16 +201,16 @@ def _first_estimates(rows: DataFrame) -> DataFrame:
     alone = centres.select("group", F.lit(0).alias("start"), *[f"m{i}" for i in range(size)], *plain)
     damped = [F.tanh((F.col(f"x{i}") - F.col(f"m{i}")) / F.col(f"s{i}")) for i in range(size)]
     spreads = [F.first(f"s{i}") for i in range(size)]
-    together = rows.join(centres, "group").groupBy("group").agg(*[F.first(f"m{i}").alias(f"m{i}") for i in range(size)], *_moments(damped, spreads))
+    together = rows.join(small_side(centres), "group").groupBy("group").agg(*[F.first(f"m{i}").alias(f"m{i}") for i in range(size)], *_moments(damped, spreads))
     return _factor(alone.unionByName(together.withColumn("start", F.lit(1)))).checkpoint()
 
 
 def _concentrate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """New estimates from the documents nearest to the old ones: the covered share of every group."""
     size = len(STATISTICS)
-    placed = rows.join(estimates, "group").select("group", "start", *[f"x{i}" for i in range(size)], _distance().alias("distance"))
-    reach = placed.groupBy("group", "start").agg(F.percentile_approx("distance", COVERAGE, RANKS_PER_GROUP).alias("reach"))
-    near = placed.join(reach, ["group", "start"]).where("distance <= reach")
+    placed = rows.join(small_side(estimates), "group").select("group", "start", *[f"x{i}" for i in range(size)], _distance().alias("distance"))
+    reach = placed.groupBy("group", "start").agg(F.percentile_approx("distance", COVERAGE, RANKS_PER_GROUP).alias("reach")).checkpoint()
+    near = placed.join(small_side(reach), ["group", "start"]).where("distance <= reach")
     values = [F.col(f"x{i}") for i in range(size)]
     moments = near.groupBy("group", "start").agg(*[F.avg(x).alias(f"m{i}") for i, x in enumerate(values)], *_moments(values, [F.lit(1.0)] * size))
     return _factor(moments).checkpoint()
@@ -230,11 +231,11 @@ def fit_groups(rows: DataFrame) -> DataFrame:
             break
         total = now
     columns = [c for c in estimates.columns if c not in ("group", "start")]
-    best = estimates.groupBy("group").agg(F.min_by(F.struct(*columns), F.struct("volume", "start")).alias("best")).select("group", "best.*")
+    best = estimates.groupBy("group").agg(F.min_by(F.struct(*columns), F.struct("volume", "start")).alias("best")).select("group", "best.*").checkpoint()
     freedom = len(STATISTICS)
     # The estimate rests on the densest part, which makes distances too large; the median corrects it.
     median = F.percentile_approx(_distance(), 0.5, RANKS_PER_GROUP) / chi_square_quantile(0.5, freedom)
-    scale = rows.join(best, "group").groupBy("group").agg(F.greatest(median, F.lit(1.0)).alias("scale"))
+    scale = rows.join(small_side(best), "group").groupBy("group").agg(F.greatest(median, F.lit(1.0)).alias("scale"))
     return best.join(scale, "group").withColumn("limit", F.col("scale") * chi_square_quantile(1 - FALSE_ALARMS, freedom))
 
 
@@ -253,10 +254,10 @@ def reject_outliers(measured: DataFrame) -> DataFrame:
     stored = spark.read.parquet(folder)
     groups = _groups(stored).select(F.col("lang").alias("its_lang"), F.col("source").alias("its_source"), "group").checkpoint()
     same = F.col("lang").eqNullSafe(F.col("its_lang")) & F.col("source").eqNullSafe(F.col("its_source"))
-    rows = stored.join(groups, same).drop("its_lang", "its_source", "lang", "source")
+    rows = stored.join(small_side(groups), same).drop("its_lang", "its_source", "lang", "source")
     fitted = fit_groups(rows.drop("document")).checkpoint()
     distance = (_distance() / F.col("limit")).alias("distance")
-    judged = rows.join(fitted, "group").select("document.*", distance)
+    judged = rows.join(small_side(fitted), "group").select("document.*", distance)
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= 1))
 
 
