@@ -1,17 +1,17 @@
-"""Keyed Parquet tables that are updated without ever changing a written file.
+"""Tables kept as a snapshot plus the changes since, merged when they are read.
 
-A table is split into hash buckets of its key. An update writes the buckets it
-touches as a new version beside the old ones, then publishes one small list
-that names the current version of every bucket. Readers and later updates start
-from the last complete list, so an update that is interrupted at any point has
-no effect, and running it again gives the full result.
+An update appends only its own rows and then one small record that names them. Readers
+take the last snapshot and the changes recorded after it, so an update that is
+interrupted at any point has no effect, and running it again gives the full result.
+Updates carry the number of their batch, and a batch that was applied before is skipped.
 
-* merge_latest: last write wins per key (largest arrival number). Merging the
-  same rows twice gives the same table, so replays are harmless.
-* merge_additive: counters and sums add up. The list records the last batch
-  applied, so a replayed batch never counts twice.
+* merge_latest: last write wins per key (largest arrival number).
+* merge_additive: counters and sums add up per key.
+* append: rows are kept as they come; the caller takes care that none comes twice.
 
-The number of buckets follows the table's size. Old versions stay until the
+`compact` folds the changes into a new snapshot and records it; updates do so themselves
+once many changes have gathered. One run at a time may compact a table, also while a
+batch is being written. Written files are never changed; old ones stay until the
 storage's own retention removes them.
 """
 
@@ -23,142 +23,175 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardpulse.operators.ranking import latest_per_key
 
-BUCKET = "bucket"
-ROWS_PER_BUCKET = 1_000_000
-# One row per bucket, and one with bucket -1 for the table itself.
-LIST_SCHEMA = "bucket int, buckets int, folder string, row_count bigint, last_batch bigint, schema string, number bigint"
+# Recorded changes that are folded into a snapshot at the latest.
+MOST_CHANGES = 100
+RECORD = "batch bigint, folders array<string>, schema string, rule string"
+SNAPSHOT = RECORD + ", number bigint"
 
 
 @dataclass(frozen=True)
-class Version:
-    """The current state of a table: where each bucket's rows are, and how many."""
+class Rule:
+    """How rows of one key become one: the latest, the sums of some columns, or not at all."""
 
-    number: int
-    buckets: int
-    schema: StructType
-    last_batch: int
-    folders: dict[int, str]
-    rows: dict[int, int]
+    kind: str
+    keys: tuple[str, ...] = ()
+    by: tuple[str, ...] = ()
+
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        if self.kind == "latest":
+            return latest_per_key(rows, self.keys, self.by[0])
+        if self.kind == "sum":
+            types = dict(rows.dtypes)
+            return rows.groupBy(*self.keys).agg(*[F.sum(v).cast(types[v]).alias(v) for v in self.by])
+        return rows
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    """Stable hash bucket of a key (NULL key parts hash like any value)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class State:
+    """What readers see: the snapshot's folders and, per newer batch, the folder of its changes."""
+
+    number: int
+    last_batch: int
+    schema: StructType
+    rule: Rule
+    snapshot: list[str]
+    changes: dict[int, list[str]]
 
 
-def current_version(spark: SparkSession, path: str) -> Version | None:
-    """The last published version, or None before the first update."""
+def _records(spark: SparkSession, path: str, schema: str) -> list:
     try:
-        lists = spark.read.schema(LIST_SCHEMA).parquet(f"{path}/lists")
+        return spark.read.schema(schema).parquet(path).collect()
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+        return []
+
+
+def current_state(spark: SparkSession, path: str) -> State | None:
+    """The last snapshot and the changes recorded since, or None before the first update."""
+    last = max(_records(spark, f"{path}/snapshots", SNAPSHOT), key=lambda r: r["number"], default=None)
+    number, upto = (last["number"], last["batch"]) if last else (0, -1)
+    # A batch that was being written during the compaction is recorded beside the older ones.
+    logs = [r for log in (number - 1, number) if log >= 0 for r in _records(spark, f"{path}/changes/{log}", RECORD)]
+    changes = {r["batch"]: r["folders"] for r in sorted(logs, key=lambda r: r["batch"]) if r["batch"] > upto}
+    known = last or next(iter(logs), None)
+    if known is None:
         return None
-    newest = lists.agg(F.max("number")).first()[0]
-    if newest is None:
-        return None
-    rows = lists.where(F.col("number") == newest).collect()
-    table = next(r for r in rows if r["bucket"] < 0)
-    parts = [r for r in rows if r["bucket"] >= 0]
-    return Version(
-        newest,
-        table["buckets"],
-        StructType.fromJson(json.loads(table["schema"])),
-        table["last_batch"],
-        {r["bucket"]: r["folder"] for r in parts},
-        {r["bucket"]: r["row_count"] for r in parts},
-    )
-
-
-def _read(spark: SparkSession, version: Version, buckets: Sequence[int]) -> DataFrame:
-    paths = [f"{version.folders[b]}/{BUCKET}={b}" for b in buckets if b in version.folders]
-    if not paths:
-        return spark.createDataFrame([], version.schema)
-    return spark.read.schema(version.schema).parquet(*paths)
-
-
-def _publish(path: str, old: Version | None, merged: DataFrame, keys: Sequence[str], buckets: int, batch: int) -> None:
-    """Write the merged buckets as a new version, then the list that makes them current."""
-    spark = merged.sparkSession
-    folder = f"{path}/versions/{uuid.uuid4().hex}"
-    merged.withColumn(BUCKET, bucket_of(keys, buckets)).repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-    written = spark.read.schema(f"{BUCKET} int").parquet(folder).groupBy(BUCKET).count().collect()
-    kept = old is not None and old.buckets == buckets
-    folders = (old.folders if kept else {}) | {r[BUCKET]: folder for r in written}
-    counts = (old.rows if kept else {}) | {r[BUCKET]: r["count"] for r in written}
-    entries = [(b, buckets, folders[b], counts[b], batch, None) for b in sorted(folders)]
-    entries.append((-1, buckets, None, None, batch, merged.schema.json()))
-    number = old.number + 1 if old else 0
-    columns = LIST_SCHEMA.rsplit(",", 1)[0]
-    # A single file, so the list appears as a whole or not at all.
-    spark.createDataFrame(entries, columns).coalesce(1).write.mode("append").parquet(f"{path}/lists/number={number}")
-
-
-def _touched(changes: DataFrame, old: Version | None, keys: Sequence[str], rows_per_bucket: int) -> tuple[int, list[int]]:
-    """Number of buckets after this update, and the old buckets that it rewrites."""
-    total = changes.count() + (sum(old.rows.values()) if old else 0)
-    buckets = old.buckets if old else 1
-    while buckets * rows_per_bucket < total:
-        buckets *= 2
-    if old is None:
-        return buckets, []
-    if buckets != old.buckets:
-        return buckets, list(old.folders)
-    return buckets, [r[0] for r in changes.select(bucket_of(keys, buckets)).distinct().collect()]
+    keys_by = json.loads(known["rule"])
+    rule = Rule(keys_by["kind"], tuple(keys_by["keys"]), tuple(keys_by["by"]))
+    schema = StructType.fromJson(json.loads(known["schema"]))
+    return State(number, max(changes, default=upto), schema, rule, last["folders"] if last else [], changes)
+
+
+def _record(spark: SparkSession, path: str, batch: int, folders: list[str], schema: StructType, rule: Rule, *number: int) -> None:
+    """Publish rows. A single file, so the record appears as a whole or not at all."""
+    row = (batch, folders, schema.json(), json.dumps({"kind": rule.kind, "keys": rule.keys, "by": rule.by}), *number)
+    spark.createDataFrame([row], SNAPSHOT if number else RECORD).coalesce(1).write.mode("append").parquet(path)
+
+
+def _read(spark: SparkSession, state: State, folders: Sequence[str]) -> DataFrame:
+    return spark.read.schema(state.schema).parquet(*folders) if folders else spark.createDataFrame([], state.schema)
+
+
+def _merged(spark: SparkSession, state: State) -> DataFrame:
+    """The rows as they stand. Snapshot rows whose key did not change are passed on as they are."""
+    folders = [f for batch in state.changes.values() for f in batch]
+    if state.rule.kind == "append":
+        return _read(spark, state, [*state.snapshot, *folders])
+    changes = _read(spark, state, folders)
+    if not state.snapshot:
+        return state.rule.reduce(changes)
+    if not folders:
+        return _read(spark, state, state.snapshot)
+    old, changed = _read(spark, state, state.snapshot), changes.select(*state.rule.keys).distinct()
+    same = [old[k].eqNullSafe(changed[k]) for k in state.rule.keys]
+    return old.join(changed, same, "left_anti").unionByName(state.rule.reduce(old.join(changed, same, "left_semi").unionByName(changes)))
+
+
+def _update(spark: SparkSession, path: str, changes: DataFrame, rule: Rule, batch_id: int | None) -> None:
+    state = current_state(spark, path)
+    if state and batch_id is not None and batch_id <= state.last_batch:
+        return
+    batch = batch_id if batch_id is not None else state.last_batch + 1 if state else 0
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    rule.reduce(changes).write.parquet(folder)
+    _record(spark, f"{path}/changes/{state.number if state else 0}", batch, [folder], changes.schema, rule)
+    if state and len(state.changes) >= MOST_CHANGES:
+        compact(spark, path)
 
 
 def merge_latest(
-    spark: SparkSession,
-    path: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    seq: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], seq: str, batch_id: int | None = None
 ) -> None:
-    """Upsert rows into a keyed table: per key the row with the largest seq wins."""
-    old = current_version(spark, path)
-    changes = changes.persist()
-    try:
-        buckets, touched = _touched(changes, old, keys, rows_per_bucket)
-        rows = _read(spark, old, touched).unionByName(changes) if old else changes
-        _publish(path, old, latest_per_key(rows, keys, seq), keys, buckets, -1)
-    finally:
-        changes.unpersist()
+    """Upsert rows into a keyed table: per key the row with the largest seq wins.
+
+    Without a batch number every call counts as new, which is harmless for repeated rows.
+    """
+    _update(spark, path, changes, Rule("latest", tuple(keys), (seq,)), batch_id)
 
 
 def merge_additive(
-    spark: SparkSession,
-    path: str,
-    delta: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    batch_id: int,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str], values: Sequence[str], batch_id: int
 ) -> None:
     """Add one batch's per-key deltas to a keyed table, at most once per batch."""
-    old = current_version(spark, path)
-    if old and old.last_batch >= batch_id:
+    _update(spark, path, delta.select(*keys, *values), Rule("sum", tuple(keys), tuple(values)), batch_id)
+
+
+def append(spark: SparkSession, path: str, rows: DataFrame, batch_id: int) -> None:
+    """Add one batch's rows, at most once per batch."""
+    _update(spark, path, rows, Rule("append"), batch_id)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Fold all changes into a new snapshot; later reads start from it.
+
+    Appended rows are final, so only the changes are rewritten, next to the older part of
+    the snapshot.
+    """
+    state = current_state(spark, path)
+    if state is None or not state.changes:
         return
-    types = dict(delta.dtypes)
-    delta = delta.select(*keys, *values).persist()
-    try:
-        buckets, touched = _touched(delta, old, keys, rows_per_bucket)
-        rows = _read(spark, old, touched).unionByName(delta) if old else delta
-        sums = rows.groupBy(*keys).agg(*[F.sum(v).cast(types[v]).alias(v) for v in values])
-        _publish(path, old, sums, keys, buckets, batch_id)
-    finally:
-        delta.unpersist()
-
-
-def read_keyed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The current rows of a keyed table, in the given column order."""
-    version = current_version(spark, path)
-    if version is None:
-        raise FileNotFoundError(f"no published version of {path}")
-    return _read(spark, version, list(version.folders)).select(*columns)
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    if state.rule.kind == "append":
+        # Few rows can come in many small files.
+        changes = _read(spark, state, [f for batch in state.changes.values() for f in batch])
+        changes.hint("rebalance").write.parquet(folder)
+        folders = [*state.snapshot, folder]
+    else:
+        _merged(spark, state).hint("rebalance").write.parquet(folder)
+        folders = [folder]
+    _record(spark, f"{path}/snapshots", state.last_batch, folders, state.schema, state.rule, state.number + 1)
+
+
+def read_keyed(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The current rows of a table, in the given column order."""
+    state = current_state(spark, path)
+    if state is None:
+        raise FileNotFoundError(f"nothing was written to {path}")
+    return _merged(spark, state).select(*(columns or state.schema.names))
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows that one batch wrote, or None if it was not applied."""
+    state = current_state(spark, path)
+    if state is None or batch_id > state.last_batch:
+        return None
+    for log in range(state.number, -1, -1):
+        for record in _records(spark, f"{path}/changes/{log}", RECORD):
+            if record["batch"] == batch_id:
+                return _read(spark, state, record["folders"])
+    return None
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the last snapshot alone."""
+    state = current_state(spark, path)
+    if state is None or not state.snapshot:
+        raise FileNotFoundError(f"no snapshot of {path}")
+    return _read(spark, state, state.snapshot)

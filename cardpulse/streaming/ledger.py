@@ -1,33 +1,34 @@
 """The streaming transaction ledger and the live counter and rollup tables.
 
-One stream carries all four topics in arrival (msg_offset) order. Each
-micro-batch N:
+One stream carries all four topics in arrival order. `msg_offset` is a message's place
+in that order: any sortable value, such as one number over all topics, or a struct of
+arrival time, topic and the topic's own number. Each micro-batch N:
 
 1. decodes its messages and writes their rejects;
-2. appends its valid card and customer messages to event histories;
-3. keeps, per tx_id, the first valid transaction message and drops ids the
-   ledger already holds from batches before N (an anti join on ids);
-4. looks up bank and gender as of each transaction's arrival: a card message
+2. keeps, per tx_id, the first valid transaction message and drops ids the
+   ledger already holds (an anti join on ids);
+3. looks up bank and gender as of each transaction's arrival: a card message
    is in force for its (card_id, bank) from its offset until the next message
-   for the same pair, so the lookup is an equi-join on customer_id with a
-   range condition, never a per-row search;
-5. writes the new ledger rows as partition batch_id=N (a replay rewrites the
-   same rows);
-6. derives counter and rollup deltas from exactly those rows and adds them to
-   keyed tables that remember the last batch applied.
-
-Every step is keyed by the batch id, so any micro-batch split, replay or
-restart gives the same tables. Dimension messages never restate stored
-ledger rows.
+   for the same pair. Of earlier batches only the current cards and customers
+   matter, which are tables of their own, so no batch reads their history;
+4. appends the new ledger rows as batch N;
+5. derives counter and rollup deltas from exactly those rows and adds them to
+   the live tables;
+6. brings the card and customer tables up to date, last, so that a replay of the
+   batch finds them as they were.
+
+Every table applies a batch once, so any micro-batch split along the arrival order,
+replay or restart gives the same tables. Card and customer messages never restate
+stored ledger rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from cardpulse.functions.columns import COUNTER_COLUMNS, UNKNOWN
 from cardpulse.operators import counters, rollups
@@ -37,10 +38,9 @@ from cardpulse.streaming.sources import run_continuously, run_until_caught_up
 from cardpulse.streaming.upserts import write_batch_rejects
 
 LEDGER_COLUMNS = wire.decoded_columns("transaction") + ["bank", "gender"]
-LEDGER_SCHEMA = (
-    "msg_offset bigint, tx_id bigint, customer_id bigint, merchant_id bigint, status string, event_time timestamp, "
-    "invoice_no string, amount decimal(18,2), segment string, bank string, gender string, batch_id bigint"
-)
+
+# Tables of the current cards and customers: name -> key.
+STATE_TABLES = {"card": ("cards", ["card_id", "bank"]), "customer": ("customers", ["customer_id"])}
 
 # Live tables: name -> (keys, value columns).
 LIVE_TABLES = {
@@ -71,21 +71,6 @@ class LedgerTables:
         return f"{self.root}/{name}"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    write_batch_rejects(df, path, batch_id)
-
-
-def _read_batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A batch-partitioned folder read with a fixed schema (it may hold no rows yet)."""
-    schema = StructType([*like.schema.fields, StructField("batch_id", LongType())])
-    return spark.read.schema(schema).parquet(path)
-
-
-def _events_before(spark: SparkSession, path: str, like: DataFrame, batch_id: int) -> DataFrame:
-    """Dimension messages of batches up to and including this one."""
-    return _read_batches(spark, path, like).where(F.col("batch_id") <= batch_id).drop("batch_id")
-
-
 def _in_force(events: DataFrame, pair: list[str]) -> DataFrame:
     """Each message with the offset of the next message for the same key."""
     w = Window.partitionBy(*pair).orderBy("msg_offset")
@@ -110,23 +95,9 @@ def _as_of(tx: DataFrame, events: DataFrame, value: str, how) -> DataFrame:
     )
 
 
-def _relevant_events(tx: DataFrame, cards: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Only the dimension events that can matter to this batch's payments: the
-    whole history of every card key that ever named one of the batch's
-    customers, and those customers' own records. The in-force windows then
-    run over these keys instead of the whole history."""
-    batch_customers = tx.select("customer_id").distinct()
-    pairs = cards.join(batch_customers, "customer_id", "left_semi").select("card_id", "bank").distinct()
-    return (
-        cards.join(pairs, ["card_id", "bank"], "left_semi"),
-        customers.join(batch_customers, "customer_id", "left_semi"),
-    )
-
-
 def enrich_as_of_arrival(tx: DataFrame, cards: DataFrame, customers: DataFrame) -> DataFrame:
     """bank: smallest bank among the customer's cards in force; gender: of the
     customer record in force; 'UNKNOWN' when there is none."""
-    cards, customers = _relevant_events(tx, cards, customers)
     banks = _as_of(tx, _in_force(cards, ["card_id", "bank"]), "bank", F.min)
     genders = _as_of(tx, _in_force(customers, ["customer_id"]), "gender", F.max)
     out = tx.join(banks, "msg_offset", "left").join(genders, "msg_offset", "left")
@@ -137,6 +108,14 @@ def enrich_as_of_arrival(tx: DataFrame, cards: DataFrame, customers: DataFrame)
     )
 
 
+def _events(spark: SparkSession, tables: LedgerTables, entity: str, new: DataFrame, customers: DataFrame) -> DataFrame:
+    """This batch's messages of a state table, and the table's rows of the batch's paying customers."""
+    path = tables.path(STATE_TABLES[entity][0])
+    if keyed_table.current_state(spark, path) is None:
+        return new
+    return keyed_table.read_keyed(spark, path, new.columns).join(customers, "customer_id", "left_semi").unionByName(new)
+
+
 def live_deltas(new_rows: DataFrame) -> dict[str, DataFrame]:
     """Per live table, the additive change one batch of new ledger rows makes."""
     rows = new_rows.select(
@@ -152,39 +131,37 @@ def live_deltas(new_rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _new_rows(spark: SparkSession, decoded: dict[str, wire.Decoded], tables: LedgerTables) -> DataFrame:
+    """The batch's payments that the ledger does not hold yet, with bank and gender."""
+    tx = earliest_per_key(decoded["transaction"].valid, ["tx_id"], "msg_offset")
+    if keyed_table.current_state(spark, tables.path("ledger")):
+        stored = keyed_table.read_keyed(spark, tables.path("ledger"), ["tx_id"])
+        # The small batch is the right side of the first join, so the stored ids stay
+        # where they are; only those that come again go on.
+        tx = tx.join(stored.join(tx.select("tx_id"), "tx_id", "left_semi"), "tx_id", "left_anti")
+    paying = tx.select("customer_id").distinct()
+    cards, customers = (_events(spark, tables, entity, decoded[entity].valid, paying) for entity in STATE_TABLES)
+    return enrich_as_of_arrival(tx, cards, customers)
+
+
 def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: LedgerTables) -> None:
     """Apply one micro-batch of messages (all topics) to the ledger and live tables."""
     decoded = {e: wire.decode_messages(batch, e).persisted() for e in wire.TOPICS}
     try:
-        rejects = None
-        for d in decoded.values():
-            rejects = d.rejects if rejects is None else rejects.unionByName(d.rejects)
-        _write_batch(rejects, tables.path("rejects"), batch_id)
-        _write_batch(decoded["card"].valid, tables.path("card_events"), batch_id)
-        _write_batch(decoded["customer"].valid, tables.path("customer_events"), batch_id)
-
-        card_like, customer_like = decoded["card"].valid, decoded["customer"].valid
-        tx = earliest_per_key(decoded["transaction"].valid, ["tx_id"], "msg_offset")
-        ledger_like = enrich_as_of_arrival(tx, card_like, customer_like)
-        if batch_id > 0:
-            stored = _read_batches(spark, tables.path("ledger"), ledger_like)
-            # The small batch is the right side of the first join, so the stored ids stay
-            # where they are; only those that come again go on.
-            again = stored.where(F.col("batch_id") < batch_id).select("tx_id").join(tx.select("tx_id"), "tx_id", "left_semi")
-            tx = tx.join(again, "tx_id", "left_anti")
-        cards = _events_before(spark, tables.path("card_events"), card_like, batch_id)
-        customers = _events_before(spark, tables.path("customer_events"), customer_like, batch_id)
-        _write_batch(enrich_as_of_arrival(tx, cards, customers), tables.path("ledger"), batch_id)
+        rejects = reduce(DataFrame.unionByName, [d.rejects for d in decoded.values()])
+        write_batch_rejects(rejects, tables.path("rejects"), batch_id)
+        if keyed_table.read_batch(spark, tables.path("ledger"), batch_id) is None:
+            keyed_table.append(spark, tables.path("ledger"), _new_rows(spark, decoded, tables), batch_id)
+        new_rows = keyed_table.read_batch(spark, tables.path("ledger"), batch_id)
+        for name, delta in live_deltas(new_rows).items():
+            keys, values = LIVE_TABLES[name]
+            keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id)
+        for entity, (name, keys) in STATE_TABLES.items():
+            keyed_table.merge_latest(spark, tables.path(name), decoded[entity].valid, keys, "msg_offset", batch_id)
     finally:
         for d in decoded.values():
             d.checked.unpersist()
 
-    ledger = _read_batches(spark, tables.path("ledger"), ledger_like)
-    new_rows = ledger.where(F.col("batch_id") == batch_id)
-    for name, delta in live_deltas(new_rows).items():
-        keys, values = LIVE_TABLES[name]
-        keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id)
-
 
 def stream_transaction_ledger(
     messages: DataFrame, out_root: str, checkpoint: str, interval: str | None = None
@@ -205,7 +182,13 @@ def stream_transaction_ledger(
 
 
 def read_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
-    return spark.read.schema(LEDGER_SCHEMA).parquet(tables.path("ledger")).select(*LEDGER_COLUMNS)
+    return keyed_table.read_keyed(spark, tables.path("ledger"), LEDGER_COLUMNS)
+
+
+def compact_tables(spark: SparkSession, tables: LedgerTables) -> None:
+    """Fold the changes of all tables into snapshots, so that later batches read less history."""
+    for name in ("ledger", *(name for name, _ in STATE_TABLES.values()), *LIVE_TABLES):
+        keyed_table.compact(spark, tables.path(name))
 
 
 def read_live_table(spark: SparkSession, tables: LedgerTables, name: str) -> DataFrame:

@@ -39,7 +39,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: s
     """Apply one micro-batch of messages to the entity's keyed table."""
     decoded = wire.decode_messages(batch, entity)
     write_batch_rejects(decoded.rejects, f"{out_root}/rejects", batch_id)
-    keyed_table.merge_latest(spark, f"{out_root}/table", decoded.valid, KEYS[entity], "msg_offset")
+    keyed_table.merge_latest(spark, f"{out_root}/table", decoded.valid, KEYS[entity], "msg_offset", batch_id)
 
 
 def stream_upserts(
