@@ -71,31 +71,34 @@ FROM mgsm WHERE year = {year} AND merchant_id IN (SELECT merchant_id FROM top)""
 
 
 def bank_merchant_concentration(bmm_year: DataFrame, top_n: int = 4) -> DataFrame:
-    """Per bank: yearly totals and the share of value and orders from its own top merchants.
+    """Per bank: yearly totals and the share of value and orders from its own top merchants."""
+    return merchant_concentration(bank_merchant_totals(bmm_year), ["bank"], top_n)
 
-    Both the bank totals and the per-bank top_n come from one (bank, merchant)
-    aggregate; the top_n side is trimmed per task before its shuffle, so no
-    bank's merchant list is ever gathered into one task.
+
+def merchant_concentration(per_merchant: DataFrame, group: list[str], top_n: int) -> DataFrame:
+    """Per group of (group, merchant) totals: its totals, and the share of its own top merchants.
+
+    The top_n side is trimmed per task before its shuffle, so no group's merchant list
+    is ever gathered into one task.
     """
-    per_merchant = bank_merchant_totals(bmm_year)
-    totals = per_merchant.groupBy("bank").agg(
+    totals = per_merchant.groupBy(*group).agg(
         money_sum().alias("amount"), F.sum("order_count").cast("bigint").alias("order_count")
     )
     top = (
-        top_k_per_group(per_merchant, ["bank"], desc_amount_then("merchant_id"), top_n)
-        .groupBy("bank")
+        top_k_per_group(per_merchant, group, desc_amount_then("merchant_id"), top_n)
+        .groupBy(*group)
         .agg(
             money_sum().alias("top_amount"),
             F.sum("order_count").cast("bigint").alias("top_order_count"),
         )
     )
-    joined = totals.join(top, "bank", "left")
+    joined = totals.join(top, group, "left")
     # Hundredths of a percent by whole-number division, so the share is rounded once.
     hundredths = F.expr("(20000 * abs(top_amount) + abs(amount)) div nullif(2 * abs(amount), 0)") * F.signum(F.col("top_amount") * F.signum("amount"))
     share = (hundredths.cast("decimal(20,0)") / 100).cast("decimal(38,2)")
     pct = F.when(F.col("amount").isNull() | (F.col("amount") == 0), F.lit(None)).otherwise(share)
     return joined.select(
-        "bank",
+        *group,
         "amount",
         "order_count",
         pct.cast("decimal(38,2)").alias("top_share_pct"),

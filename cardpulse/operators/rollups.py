@@ -66,6 +66,12 @@ def with_year_month(df: DataFrame) -> DataFrame:
     )
 
 
+def monthly_totals(enriched: DataFrame, keys: list[str]) -> DataFrame:
+    """Value and order count per year, month and other keys, all statuses."""
+    totals = [F.sum("amount").cast("decimal(28,2)").alias("amount"), F.count(F.lit(1)).alias("order_count")]
+    return with_year_month(enriched).groupBy("year", "month", *keys).agg(*totals)
+
+
 def bank_merchant_monthly(enriched: DataFrame) -> DataFrame:
     """Value and order count per (year, month, bank, merchant, segment), all statuses."""
     return (

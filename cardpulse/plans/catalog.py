@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from cardpulse import session
 from cardpulse.operators import counters, enrich, ledger, rankings, reconcile, reports, sketches, warehouse
 from cardpulse.operators.dimensions import bank_by_customer as _bank_by_customer
-from cardpulse.plans import feeds, yearly
+from cardpulse.plans import feeds, restate, yearly
 from cardpulse.sources import csv_ingest, text_export, wire
 from cardpulse.streaming import archive as stream_archive
 from cardpulse.streaming import ledger as stream_ledger
+from cardpulse.streaming import maintenance
 from cardpulse.streaming import upserts as stream_upserts
 from cardpulse.streaming.sources import WIRE_SCHEMA, landed_messages
 
@@ -59,7 +60,11 @@ def _fanout(spark, root):
     return enrich.card_fanout_join(_log(spark, root), _table(spark, root, "card_feed"))
 
 
-def _built_rollups(spark, root, names=None) -> yearly.RollupTables:
+def _rollups(spark, root, names=None, stored=None) -> yearly.RollupTables:
+    """Rollups kept in the folder `stored`, or built from the log if none is named."""
+    if stored:
+        _start(spark)
+        return yearly.RollupTables(stored)
     work = session.new_work_dir(_start(spark), "rollups")
     return yearly.build_rollups(
         spark,
@@ -71,12 +76,9 @@ def _built_rollups(spark, root, names=None) -> yearly.RollupTables:
     )
 
 
-def _rollup_year(spark, root, name, year=YEAR):
-    return yearly.year_of(spark, _built_rollups(spark, root, [name]), name, year)
-
-
-def _bmm_year(spark, root, year=YEAR):
-    return _rollup_year(spark, root, "bank_merchant_monthly", year)
+def _bmm_year(spark, root, year=YEAR, stored=None):
+    name = "bank_merchant_monthly"
+    return yearly.year_of(spark, _rollups(spark, root, [name], stored), name, year)
 
 
 # Ledger and dimensions
@@ -151,74 +153,74 @@ def ledger_daily_counters(spark, root):
 
 
 def bank_merchant_monthly(spark, root):
-    tables = _built_rollups(spark, root, ["bank_merchant_monthly"])
+    tables = _rollups(spark, root, ["bank_merchant_monthly"])
     return yearly.rollups.scan_rollup(spark, tables.path("bank_merchant_monthly"), "bank_merchant_monthly")
 
 
 def merchant_gender_monthly(spark, root):
-    tables = _built_rollups(spark, root, ["merchant_gender_monthly"])
+    tables = _rollups(spark, root, ["merchant_gender_monthly"])
     return yearly.rollups.scan_rollup(spark, tables.path("merchant_gender_monthly"), "merchant_gender_monthly")
 
 
 def merchant_gender_segment_monthly(spark, root):
     name = "merchant_gender_segment_monthly"
-    tables = _built_rollups(spark, root, [name])
+    tables = _rollups(spark, root, [name])
     return yearly.rollups.scan_rollup(spark, tables.path(name), name)
 
 
-# Yearly rankings and reports
+# Yearly rankings and reports. Each can read rollups that are kept in a folder (`stored`).
 
 
-def bank_totals(spark, root, year=YEAR):
-    return rankings.bank_totals(_bmm_year(spark, root, year))
+def bank_totals(spark, root, year=YEAR, stored=None):
+    return rankings.bank_totals(_bmm_year(spark, root, year, stored))
 
 
-def merchant_totals(spark, root, year=YEAR):
-    return rankings.merchant_totals(_bmm_year(spark, root, year))
+def merchant_totals(spark, root, year=YEAR, stored=None):
+    return rankings.merchant_totals(_bmm_year(spark, root, year, stored))
 
 
-def top_banks(spark, root, year=YEAR, k=K):
-    return rankings.top_banks(_bmm_year(spark, root, year), k)
+def top_banks(spark, root, year=YEAR, k=K, stored=None):
+    return rankings.top_banks(_bmm_year(spark, root, year, stored), k)
 
 
-def top_merchants(spark, root, year=YEAR, k=K):
-    return rankings.top_merchants(_bmm_year(spark, root, year), k)
+def top_merchants(spark, root, year=YEAR, k=K, stored=None):
+    return rankings.top_merchants(_bmm_year(spark, root, year, stored), k)
 
 
-def top_merchants_per_bank(spark, root, year=YEAR, top_n=TOP_N):
-    return rankings.top_merchants_per_bank(_bmm_year(spark, root, year), top_n)
+def top_merchants_per_bank(spark, root, year=YEAR, top_n=TOP_N, stored=None):
+    return rankings.top_merchants_per_bank(_bmm_year(spark, root, year, stored), top_n)
 
 
-def top_segments_per_merchant(spark, root, year=YEAR, k=K, s=S):
-    return rankings.top_segments_per_merchant(_bmm_year(spark, root, year), k, s)
+def top_segments_per_merchant(spark, root, year=YEAR, k=K, s=S, stored=None):
+    return rankings.top_segments_per_merchant(_bmm_year(spark, root, year, stored), k, s)
 
 
-def rollup_row_counts(spark, root, year=YEAR):
-    tables = _built_rollups(spark, root)
+def rollup_row_counts(spark, root, year=YEAR, stored=None):
+    tables = _rollups(spark, root, stored=stored)
     return rankings.rollup_row_counts(
         *(yearly.year_of(spark, tables, name, year) for name in yearly.rollups.ROLLUP_COLUMNS)
     )
 
 
-def bank_merchant_concentration(spark, root, year=YEAR, top_n=TOP_N):
-    return reports.bank_merchant_concentration(_bmm_year(spark, root, year), top_n)
+def bank_merchant_concentration(spark, root, year=YEAR, top_n=TOP_N, stored=None):
+    return reports.bank_merchant_concentration(_bmm_year(spark, root, year, stored), top_n)
 
 
-def top_merchant_quarterly(spark, root, year=YEAR, k=K, grain="quarter", nested=False):
+def top_merchant_quarterly(spark, root, year=YEAR, k=K, grain="quarter", nested=False, stored=None):
     """Flat (merchant_id, period, amount) rows, or one row per merchant with its
     periods as a sorted list when nested."""
-    out = reports.top_merchant_quarterly(_bmm_year(spark, root, year), k, grain)
+    out = reports.top_merchant_quarterly(_bmm_year(spark, root, year, stored), k, grain)
     return reports.nest_by_merchant(out, ["period", "amount"]) if nested else out
 
 
-def top_merchant_segment_monthly(spark, root, year=YEAR, k=K, s=S, nested=False):
+def top_merchant_segment_monthly(spark, root, year=YEAR, k=K, s=S, nested=False, stored=None):
     """Flat (merchant_id, segment, month, amount) rows, or nested per merchant."""
-    out = reports.top_merchant_segment_monthly(_bmm_year(spark, root, year), k, s)
+    out = reports.top_merchant_segment_monthly(_bmm_year(spark, root, year, stored), k, s)
     return reports.nest_by_merchant(out, ["segment", "month", "amount"]) if nested else out
 
 
-def top_merchant_gender(spark, root, year=YEAR, k=K):
-    tables = _built_rollups(spark, root, ["merchant_gender_monthly", "bank_merchant_monthly"])
+def top_merchant_gender(spark, root, year=YEAR, k=K, stored=None):
+    tables = _rollups(spark, root, ["merchant_gender_monthly", "bank_merchant_monthly"], stored)
     return reports.top_merchant_gender(
         yearly.year_of(spark, tables, "merchant_gender_monthly", year),
         yearly.year_of(spark, tables, "bank_merchant_monthly", year),
@@ -226,8 +228,8 @@ def top_merchant_gender(spark, root, year=YEAR, k=K):
     )
 
 
-def top_merchant_gender_segment(spark, root, year=YEAR, k=K):
-    tables = _built_rollups(spark, root, ["merchant_gender_segment_monthly", "bank_merchant_monthly"])
+def top_merchant_gender_segment(spark, root, year=YEAR, k=K, stored=None):
+    tables = _rollups(spark, root, ["merchant_gender_segment_monthly", "bank_merchant_monthly"], stored)
     return reports.top_merchant_gender_segment(
         yearly.year_of(spark, tables, "merchant_gender_segment_monthly", year),
         yearly.year_of(spark, tables, "bank_merchant_monthly", year),
@@ -241,7 +243,7 @@ def yearly_rollup_reports(spark, root, year=YEAR, stored=None):
     With `stored`, a folder of rollups from an earlier build, the reports read these
     and the transaction log is left alone.
     """
-    tables = yearly.RollupTables(stored) if stored else _built_rollups(spark, root)
+    tables = _rollups(spark, root, stored=stored)
     out = session.new_work_dir(spark, "yearly-reports")
     written = yearly.write_yearly_reports(spark, tables, year, out)
     parts = [
@@ -256,6 +258,19 @@ def yearly_rollup_reports(spark, root, year=YEAR, stored=None):
     return out_df
 
 
+def restate_yearly_reports(spark, root, cut=None):
+    """Keep rollups of the log before the cut, then add the rest and restate the reports."""
+    log, cards, holders = (_table(spark, root, name) for name in ("txn_log", "card_feed", "holder_feed"))
+    if cut is None:
+        lo, hi = log.agg(F.min("offset_id"), F.max("offset_id")).first()
+        cut = ((lo or 0) + (hi or 0)) // 2
+    work = session.new_work_dir(spark, "restate")
+    tables = yearly.RollupTables(f"{work}/rollups")
+    restate.add_log_slice(spark, tables, log.where(F.col("offset_id") < cut), cards, holders, 0)
+    newer = log.where(F.col("offset_id") >= cut)
+    return restate.restate_yearly_reports(spark, tables, newer, cards, holders, 1, f"{work}/reports")
+
+
 # Approximate aggregates
 
 
@@ -322,7 +337,7 @@ def top_merchant_segment_months(spark, root, year=YEAR, n=K):
 
 
 def ledger_rollup_reconciliation(spark, root):
-    tables = _built_rollups(spark, root)
+    tables = _rollups(spark, root)
     led = _ledger(spark, root)
     scan = yearly.rollups.scan_rollup
     return reconcile.ledger_rollup_reconciliation(
@@ -525,10 +540,14 @@ def read_transaction_archive(spark, root):
     return rows
 
 
-def _upserts(spark, root, entity):
+def _upsert_job(spark, root, entity) -> str:
     work = session.new_work_dir(_start(spark), f"stream-{entity}")
     stream_upserts.stream_upserts(_messages(spark, root), entity, work, f"{work}/checkpoint")
-    return stream_upserts.read_upserted(spark, work, entity)
+    return work
+
+
+def _upserts(spark, root, entity):
+    return stream_upserts.read_upserted(spark, _upsert_job(spark, root, entity), entity)
 
 
 def stream_customer_upserts(spark, root):
@@ -552,6 +571,16 @@ def stream_transaction_ledger(spark, root):
     return stream_ledger.read_ledger(spark, _ledger_job(spark, root))
 
 
+def compact_live_tables(spark, root):
+    """Run the ledger and merchant streams, fold their tables into snapshots, and list the snapshots' rows."""
+    return maintenance.compact_live_tables(spark, _ledger_job(spark, root), f"{_upsert_job(spark, root, 'merchant')}/table")
+
+
+def repair_unknown_attribution(spark, root):
+    """Run the ledger stream, then repair the payments whose bank or gender arrived after them."""
+    return maintenance.repair_unknown_attribution(spark, _ledger_job(spark, root))
+
+
 def _live(spark, root, name):
     return stream_ledger.read_live_table(spark, _ledger_job(spark, root), name)
 
@@ -603,7 +632,7 @@ def archive_live_reconciliation(spark, root):
 
 def bank_monthly_trend(spark, root):
     """Monthly value and orders per bank over all years, for trend charts."""
-    tables = _built_rollups(spark, root, ["bank_merchant_monthly"])
+    tables = _rollups(spark, root, ["bank_merchant_monthly"])
     name = "bank_merchant_monthly"
     return reports.bank_monthly_trend(yearly.rollups.scan_rollup(spark, tables.path(name), name))
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardpulse.operators import rankings, reports, rollups
 from cardpulse.operators.enrich import enrich_transactions
 from cardpulse.operators.ledger import dedup_transactions
+from cardpulse.sources import keyed_table
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,9 @@ def build_rollups(
 
 
 def year_of(spark: SparkSession, tables: RollupTables, name: str, year: int) -> DataFrame:
-    """One year of a built rollup (partition-pruned scan)."""
+    """One year of a rollup, built at once or kept up to date in slices; reads that year's folders only."""
+    if keyed_table.current_state(spark, tables.path(name)):
+        return keyed_table.read_keyed(spark, tables.path(name), rollups.ROLLUP_COLUMNS[name]).where(F.col("year") == year)
     return rollups.scan_rollup_year(spark, tables.path(name), name, year)
 
 

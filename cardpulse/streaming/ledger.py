@@ -42,21 +42,20 @@ LEDGER_COLUMNS = wire.decoded_columns("transaction") + ["bank", "gender"]
 # Tables of the current cards and customers: name -> key.
 STATE_TABLES = {"card": ("cards", ["card_id", "bank"]), "customer": ("customers", ["customer_id"])}
 
-# Live tables: name -> (keys, value columns).
+# Live tables: name -> (keys, value columns). The monthly ones all count their orders, as a
+# correction can leave a group without any.
+MONTHLY_TABLES = {
+    "bank_merchant_monthly": ["bank", "merchant_id", "segment"],
+    "merchant_gender_monthly": ["merchant_id", "gender"],
+    "merchant_gender_segment_monthly": ["merchant_id", "gender", "segment"],
+}
 LIVE_TABLES = {
     "customer_counters": (["customer_id"], COUNTER_COLUMNS),
     "merchant_counters": (["merchant_id"], COUNTER_COLUMNS),
     "daily_counters": (["day"], COUNTER_COLUMNS),
-    "bank_merchant_monthly": (
-        ["year", "month", "bank", "merchant_id", "segment"],
-        ["amount", "order_count"],
-    ),
-    "merchant_gender_monthly": (["year", "month", "merchant_id", "gender"], ["amount"]),
-    "merchant_gender_segment_monthly": (
-        ["year", "month", "merchant_id", "gender", "segment"],
-        ["amount"],
-    ),
-}
+} | {name: (["year", "month", *keys], ["amount", "order_count"]) for name, keys in MONTHLY_TABLES.items()}
+# Banks and genders of stored payments that became known later.
+CORRECTIONS = "corrections"
 
 
 @dataclass(frozen=True)
@@ -125,10 +124,7 @@ def live_deltas(new_rows: DataFrame) -> dict[str, DataFrame]:
         "customer_counters": counters.customer_counters(rows),
         "merchant_counters": counters.merchant_counters(rows),
         "daily_counters": counters.daily_counters(rows),
-        "bank_merchant_monthly": rollups.bank_merchant_monthly(rows),
-        "merchant_gender_monthly": rollups.merchant_gender_monthly(rows),
-        "merchant_gender_segment_monthly": rollups.merchant_gender_segment_monthly(rows),
-    }
+    } | {name: rollups.monthly_totals(rows, keys) for name, keys in MONTHLY_TABLES.items()}
 
 
 def _new_rows(spark: SparkSession, decoded: dict[str, wire.Decoded], tables: LedgerTables) -> DataFrame:
@@ -182,7 +178,14 @@ def stream_transaction_ledger(
 
 
 def read_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
-    return keyed_table.read_keyed(spark, tables.path("ledger"), LEDGER_COLUMNS)
+    """The ledger, with banks and genders corrected where a repair found them."""
+    ledger = keyed_table.read_keyed(spark, tables.path("ledger"), LEDGER_COLUMNS)
+    if keyed_table.current_state(spark, tables.path(CORRECTIONS)) is None:
+        return ledger
+    known = keyed_table.read_keyed(spark, tables.path(CORRECTIONS), ["tx_id", "bank", "gender"])
+    found = known.select("tx_id", F.col("bank").alias("new_bank"), F.col("gender").alias("new_gender"))
+    corrected = {name: F.coalesce(f"new_{name}", name) for name in ("bank", "gender")}
+    return ledger.join(found, "tx_id", "left").withColumns(corrected).select(*LEDGER_COLUMNS)
 
 
 def compact_tables(spark: SparkSession, tables: LedgerTables) -> None:
@@ -193,7 +196,8 @@ def compact_tables(spark: SparkSession, tables: LedgerTables) -> None:
 
 def read_live_table(spark: SparkSession, tables: LedgerTables, name: str) -> DataFrame:
     keys, values = LIVE_TABLES[name]
-    return keyed_table.read_keyed(spark, tables.path(name), list(dict.fromkeys([*keys, *values])))
+    rows = keyed_table.read_keyed(spark, tables.path(name), [*keys, *values])
+    return rows.where("order_count != 0").select(*rollups.ROLLUP_COLUMNS[name]) if name in MONTHLY_TABLES else rows
 
 
 _TX_COLS = ", ".join(f"f.{c}" for c in wire.decoded_columns("transaction"))
