@@ -34,7 +34,7 @@ from cardpulse.functions.columns import COUNTER_COLUMNS, UNKNOWN
 from cardpulse.operators import counters, rollups
 from cardpulse.operators.ranking import earliest_per_key
 from cardpulse.sources import keyed_table, wire
-from cardpulse.streaming.sources import run_continuously, run_until_caught_up
+from cardpulse.streaming.sources import in_arrival_order, run_continuously, run_until_caught_up
 from cardpulse.streaming.upserts import write_batch_rejects
 
 LEDGER_COLUMNS = wire.decoded_columns("transaction") + ["bank", "gender"]
@@ -177,6 +177,20 @@ def stream_transaction_ledger(
     return tables
 
 
+def stream_ledger_from_topics(messages: DataFrame, out_root: str, checkpoint: str, interval: str | None = None) -> LedgerTables:
+    """The ledger job over topics that each count their own offsets, as a broker's do.
+
+    Micro-batches have to follow the arrival order. Numbering a topic from another start
+    changes nothing but the stored numbers.
+    """
+    return stream_transaction_ledger(in_arrival_order(messages), out_root, checkpoint, interval)
+
+
+def read_topic_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
+    """The ledger of `stream_ledger_from_topics`, with each payment's offset in its own topic."""
+    return read_ledger(spark, tables).select(F.col("msg_offset.number").alias("topic_offset"), *LEDGER_COLUMNS[1:])
+
+
 def read_ledger(spark: SparkSession, tables: LedgerTables) -> DataFrame:
     """The ledger, with banks and genders corrected where a repair found them."""
     ledger = keyed_table.read_keyed(spark, tables.path("ledger"), LEDGER_COLUMNS)

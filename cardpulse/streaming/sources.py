@@ -26,8 +26,8 @@ def landed_messages(
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str]) -> DataFrame:
     """Stream the topics from Kafka in the same shape (needs the Kafka package).
 
-    msg_offset is the partition offset, which orders arrivals only within one
-    partition; the topics are single-partition, as the producer creates them.
+    msg_offset is the offset within the topic, which has one partition, as the producer
+    creates it. Jobs that read several topics need `in_arrival_order` on top.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -44,6 +44,16 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: list[str
     )
 
 
+def in_arrival_order(messages: DataFrame) -> DataFrame:
+    """Messages of topics that each count their own offsets, with one order across them.
+
+    msg_offset becomes a struct that sorts by arrival time in milliseconds, then topic,
+    then the topic's own number.
+    """
+    order = F.struct(F.unix_millis("received_at").alias("arrived"), "topic", F.col("msg_offset").alias("number"))
+    return messages.withColumn("msg_offset", order)
+
+
 def run_continuously(stream_writer, checkpoint: str, interval: str = "1 second"):
     """Start a query that processes new messages every interval; returns the handle."""
     return stream_writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
