@@ -8,7 +8,7 @@ and return a DataFrame read back from what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse import session
@@ -370,9 +370,8 @@ def _csv_lines(spark, root):
 def _ingest(spark, root, entity):
     """Parse one entity's CSV lines, write typed rows and rejects side by side,
     and return the typed rows as written."""
-    out = session.new_work_dir(spark, f"ingest-{entity}")
-    rows, _ = csv_ingest.write_parsed(csv_ingest.parse_csv_lines(_csv_lines(spark, root), entity), out)
-    return spark.read.parquet(rows)
+    checked = csv_ingest.check_lines(_csv_lines(spark, root).select("file_name", "line_no", "line"), [entity])
+    return csv_ingest.write_parsed(checked, entity, session.new_work_dir(spark, f"ingest-{entity}")).valid
 
 
 def ingest_transaction_csv(spark, root):
@@ -437,11 +436,7 @@ def _wire_batch(spark, root):
 def _decode(spark, root, entity):
     """Decode one topic, write typed rows and quarantined messages side by side,
     and return the typed rows as written."""
-    decoded = wire.decode_messages(_wire_batch(spark, root), entity)
-    out = session.new_work_dir(spark, f"decode-{entity}")
-    decoded.valid.write.mode("errorifexists").parquet(f"{out}/rows")
-    decoded.rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    return spark.read.parquet(f"{out}/rows")
+    return wire.write_decoded(_wire_batch(spark, root), entity, session.new_work_dir(spark, f"decode-{entity}")).valid
 
 
 def decode_transaction_messages(spark, root):
@@ -528,16 +523,12 @@ def read_transaction_archive(spark, root):
     """Archive the transaction messages, scan the archive leniently, and record how
     many lines were kept and skipped beside the typed rows."""
     archive_path = _archive(spark, root)
-    scan = stream_archive.scan_transaction_archive(stream_archive.read_archive(spark, archive_path))
+    counts = Observation()
     out = session.new_work_dir(spark, "archive-scan")
-    scan.rows.write.mode("errorifexists").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
-    flags = rows.select(F.lit(1).alias("kept"), F.lit(0).alias("skipped")).unionByName(
-        scan.skipped.select(F.lit(0).alias("kept"), F.lit(1).alias("skipped"))
-    )
-    summary = flags.agg(F.sum("kept").alias("kept"), F.sum("skipped").alias("skipped"))
-    summary.write.mode("errorifexists").parquet(f"{out}/line_counts")
-    return rows
+    archived = stream_archive.read_archive(spark, archive_path)
+    stream_archive.scan_transaction_archive(archived, counts).write.mode("errorifexists").parquet(f"{out}/rows")
+    spark.createDataFrame([counts.get], "kept bigint, skipped bigint").write.mode("errorifexists").parquet(f"{out}/line_counts")
+    return spark.read.parquet(f"{out}/rows")
 
 
 def _upsert_job(spark, root, entity) -> str:

@@ -1,8 +1,7 @@
 """Typed rows from the four entity CSV files, with a rejects table.
 
 Input is either a table of raw lines (file_name, line_no, line), as the
-landing zone keeps them, or a folder of CSV files read with an explicit schema
-and a header. Both go through the same typing rules, which are JVM-side
+landing zone keeps them, or a folder of CSV files. Both go through the same typing rules, which are JVM-side
 expressions: a line either becomes one typed row or one reject with the
 first rule it failed, so per file kind valid rows plus rejects always equal
 the non-empty data lines.
@@ -11,10 +10,10 @@ the non-empty data lines.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cardpulse.functions.columns import behind_barrier, evaluation_barrier, to_cents, trim_ws
 
@@ -85,13 +84,14 @@ _FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 # A quoted run; a quote that follows it directly stands for itself.
 _QUOTED = r'"([^"]*+)(?:"(?=(")?)|$)'
 
+# What a whole field of each kind looks like.
 _PATTERNS = {
-    "long": r"^[+-]?[0-9]+$",
-    "int": r"^[+-]?[0-9]+$",
-    "money": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
-    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
-    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
-    "digits": r"^[0-9]+$",
+    "long": r"[+-]?[0-9]+",
+    "int": r"[+-]?[0-9]+",
+    "money": r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)",
+    "timestamp": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "digits": r"[0-9]+",
 }
 
 
@@ -106,7 +106,8 @@ def _typed(kind: str, raw: Column) -> Column:
         return raw
     if kind == "trimmed_text":
         return trim_ws(raw)
-    ok = raw.rlike(_PATTERNS[kind])
+    # Unlike $, \\z does not also match before a last carriage return.
+    ok = raw.rlike(rf"^(?:{_PATTERNS[kind]})\z")
     if kind == "long":
         value = raw.try_cast("bigint")
     elif kind == "int":
@@ -140,117 +141,124 @@ def _unquote(field: Column) -> Column:
 
 @dataclass
 class Parsed:
-    """Typed rows and rejects of one entity, both lazy views of one parse."""
+    """Typed rows and rejects of one entity, both lazy views of `checked`.
+
+    `checked` holds every data line once, with its typed fields as a struct named like
+    the entity and a reason (NULL when valid).
+    """
 
     valid: DataFrame
     rejects: DataFrame
+    checked: DataFrame
 
 
-def _check_fields(df: DataFrame, entity: str, fields_col: str) -> DataFrame:
-    """Add typed columns and a reason column (NULL when the line is valid).
+def check_lines(lines: DataFrame, entities: list[str] = ENTITIES) -> DataFrame:
+    """Parse the data lines of some entity kinds, each line once and by the rules of its own kind.
 
-    Typed values are computed in one projection and the reason in the next,
-    so each field is converted once per line.
+    `lines` needs file_name, line_no and line; other columns are kept. Line 1 of each
+    file is its header, a NULL line_no stands for a data line. One trailing carriage
+    return is removed and lines then empty are skipped.
     """
-    spec = ENTITY_FIELDS[entity]
-    arr = F.col(fields_col)
-    n = len(spec)
-    raws = df.select(
-        "*", F.size(arr).alias("_n"), *[F.when(F.size(arr) == n, arr[i]).alias(f"_r{i}") for i in range(n)]
-    )
-    typed = raws.select(
-        "*",
-        *[_typed(kind, F.col(f"_r{i}")).alias(name) for i, (name, kind) in enumerate(spec)],
-        evaluation_barrier(),
+    body = F.regexp_replace(F.col("line"), "\\r\\z", "")
+    rows = (
+        lines.withColumn("_entity", entity_of(F.col("file_name")))
+        .where(F.col("_entity").isin(entities) & F.coalesce(F.col("line_no") > 1, F.lit(True)))
+        .withColumn("line", body)
+        .where(F.col("line") != "")
+        .withColumn("_fields", split_fields(F.col("line")))
     )
-    reasons = [F.when(F.col("_n") != n, F.concat(F.lit(f"expected {n} fields, found "), F.col("_n").cast("string")))]
-    for i, (name, kind) in enumerate(spec):
-        if kind not in ("text", "trimmed_text"):
-            reasons.append(F.when(F.col(f"_r{i}").isNotNull() & F.col(name).isNull(), F.lit(f"bad {name} ({kind})")))
-    return typed.withColumn("reason", behind_barrier(F.coalesce(*reasons)))
+    count, reasons = F.size("_fields"), []
+    typed = []
+    for entity in entities:
+        spec = ENTITY_FIELDS[entity]
+        own = F.col("_entity") == entity
+        values = F.struct(*[_typed(kind, F.get("_fields", F.lit(i))).alias(name) for i, (name, kind) in enumerate(spec)])
+        typed.append(F.when(own & (count == len(spec)), values).alias(entity))
+        reasons.append(F.when(own & F.col(entity).isNull(), F.concat(F.lit(f"expected {len(spec)} fields, found "), F.col("_count").cast("string"))))
+        reasons += [
+            F.when(own & F.col(entity)[name].isNull(), F.lit(f"bad {name} ({kind})")) for name, kind in spec if kind not in ("text", "trimmed_text")
+        ]
+    parsed = rows.select(*lines.columns, "_entity", count.alias("_count"), *typed, evaluation_barrier())
+    return parsed.select(*lines.columns, *entities, behind_barrier(F.coalesce(*reasons)).alias("reason"))
+
+
+def _fields(entity: str) -> dict[str, Column]:
+    """The columns of a typed row; payments have no status in the files."""
+    fields = {name: F.col(entity)[name] for name, _ in ENTITY_FIELDS[entity]}
+    if entity == "transaction":
+        names = list(fields)
+        return {name: fields.get(name, F.lit("NA")) for name in [*names[:3], "status", *names[3:]]}
+    return fields
 
 
-def _output_columns(entity: str) -> list[Column]:
-    cols = [F.col(n) for n, _ in ENTITY_FIELDS[entity]]
-    if entity == "transaction":
-        cols = cols[:3] + [F.lit("NA").alias("status")] + cols[3:]
-    return cols
+def _rejected(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def parse_csv_lines(lines: DataFrame, entity: str) -> Parsed:
-    """Parse raw CSV lines (file_name, line_no, line) of one entity kind.
-
-    Line 1 of each file is its header; one trailing carriage return is
-    removed and lines then empty are skipped.
-    """
+    """Parse raw CSV lines (file_name, line_no, line) of one entity kind."""
     if entity not in ENTITY_FIELDS:
         raise ValueError(f"unknown entity {entity!r}")
-    body = F.regexp_replace(F.col("line"), "\r$", "")
-    rows = (
-        lines.where(entity_of(F.col("file_name")) == entity)
-        .where(F.col("line_no") > 1)
-        .withColumn("line", body)
-        .where(F.col("line") != "")
-    )
-    fields = split_fields(F.col("line"))
-    checked = _check_fields(rows.withColumn("_fields", fields), entity, "_fields")
-    valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *_output_columns(entity))
-    rejects = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-    return Parsed(valid, rejects)
+    checked = check_lines(lines, [entity])
+    typed = [value.alias(name) for name, value in _fields(entity).items()]
+    return Parsed(checked.where(F.col("reason").isNull()).select("file_name", "line_no", *typed), _rejected(checked), checked)
 
 
 def csv_rejects(lines: DataFrame) -> DataFrame:
     """Rejected data lines of all four entity kinds."""
-    out = None
-    for entity in ENTITIES:
-        r = parse_csv_lines(lines, entity).rejects
-        out = r if out is None else out.unionByName(r)
-    return out
+    return _rejected(check_lines(lines))
 
 
-def read_csv_files(spark: SparkSession, path: str, entity: str) -> Parsed:
-    """Read a folder of one entity's CSV files with an explicit schema and header.
+def write_parsed(checked: DataFrame, entity: str, out_dir: str) -> Parsed:
+    """Write the checked lines of one kind in one pass, and return them as written.
 
-    Every column is read as text (standard quoting, doubled quotes, empty text
-    kept as empty) and then typed with the same rules as the line parser.
-    Rejects carry the file name and the raw record; line numbers are not
-    known to the file reader and stay NULL.
+    Typed rows are in the folder valid=true, rejected lines with their reason in valid=false.
     """
-    spec = ENTITY_FIELDS[entity]
-    schema = StructType(
-        [StructField(f"_c{i}", StringType()) for i in range(len(spec))]
-        + [StructField("_corrupt", StringType())]
-    )
-    raw = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-        .withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-        .withColumn("line_no", F.lit(None).cast("int"))
-    )
-    fields = F.array(*[F.col(f"_c{i}") for i in range(len(spec))])
-    fields = F.when(F.col("_corrupt").isNull(), fields).otherwise(F.array())
-    checked = _check_fields(raw.withColumn("_fields", fields), entity, "_fields")
-    record = F.coalesce(F.col("_corrupt"), F.array_join(F.col("_fields"), ","))
-    valid = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *_output_columns(entity))
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", record.alias("line"), "reason"
+    valid = F.col("reason").isNull()
+    own = [c for c in checked.columns if c not in ("line", "reason", entity)]
+    typed = [F.when(valid, value).alias(name) for name, value in _fields(entity).items()]
+    rows = checked.select(*own, *typed, F.when(~valid, F.col("line")).alias("line"), "reason", valid.alias("valid"))
+    rows.write.mode("errorifexists").partitionBy("valid").parquet(out_dir)
+    stored = checked.sparkSession.read.schema(rows.schema).parquet(out_dir)
+    return Parsed(stored.where("valid").select("file_name", "line_no", *_fields(entity)), _rejected(stored.where("not valid")), stored)
+
+
+def _file_lines(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    """Lines of one kind's files, ended by line feeds alone, with the place where Spark's split of the file begins."""
+    lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", f"{entity}_*").text(folder)
+    return lines.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
     )
-    return Parsed(valid, rejects)
 
 
-def write_parsed(parsed: Parsed, out_dir: str) -> tuple[str, str]:
-    """Write typed rows and rejects side by side: out_dir/rows and out_dir/rejects."""
-    rows, rejects = f"{out_dir}/rows", f"{out_dir}/rejects"
-    parsed.valid.write.mode("errorifexists").parquet(rows)
-    parsed.rejects.write.mode("errorifexists").parquet(rejects)
-    return rows, rejects
+def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load a folder of CSV files of all four kinds; returns one audit row per file.
+
+    Writes out_dir/<kind>/valid=true with typed rows, out_dir/quarantine with rejected
+    lines and a reason, and out_dir/audit. Every file is read and parsed once, in parallel
+    splits. It has to begin with a header, which never makes a valid row; a quote left
+    open ends with its line. Line numbers are not known and stay NULL. Files of other
+    names, and files of no bytes, are left alone; one with a header only has an audit row.
+    """
+    audits, quarantine = [], []
+    for entity in ENTITIES:
+        written = write_parsed(check_lines(_file_lines(spark, folder, entity), [entity]), entity, f"{out_dir}/{entity}").checked
+        rejected = written.where("not valid")
+        headers = rejected.where("split_start = 0").groupBy("file_name").agg(F.min("position").alias("header"))
+        rejected = rejected.join(headers, "file_name", "left").where("header is null or position != header")
+        quarantine.append(rejected.select("file_name", "line_no", "line", "reason"))
+        outcomes = written.where("valid").select("file_name", F.lit(1).alias("ok")).unionAll(rejected.select("file_name", F.lit(0)))
+        counts = outcomes.groupBy("file_name").agg(F.count("*").alias("data_lines"), F.sum("ok").alias("valid_rows"))
+        files = spark.read.format("binaryFile").option("pathGlobFilter", f"{entity}_*").load(folder)
+        audits.append(files.select(F.col("_metadata.file_name").alias("file_name"), F.lit(entity).alias("kind")).join(counts, "file_name", "left"))
+    reduce(DataFrame.unionAll, quarantine).write.parquet(f"{out_dir}/quarantine")
+    audit = reduce(DataFrame.unionAll, audits).fillna(0, ["data_lines", "valid_rows"])
+    audit.withColumn("rejected_rows", F.col("data_lines") - F.col("valid_rows")).write.parquet(f"{out_dir}/audit")
+    return spark.read.parquet(f"{out_dir}/audit")
 
 
 def register_csv_tables(spark: SparkSession, lines: DataFrame, prefix: str = "") -> list[str]:
@@ -292,8 +300,7 @@ _SQL_TYPED = {
 
 
 def _sql_typed(kind: str, i: int) -> str:
-    pattern = _PATTERNS.get(kind, "").strip("^$")
-    return _SQL_TYPED[kind].format(r=f"f[{i + 1}]", p=pattern)
+    return _SQL_TYPED[kind].format(r=f"f[{i + 1}]", p=_PATTERNS.get(kind, ""))
 
 
 def _sql_checked(entity: str) -> str:

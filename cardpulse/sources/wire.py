@@ -143,89 +143,91 @@ def _convert(v: Column, field: str, conv: str, kind: str = "long") -> Column:
     raise ValueError(conv)
 
 
-def _reason(entity: str) -> Column:
-    """NULL for a valid message, else the first rule it breaks.
+def _reasons(entity: str) -> list[Column]:
+    """The rules that fields of a message can break, in order; each gives a text or NULL.
 
-    Reads the per-field JSON texts (_t0, _t1, ...; NULL when missing, "null"
-    for a JSON null) and converted values computed one step earlier, so each
-    field is extracted once per message.
+    Reads the fields' JSON texts (NULL when missing, "null" for a JSON null) and
+    converted values computed one step earlier, so each is extracted once per message.
     """
-    payload = F.col("payload")
-    checks = [
-        F.when(payload.isNull() | (payload == ""), F.lit("empty payload")),
-        F.when(~F.col("_parsed"), F.lit("not valid JSON")),
-        F.when(~F.col("_object"), F.lit("not a JSON object")),
-    ]
-    for i, (field, kind, col, _) in enumerate(WIRE_FIELDS[entity]):
-        t = F.col(f"_t{i}")
+    checks = []
+    for field, kind, col, _ in WIRE_FIELDS[entity]:
+        t = F.col(f"_{entity}")[col]
         checks += [
             F.when(t.isNull(), F.lit(f"missing {field}")),
             F.when(t == "null", F.lit(f"null {field}")),
             F.when(~kind_ok(t, kind), F.lit(f"{field} is not a {kind}")),
-            F.when(F.col(col).isNull(), F.lit(f"{field} out of range")),
+            F.when(F.col(entity)[col].isNull(), F.lit(f"{field} out of range")),
         ]
-    return behind_barrier(F.coalesce(*checks))
+    return checks
 
 
 @dataclass
 class Decoded:
-    """Typed rows and rejects of one topic, both lazy views of one parse.
-
-    checked holds every message of the topic with its typed columns and a
-    reason (NULL when valid); persist it when both views are used.
-    """
+    """Typed rows and rejects of one topic, both lazy views of one parse."""
 
     valid: DataFrame
     rejects: DataFrame
-    checked: DataFrame
 
-    def persisted(self) -> "Decoded":
-        return split_checked(self.checked.persist(), self.entity_columns)
 
-    @property
-    def entity_columns(self) -> list[str]:
-        return self.valid.columns
+def check_messages(msgs: DataFrame, entities: list[str] = list(TOPICS)) -> DataFrame:
+    """Parse the messages of some topics, each once and by the rules of its own topic.
 
-
-def split_checked(checked: DataFrame, columns: list[str]) -> Decoded:
-    valid = checked.where(F.col("reason").isNull()).select(*columns)
-    rejects = checked.where(F.col("reason").isNotNull()).select("msg_offset", "topic", "payload", "reason")
-    return Decoded(valid, rejects, checked)
-
-
-def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
-    """Decode one topic's messages (msg_offset, topic, payload) into typed rows.
-
-    Works on a batch or a streaming DataFrame. Extra JSON fields are ignored;
-    repeats are kept (one row per message).
+    Gives msg_offset, topic, payload, the typed fields as a struct named like the entity,
+    and a reason (NULL when valid: else the first rule it breaks). Works on a batch or a
+    streaming DataFrame. Extra JSON fields are ignored; repeats are kept.
     """
-    topic = TOPICS[entity]
-    v = F.col("_v")
-    fields = WIRE_FIELDS[entity]
-    rows = msgs.where(F.col("topic") == topic).withColumn("_v", F.try_parse_json(F.col("payload")))
+    v, payload = F.col("_v"), F.col("payload")
+    own = {e: F.col("topic") == TOPICS[e] for e in entities}
+    rows = msgs.where(F.col("topic").isin([TOPICS[e] for e in entities])).withColumn("_v", F.try_parse_json(payload))
+    columns = []
+    for entity, mine in own.items():
+        fields = WIRE_FIELDS[entity]
+        columns += [
+            F.when(mine, F.struct(*[json_text(v, field, kind).alias(col) for field, kind, col, _ in fields])).alias(f"_{entity}"),
+            F.when(mine, F.struct(*[_convert(v, field, conv, kind).alias(col) for field, kind, col, conv in fields])).alias(entity),
+        ]
     typed = rows.select(
-        "msg_offset",
-        "topic",
-        "payload",
-        v.isNotNull().alias("_parsed"),
-        is_object(F.col("payload"), v).alias("_object"),
-        *[json_text(v, field, kind).alias(f"_t{i}") for i, (field, kind, _, _) in enumerate(fields)],
-        *[_convert(v, field, conv, kind).alias(col) for field, kind, col, conv in fields],
-        evaluation_barrier(),
+        "msg_offset", "topic", "payload", v.isNotNull().alias("_parsed"), is_object(payload, v).alias("_object"), *columns, evaluation_barrier()
     )
-    checked = typed.select(
-        "msg_offset", "topic", "payload", *[c for _, _, c, _ in fields], _reason(entity).alias("reason")
+    reason = F.coalesce(
+        F.when(payload.isNull() | (payload == ""), F.lit("empty payload")),
+        F.when(~F.col("_parsed"), F.lit("not valid JSON")),
+        F.when(~F.col("_object"), F.lit("not a JSON object")),
+        *[F.when(mine, F.coalesce(*_reasons(entity))) for entity, mine in own.items()],
     )
-    return split_checked(checked, decoded_columns(entity))
+    return typed.select("msg_offset", "topic", "payload", *entities, behind_barrier(reason).alias("reason"))
+
+
+def valid_rows(checked: DataFrame, entity: str) -> DataFrame:
+    """Typed rows of one topic, from `check_messages`."""
+    return checked.where(F.col("reason").isNull() & (F.col("topic") == TOPICS[entity])).select("msg_offset", f"{entity}.*")
+
+
+def rejected(checked: DataFrame) -> DataFrame:
+    """Invalid messages of all checked topics, with the reason."""
+    return checked.where(F.col("reason").isNotNull()).select("msg_offset", "topic", "payload", "reason")
+
+
+def decode_messages(msgs: DataFrame, entity: str) -> Decoded:
+    """Decode one topic's messages (msg_offset, topic, payload) into typed rows."""
+    checked = check_messages(msgs, [entity])
+    return Decoded(valid_rows(checked, entity), rejected(checked))
 
 
 def message_rejects(msgs: DataFrame) -> DataFrame:
     """Messages of all four topics that break their topic's wire schema."""
-    out = None
-    for entity in TOPICS:
-        r = decode_messages(msgs, entity).rejects
-        out = r if out is None else out.unionByName(r)
-    return out
+    return rejected(check_messages(msgs))
+
+
+def write_decoded(msgs: DataFrame, entity: str, out_dir: str) -> Decoded:
+    """Write one topic's typed rows (valid=true) and invalid messages (valid=false) in one pass; returns them as written."""
+    valid = F.col("reason").isNull()
+    typed = [F.when(valid, F.col(entity)[c]).alias(c) for c in decoded_columns(entity)[1:]]
+    checked = check_messages(msgs, [entity])
+    rows = checked.select("msg_offset", *typed, "topic", F.when(~valid, F.col("payload")).alias("payload"), "reason", valid.alias("valid"))
+    rows.write.mode("errorifexists").partitionBy("valid").parquet(out_dir)
+    stored = msgs.sparkSession.read.schema(rows.schema).parquet(out_dir)
+    return Decoded(stored.where("valid").select(*decoded_columns(entity)), rejected(stored.where("not valid")))
 
 
 # Publishing: rows to one JSON message each, fields in wire order.
@@ -259,7 +261,7 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
         fields = [
             c("customer_id").alias("customerId"),
             c("name").alias("customerName"),
-            c("mobile_number").try_cast("decimal(38,0)").alias("mobileNumber"),
+            c("mobile_number").alias("mobileNumber"),
             c("gender"),
             c("title"),
             c("marital_status").alias("martial_status"),
@@ -268,7 +270,7 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
             c("address"),
             c("state"),
             c("country"),
-            c("pincode").try_cast("decimal(38,0)").alias("pincode"),
+            c("pincode"),
             F.unix_millis(c("created_at")).alias("created"),
         ]
     elif entity == "merchant":
@@ -276,19 +278,23 @@ def _wire_value(entity: str, df: DataFrame) -> Column:
             c("merchant_id").alias("merchantId"),
             c("tax_reg_no").alias("taxRegNum"),
             c("name").alias("merchantName"),
-            c("mobile_number").try_cast("decimal(38,0)").alias("mobileNumber"),
+            c("mobile_number").alias("mobileNumber"),
             F.unix_millis(c("started_at")).alias("startDate"),
             c("email"),
             c("address"),
             c("state"),
             c("country"),
-            c("pincode").try_cast("decimal(38,0)").alias("pincode"),
+            c("pincode"),
             c("description"),
             c("long_lat").alias("longlat"),
         ]
     else:
         raise ValueError(entity)
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    if entity in ("customer", "merchant"):
+        # Numbers of any length are written from their digits, as no number type holds them all.
+        return F.regexp_replace(value, '"(mobileNumber|pincode)":"0*([0-9]+)"', '"$1":$2')
+    return value
 
 
 def publish_events(rows: DataFrame, entity: str) -> DataFrame:

@@ -9,9 +9,7 @@ of the folder see committed files only.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import behind_barrier, evaluation_barrier, to_cents
@@ -53,17 +51,11 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).json(archive_path)
 
 
-@dataclass
-class ArchiveScan:
-    """Typed rows of the archive, and the lines the scan skipped."""
-
-    rows: DataFrame
-    skipped: DataFrame
-
-
-def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
+def scan_transaction_archive(archive: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Lenient typing of archived lines for the batch counter jobs; no dedup.
 
+    `counts` observes how many lines are kept and skipped while the rows are computed.
+
     Kept: JSON objects whose txId, customerId, merchantId and timestamp are
     integers and invoiceAmount a number. status, invoiceNum and segment are
     optional and become NULL when missing or not strings; other fields are
@@ -93,7 +85,9 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
         "*", *[json_text(v, f, "long" if f in fields[:4] else "string").alias(f"_t_{f}") for f in fields], evaluation_barrier()
     )
     parsed = with_text.withColumn("_keep", behind_barrier(F.coalesce(keep, F.lit(False))))
-    rows = parsed.where("_keep").select(
+    if counts:
+        parsed = parsed.observe(counts, F.count_if("_keep").alias("kept"), F.count_if(~F.col("_keep")).alias("skipped"))
+    return parsed.where("_keep").select(
         "msg_offset",
         get("txId", "bigint").alias("tx_id"),
         get("customerId", "bigint").alias("customer_id"),
@@ -104,8 +98,6 @@ def scan_transaction_archive(archive: DataFrame) -> ArchiveScan:
         amount.alias("amount"),
         opt_string("segment").alias("segment"),
     )
-    skipped = parsed.where(~F.col("_keep")).select("msg_offset", "line")
-    return ArchiveScan(rows, skipped)
 
 
 # Equivalent SQL (DuckDB): the archive holds every transaction message with a payload.

@@ -25,7 +25,6 @@ stored ledger rows.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,36 +126,34 @@ def live_deltas(new_rows: DataFrame) -> dict[str, DataFrame]:
     } | {name: rollups.monthly_totals(rows, keys) for name, keys in MONTHLY_TABLES.items()}
 
 
-def _new_rows(spark: SparkSession, decoded: dict[str, wire.Decoded], tables: LedgerTables) -> DataFrame:
+def _new_rows(spark: SparkSession, checked: DataFrame, tables: LedgerTables) -> DataFrame:
     """The batch's payments that the ledger does not hold yet, with bank and gender."""
-    tx = earliest_per_key(decoded["transaction"].valid, ["tx_id"], "msg_offset")
+    tx = earliest_per_key(wire.valid_rows(checked, "transaction"), ["tx_id"], "msg_offset")
     if keyed_table.current_state(spark, tables.path("ledger")):
         stored = keyed_table.read_keyed(spark, tables.path("ledger"), ["tx_id"])
         # The small batch is the right side of the first join, so the stored ids stay
         # where they are; only those that come again go on.
         tx = tx.join(stored.join(tx.select("tx_id"), "tx_id", "left_semi"), "tx_id", "left_anti")
     paying = tx.select("customer_id").distinct()
-    cards, customers = (_events(spark, tables, entity, decoded[entity].valid, paying) for entity in STATE_TABLES)
+    cards, customers = (_events(spark, tables, entity, wire.valid_rows(checked, entity), paying) for entity in STATE_TABLES)
     return enrich_as_of_arrival(tx, cards, customers)
 
 
 def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: LedgerTables) -> None:
     """Apply one micro-batch of messages (all topics) to the ledger and live tables."""
-    decoded = {e: wire.decode_messages(batch, e).persisted() for e in wire.TOPICS}
+    checked = wire.check_messages(batch).persist()
     try:
-        rejects = reduce(DataFrame.unionByName, [d.rejects for d in decoded.values()])
-        write_batch_rejects(rejects, tables.path("rejects"), batch_id)
+        write_batch_rejects(wire.rejected(checked), tables.path("rejects"), batch_id)
         if keyed_table.read_batch(spark, tables.path("ledger"), batch_id) is None:
-            keyed_table.append(spark, tables.path("ledger"), _new_rows(spark, decoded, tables), batch_id)
+            keyed_table.append(spark, tables.path("ledger"), _new_rows(spark, checked, tables), batch_id)
         new_rows = keyed_table.read_batch(spark, tables.path("ledger"), batch_id)
         for name, delta in live_deltas(new_rows).items():
             keys, values = LIVE_TABLES[name]
             keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id)
         for entity, (name, keys) in STATE_TABLES.items():
-            keyed_table.merge_latest(spark, tables.path(name), decoded[entity].valid, keys, "msg_offset", batch_id)
+            keyed_table.merge_latest(spark, tables.path(name), wire.valid_rows(checked, entity), keys, "msg_offset", batch_id)
     finally:
-        for d in decoded.values():
-            d.checked.unpersist()
+        checked.unpersist()
 
 
 def stream_transaction_ledger(

@@ -37,9 +37,12 @@ def write_batch_rejects(rejects: DataFrame, path: str, batch_id: int) -> None:
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, entity: str, out_root: str) -> None:
     """Apply one micro-batch of messages to the entity's keyed table."""
-    decoded = wire.decode_messages(batch, entity)
-    write_batch_rejects(decoded.rejects, f"{out_root}/rejects", batch_id)
-    keyed_table.merge_latest(spark, f"{out_root}/table", decoded.valid, KEYS[entity], "msg_offset", batch_id)
+    checked = wire.check_messages(batch, [entity]).persist()
+    try:
+        write_batch_rejects(wire.rejected(checked), f"{out_root}/rejects", batch_id)
+        keyed_table.merge_latest(spark, f"{out_root}/table", wire.valid_rows(checked, entity), KEYS[entity], "msg_offset", batch_id)
+    finally:
+        checked.unpersist()
 
 
 def stream_upserts(

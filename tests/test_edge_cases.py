@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cardpulse.operators import reports, rollups
 from cardpulse.sources import csv_ingest, wire
 from cardpulse.streaming import ledger
@@ -71,3 +74,13 @@ def test_bank_with_zero_total_has_no_share(spark):
     assert [(r.bank, r.amount, r.top_share_pct, r.top_order_count) for r in out] == [
         ("Zero", Decimal("0.00"), None, 1)
     ]
+
+
+def test_long_digit_texts_are_published_as_integers(spark):
+    # Values made up for the test; the name holds text that looks like a field.
+    digits, name = "00" + "9" * 45, '"pincode":"1"'
+    row = spark.createDataFrame([("f", 2, 7, name, digits, "000")], "file_name string, line_no int, merchant_id bigint, name string, mobile_number string, pincode string")
+    others = [c for c, _ in csv_ingest.ENTITY_FIELDS["merchant"] if c not in row.columns]
+    full = row.select("*", *[F.lit(None).cast("timestamp" if c == "started_at" else "string").alias(c) for c in others])
+    message = json.loads(wire.publish_events(full, "merchant").first()["value"])
+    assert (message["mobileNumber"], message["pincode"], message["merchantName"]) == (int(digits), 0, name)

@@ -98,7 +98,8 @@ def _py_archive_row(offset, line):
 def test_archive_scan_matches_python(spark):
     msgs = spark.read.parquet(f"{data_dir('odd')}/wire_msgs.parquet")
     lines = archive.archive_lines(msgs)
-    scan = archive.scan_transaction_archive(lines)
+    counts = Observation()
+    scan = archive.scan_transaction_archive(lines, counts)
     expected, skipped = [], 0
     for r in lines.collect():
         row = _py_archive_row(r.msg_offset, r.line)
@@ -106,8 +107,8 @@ def test_archive_scan_matches_python(spark):
             skipped += 1
         else:
             expected.append(row)
-    assert sorted(tuple(r) for r in scan.rows.collect()) == sorted(expected)
-    assert scan.skipped.count() == skipped > 0
+    assert sorted(tuple(r) for r in scan.collect()) == sorted(expected)
+    assert counts.get == {"kept": len(got), "skipped": skipped} and skipped > 0
 
 
 def test_append_new_transactions_laws(spark):

@@ -123,23 +123,59 @@ def test_csv_odd_cases(spark):
     assert {r.line_no for r in parsed.rejects.collect()} == {4, 5, 6, 8}
 
 
-def test_csv_files_reader_agrees_with_line_parser(spark):
-    lines = _lines("odd")
-    for entity in ("card", "merchant"):
-        folder = tempfile.mkdtemp(prefix=f"cardpulse-csv-{entity}-")
-        by_file = {}
-        for file_name, line_no, line in sorted(lines, key=lambda r: (r[0], r[1])):
-            if file_name.startswith(entity + "_"):
-                by_file.setdefault(file_name, []).append(line.rstrip("\r"))
-        for file_name, body in by_file.items():
-            with open(f"{folder}/{file_name}", "w", encoding="utf-8", newline="") as fh:
-                fh.write("\n".join(x for x in body if x != "") + "\n")
-        files = csv_ingest.read_csv_files(spark, folder, entity)
-        lines_parsed = csv_ingest.parse_csv_lines(spark.read.parquet(f"{data_dir('odd')}/csv_lines.parquet"), entity)
-        from_files = files.valid.drop("line_no")
-        from_lines = lines_parsed.valid.drop("line_no")
-        assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_lines.collect()))
-        assert files.rejects.count() == lines_parsed.rejects.count()
+def test_one_carriage_return_is_removed(spark):
+    # Lines made up for the test.
+    header = "card_id,customer_id,bank,type,valid_month,valid_year,expiry_month,expiry_year,card_number,card_limit"
+    card = "1,2,b,t,1,2015,1,2020,4,10"
+    rows = [("card_a", 1, header), ("card_a", 2, card + "\r"), ("card_a", 3, card + "\r\r"), ("card_a", 4, "\r\r")]
+    parsed = csv_ingest.parse_csv_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"), "card")
+    assert [r.line_no for r in parsed.valid.collect()] == [2]
+    assert {r.line_no: r.line for r in parsed.rejects.collect()} == {3: card + "\r", 4: "\r"}
+
+
+def test_folder_of_csv_files(spark, tmp_path):
+    """Files of all kinds, read in small splits, give the rows and rejects of their lines."""
+    folder = tmp_path / "files"
+    folder.mkdir()
+    files = {}
+    for file_name, line_no, line in sorted(_lines("odd"), key=lambda r: (r[0], r[1])):
+        files.setdefault(file_name, []).append(line)
+    # Made up for the test: an open quote, a file with a header only, an empty and a foreign one.
+    name = next(n for n in files if n.startswith("merchant_"))
+    files[name] += ['1,"open', files[name][1]]
+    files |= {"card_header.csv": files[next(n for n in files if n.startswith("card_"))][:1], "card_empty.csv": [], "other.csv": ["a", "b"]}
+    for file_name, lines in files.items():
+        (folder / file_name).write_bytes("".join(line + "\n" for line in lines).encode())
+    table = spark.createDataFrame(
+        [(f, i, line) for f, lines in files.items() for i, line in enumerate(lines, 1)], "file_name string, line_no int, line string"
+    )
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        audit = {r.file_name: r for r in csv_ingest.load_csv_folder(spark, str(folder), str(tmp_path / "out")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert set(audit) == set(files) - {"other.csv", "card_empty.csv"}
+    assert tuple(audit["card_header.csv"])[1:] == ("card", 0, 0, 0)
+    for entity in csv_ingest.ENTITIES:
+        parsed = csv_ingest.parse_csv_lines(table, entity)
+        columns = parsed.valid.drop("line_no").columns
+        loaded = spark.read.parquet(str(tmp_path / "out" / entity / "valid=true")).select(*columns)
+        assert sorted(map(str, loaded.collect())) == sorted(map(str, parsed.valid.select(*columns).collect()))
+    rejects = csv_ingest.csv_rejects(table).select("file_name", "line", "reason").collect()
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine")).select("file_name", "line", "reason").collect()
+    assert sorted(map(tuple, quarantine)) == sorted(map(tuple, rejects)) and (name, '1,"open') in {r[:2] for r in rejects}
+    for file_name, row in audit.items():
+        data = [line for line in files[file_name][1:] if line.removesuffix("\r")]
+        assert row.data_lines == len(data) == row.valid_rows + row.rejected_rows
+        assert row.rejected_rows == sum(r.file_name == file_name for r in rejects)
+
+
+def test_registered_tables_hold_the_typed_rows(spark):
+    lines = spark.read.parquet(f"{data_dir('odd')}/csv_lines.parquet")
+    views = csv_ingest.register_csv_tables(spark, lines, "odd_")
+    for view, entity in zip(views, csv_ingest.ENTITIES):
+        assert sorted(map(str, spark.table(view).collect())) == sorted(map(str, csv_ingest.parse_csv_lines(lines, entity).valid.collect()))
+    assert sorted(map(str, spark.table("odd_csv_rejects").collect())) == sorted(map(str, csv_ingest.csv_rejects(lines).collect()))
 
 
 def _json_kind_ok(kind, v):
