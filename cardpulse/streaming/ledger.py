@@ -24,8 +24,11 @@ stored ledger rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -139,6 +142,13 @@ def _new_rows(spark: SparkSession, checked: DataFrame, tables: LedgerTables) ->
     return enrich_as_of_arrival(tx, cards, customers)
 
 
+def _side_by_side(updates: list[tuple[Callable, tuple]]) -> None:
+    """Run updates of different tables at once, as each alone is too small to fill a cluster."""
+    with ThreadPoolExecutor(len(updates)) as pool:
+        for done in [pool.submit(inheritable_thread_target(update), *arguments) for update, arguments in updates]:
+            done.result()
+
+
 def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: LedgerTables) -> None:
     """Apply one micro-batch of messages (all topics) to the ledger and live tables."""
     checked = wire.check_messages(batch).persist()
@@ -147,11 +157,15 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
         if keyed_table.read_batch(spark, tables.path("ledger"), batch_id) is None:
             keyed_table.append(spark, tables.path("ledger"), _new_rows(spark, checked, tables), batch_id)
         new_rows = keyed_table.read_batch(spark, tables.path("ledger"), batch_id)
-        for name, delta in live_deltas(new_rows).items():
-            keys, values = LIVE_TABLES[name]
-            keyed_table.merge_additive(spark, tables.path(name), delta, keys, values, batch_id)
-        for entity, (name, keys) in STATE_TABLES.items():
+
+        def add(name: str, delta: DataFrame) -> None:
+            keyed_table.merge_additive(spark, tables.path(name), delta, *LIVE_TABLES[name], batch_id)
+
+        def replace(entity: str, name: str, keys: list[str]) -> None:
             keyed_table.merge_latest(spark, tables.path(name), wire.valid_rows(checked, entity), keys, "msg_offset", batch_id)
+
+        _side_by_side([(add, item) for item in live_deltas(new_rows).items()])
+        _side_by_side([(replace, (entity, *table)) for entity, table in STATE_TABLES.items()])
     finally:
         checked.unpersist()
 

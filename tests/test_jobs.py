@@ -13,6 +13,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardpulse.functions.columns import EXPORT_COUNTER_NAMES
@@ -108,7 +109,7 @@ def test_archive_scan_matches_python(spark):
         else:
             expected.append(row)
     assert sorted(tuple(r) for r in scan.collect()) == sorted(expected)
-    assert counts.get == {"kept": len(got), "skipped": skipped} and skipped > 0
+    assert counts.get == {"kept": len(expected), "skipped": skipped} and skipped > 0
 
 
 def test_append_new_transactions_laws(spark):
