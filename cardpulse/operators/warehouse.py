@@ -106,22 +106,28 @@ def _bank_rows(fanout: DataFrame, bank: str) -> DataFrame:
     return fanout.where(F.col("bank") == F.lit(bank))
 
 
-def bank_card_totals(fanout: DataFrame) -> DataFrame:
-    """All-time value and fan-out row count per bank, sorted by bank."""
+def _card_sums(log: DataFrame, cards: DataFrame, by: list[str]) -> DataFrame:
+    """Value and count per bank (and merchant) of the log joined to every card of its customer.
+
+    The log is summed per customer first, so the join meets sums instead of payments.
+    """
+    totals = [F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("order_count")]
+    per_customer = log.groupBy("customer_id", *[c for c in by if c != "bank"]).agg(*totals)
     return (
-        fanout.groupBy("bank")
-        .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("order_count"))
-        .orderBy("bank")
+        per_customer.join(cards.select("customer_id", "bank"), "customer_id")
+        .groupBy(*by)
+        .agg(money_sum().alias("amount"), F.sum("order_count").cast("bigint").alias("order_count"))
     )
 
 
+def bank_card_totals(log: DataFrame, cards: DataFrame) -> DataFrame:
+    """All-time value and row count per bank over the log joined to every card, sorted by bank."""
+    return _card_sums(log, cards, ["bank"]).orderBy("bank")
+
+
 def distinct_bank_merchant_amounts(fanout: DataFrame) -> DataFrame:
-    """Distinct (bank, merchant, single amount) triples, largest amount first."""
-    return (
-        fanout.select("bank", "merchant_id", "amount")
-        .distinct()
-        .orderBy(F.col("amount").desc_nulls_last(), "bank", "merchant_id")
-    )
+    """Distinct (bank, merchant, single amount) triples, in no order."""
+    return fanout.select("bank", "merchant_id", "amount").distinct()
 
 
 def bank_top_invoices_sum(fanout: DataFrame, bank: str, n: int = 10) -> DataFrame:
@@ -158,14 +164,10 @@ def bank_top_transactions_summary(fanout: DataFrame, log: DataFrame, bank: str,
 
 
 def bank_smallest_merchants_totals(
-    fanout: DataFrame, bank: str, n: int = 10, ascending: bool = True
+    log: DataFrame, cards: DataFrame, bank: str, n: int = 10, ascending: bool = True
 ) -> DataFrame:
     """Combined value and count of one bank's n smallest (or largest) merchants."""
-    per_merchant = (
-        _bank_rows(fanout, bank)
-        .groupBy("merchant_id")
-        .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("order_count"))
-    )
+    per_merchant = _card_sums(log, _bank_rows(cards, bank), ["merchant_id"])
     amount = F.col("amount").asc_nulls_last() if ascending else F.col("amount").desc_nulls_last()
     head = per_merchant.orderBy(amount, "merchant_id").limit(n)
     return head.agg(
@@ -173,9 +175,9 @@ def bank_smallest_merchants_totals(
     )
 
 
-def bank_top_merchant_ids(fanout: DataFrame, bank: str, n: int = 10) -> DataFrame:
+def bank_top_merchant_ids(log: DataFrame, cards: DataFrame, bank: str, n: int = 10) -> DataFrame:
     """One bank's n highest merchants by summed fan-out value."""
-    per_merchant = _bank_rows(fanout, bank).groupBy("merchant_id").agg(F.sum("amount").alias("amount"))
+    per_merchant = _card_sums(log, _bank_rows(cards, bank), ["merchant_id"])
     return top_k(per_merchant, desc_amount_then("merchant_id"), n).select("merchant_id", "rank")
 
 

@@ -286,7 +286,7 @@ def approx_amount_quantiles_by_bank(spark, root, year=YEAR):
 
 
 def bank_card_totals(spark, root):
-    return warehouse.bank_card_totals(_fanout(spark, root))
+    return warehouse.bank_card_totals(_log(spark, root), bank_by_customer(spark, root))
 
 
 def distinct_bank_merchant_amounts(spark, root):
@@ -310,11 +310,11 @@ def bank_top_transactions_summary(spark, root, bank=BANK, n=N):
 
 
 def bank_smallest_merchants_totals(spark, root, bank=BANK, n=N, ascending=True):
-    return warehouse.bank_smallest_merchants_totals(_fanout(spark, root), bank, n, ascending)
+    return warehouse.bank_smallest_merchants_totals(_log(spark, root), bank_by_customer(spark, root), bank, n, ascending)
 
 
 def bank_top_merchant_ids(spark, root, bank=BANK, n=N):
-    return warehouse.bank_top_merchant_ids(_fanout(spark, root), bank, n)
+    return warehouse.bank_top_merchant_ids(_log(spark, root), bank_by_customer(spark, root), bank, n)
 
 
 def top_segments_raw(spark, root, year=YEAR, n=K):
