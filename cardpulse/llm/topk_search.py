@@ -38,7 +38,7 @@ def _packed(vectors: DataFrame, block: int) -> DataFrame:
         for rows in batches:
             for start in range(0, len(rows), block):
                 part = rows.iloc[start : start + block].sort_values("vec_id", kind="stable")
-                width = max(map(len, part["v"]))
+                width = max(1, *map(len, part["v"]))
                 matrix = np.zeros((len(part), width))
                 for i, v in enumerate(part["v"]):
                     matrix[i, : len(v)] = v
@@ -78,12 +78,12 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = K, lists: int = LISTS
     """query_id, rank, vec_id, score of the k best vectors for each query, itself excluded.
 
     Both inputs have vec_id (long) and v (array<double> of whole numbers, finite).
-    Shorter vectors count as zero beyond their end. Ties go to the smaller vec_id;
+    Shorter vectors count as zero beyond their end, so an empty one scores 0. Ties go to the smaller vec_id;
     rows that repeat a vec_id all take part. Scores beyond a long are held at its
     limits. Null vec_ids take no part; no rows give an empty result.
     """
     checkpoint_root(queries.sparkSession)
-    valid = F.col("vec_id").isNotNull() & F.col("v").isNotNull() & (F.size("v") > 0)
+    valid = F.col("vec_id").isNotNull() & F.col("v").isNotNull()
     query_blocks = _packed(queries.where(valid).select("vec_id", "v"), block)
     vector_blocks = _packed(vectors.where(valid).select("vec_id", "v"), block)
     others = vector_blocks.toDF("v_block", "v_ids", "v_matrix", "v_width")

@@ -2,10 +2,16 @@
 
 Each stage takes all documents that the one before it kept. Stages are stored as
 Parquet in the shared checkpoint folder, so a lost executor repeats one stage at most.
+
+Null and empty texts pass all filters: they are not toxic, resemble nothing and hold no
+secret; the mix takes none of them, as they have no words. Repeated rows are near
+duplicates only if their doc_id differs. An empty table gives empty stages.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +24,10 @@ from cardpulse.llm.toxicity import toxicity_scores
 from cardpulse.session import new_work_dir, read_table
 
 
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels table, does not reject."""
     return toxicity_scores(docs, read_table(spark, root, "labels")).where("predicted = 0").select(docs.columns)
@@ -56,11 +66,22 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return pack_documents(docs, cluster="doc_id")
 
 
+def with_other_columns(stage: Stage) -> Stage:
+    """A stage that leaves columns beyond those of `documents` as they are, whatever their names."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        aside = {name: f"_other_{i}" for i, name in enumerate(docs.columns) if name not in DOCUMENT_COLUMNS}
+        kept = stage(spark, docs.withColumnsRenamed(aside), root)
+        return kept.withColumnsRenamed({own: name for name, own in aside.items()})
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("near duplicates", drop_near_duplicates),
-    ("secrets", redact_secrets),
-    ("source mix", mix_to_targets),
+    ("toxicity", with_other_columns(drop_toxic)),
+    ("near duplicates", with_other_columns(drop_near_duplicates)),
+    ("secrets", with_other_columns(redact_secrets)),
+    ("source mix", with_other_columns(mix_to_targets)),
     ("packing", pack_sequences),
 ]
 

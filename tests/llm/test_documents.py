@@ -157,12 +157,22 @@ def test_pipeline_stages(spark, docs, tmp_path):
     spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     # A credential made up for the test.
     docs = docs.withColumn("text", F.when(F.col("doc_id") == 7, "my password=abcdefgh99 is here").otherwise(F.col("text")))
+    # Columns that the stages use themselves stay the caller's.
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in ("score", "size", "difference", "copies")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     kept = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, kept, str(tmp_path)).checkpoint()
         assert kept.columns == docs.columns, name
+        assert kept.where("score != 'own score' or size != 'own size'").count() == 0
         if name == "near duplicates":
             assert kept.count() == near_duplicate_documents(kept).select("component_id").distinct().count()
     assert kept.where("text LIKE '%abcdefgh99%'").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() > 0
+
+
+def test_stages_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    empty = spark.createDataFrame([], SCHEMA)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, str(tmp_path)).count() == 0, name

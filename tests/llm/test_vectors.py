@@ -48,10 +48,10 @@ def test_no_vectors(spark):
 
 def test_top_k_equals_brute_force_with_ties(spark):
     vectors = scaled_vectors(spark.createDataFrame(odd_vectors(), SCHEMA))
-    known = {r["vec_id"]: r["v"] for r in vectors.collect() if r["v"]}
-    assert set(known) == {*range(90), 100, 101, 102, 104, 109}
-    found = top_k(vectors.where("vec_id % 10 = 0"), vectors, k=7, block=16).collect()
-    for query in (i for i in known if i % 10 == 0):
+    known = {r["vec_id"]: r["v"] for r in vectors.collect()}
+    assert set(known) == {*range(90), 100, 101, 102, 104, 105, 109}
+    found = top_k(vectors.where("vec_id % 5 = 0"), vectors, k=7, block=16).collect()
+    for query in (i for i in known if i % 5 == 0):
         scores = sorted((-sum(a * b for a, b in zip(known[query], v)), i) for i, v in known.items() if i != query)
         best = sorted((r["rank"], r["vec_id"], r["score"]) for r in found if r["query_id"] == query)
         assert best == [(n + 1, i, -int(s)) for n, (s, i) in enumerate(scores[:7])]
