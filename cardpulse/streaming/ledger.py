@@ -142,10 +142,10 @@ def _new_rows(spark: SparkSession, checked: DataFrame, tables: LedgerTables) ->
     return enrich_as_of_arrival(tx, cards, customers)
 
 
-def _side_by_side(updates: list[tuple[Callable, tuple]]) -> None:
+def _side_by_side(spark: SparkSession, updates: list[tuple[Callable, tuple]]) -> None:
     """Run updates of different tables at once, as each alone is too small to fill a cluster."""
     with ThreadPoolExecutor(len(updates)) as pool:
-        for done in [pool.submit(inheritable_thread_target(update), *arguments) for update, arguments in updates]:
+        for done in [pool.submit(inheritable_thread_target(spark)(update), *arguments) for update, arguments in updates]:
             done.result()
 
 
@@ -164,8 +164,8 @@ def ledger_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: L
         def replace(entity: str, name: str, keys: list[str]) -> None:
             keyed_table.merge_latest(spark, tables.path(name), wire.valid_rows(checked, entity), keys, "msg_offset", batch_id)
 
-        _side_by_side([(add, item) for item in live_deltas(new_rows).items()])
-        _side_by_side([(replace, (entity, *table)) for entity, table in STATE_TABLES.items()])
+        _side_by_side(spark, [(add, item) for item in live_deltas(new_rows).items()])
+        _side_by_side(spark, [(replace, (entity, *table)) for entity, table in STATE_TABLES.items()])
     finally:
         checked.unpersist()
 
