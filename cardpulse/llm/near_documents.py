@@ -9,9 +9,10 @@
 3. The token-group matrix holds, for every shared shingle, the groups it occurs in and
    the sizes of their sets. A text is matched with a foreign group only if sizes and
    shingle positions leave room for a link.
-4. A matched group is compared by the union of its members' shingles first. Only if
-   the text has enough of its shingles there is the group opened, and the text is
-   compared with the members that no link connects with it yet.
+4. Small bitmaps of the sets tell which texts and members can link at all; only these
+   are sent. A matched group is compared by the union of its members' shingles first.
+   Only if the text has enough of its shingles there is the group opened, and the text
+   is compared with the members that no link connects with it yet.
 
 The result are connected components, so pairs within one are never all listed.
 """
@@ -153,13 +154,103 @@ def _room(n: Column, at: Column, least_n: Column, most_n: Column, least_at: Colu
     return (low <= high) & (n - at >= need) & (high - least_at >= need)
 
 
-def _links(members: DataFrame, queries: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def outline(shingles: np.ndarray) -> bytes:
+    """A small bitmap of a set: which of its places an odd number of shingles falls on.
+
+    It has two to four places a shingle. Sets that differ in d shingles have outlines
+    that differ in at most d places.
+    """
+    places = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    hits = np.bincount((shingles & np.uint64(places - 1)).astype("int64"), minlength=places)
+    return np.packbits((hits & 1).astype(bool)).tobytes()
+
+
+def _outlines(texts: DataFrame) -> DataFrame:
+    """key, n (size of the set) and outline of every text."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_parts(batches):
+            words, starts = hash_texts(rows["text"].to_pylist())
+            sets = shingle_sets(words, starts)
+            sizes = np.array([len(shingles) for shingles in sets], dtype="int64")
+            yield pa.record_batch({"key": _signed(text_keys(words, starts)), "n": sizes, "outline": pa.array(map(outline, sets), pa.binary())})
+
+    return texts.select("text").mapInArrow(build, "key long, n long, outline binary").dropDuplicates(["key"]).checkpoint()
+
+
+class _Outlines:
+    """The outlines of one group's members, by length."""
+
+    def __init__(self, members: list[tuple[int, int, int, bytes]]) -> None:
+        self.members = members
+        self.needed: set[int] = set()
+        self.by_length = {}
+        for length in {len(bits) for *_, bits in members}:
+            rows = [row for row in members if len(row[-1]) == length]
+            keys, components, sizes = np.array([row[:-1] for row in rows], dtype="int64").T
+            bits = np.frombuffer(b"".join(row[-1] for row in rows), "uint8").reshape(-1, length)
+            self.by_length[length] = (keys, components, sizes, bits)
+
+    def may_link(self, key: int, component: int, n: int, bits: bytes, every: bool, percent: int) -> bool:
+        """Whether the text can link with a member of another component; marks those members."""
+        found = False
+        own = np.frombuffer(bits, "uint8")
+        # Sets of fitting sizes have outlines of the same length, or of half or twice it.
+        for length in (len(own) // 2, len(own), 2 * len(own)):
+            if length not in self.by_length:
+                continue
+            keys, components, sizes, theirs = self.by_length[length]
+            mine = own if length >= len(own) else own[:length] ^ own[length:]
+            if length > len(own):
+                theirs = theirs[:, : len(own)] ^ theirs[:, len(own) :]
+            apart = np.bitwise_count(theirs ^ mine).sum(axis=1, dtype="int64")
+            near = apart <= n + sizes - 2 * _least_overlap(n, sizes, percent)
+            near &= (components != component) & ((keys < key) | (every & (keys != key)))
+            if near.any():
+                self.needed.update(keys[near].tolist())
+                found = True
+        return found
+
+    def linkable(self) -> Iterator[tuple[int, int]]:
+        """Key and component of the members that some text can link with."""
+        return ((key, component) for key, component, *_ in self.members if key in self.needed)
+
+
+def _hopeful(both: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The queries and members whose outlines leave room for a link; no link is lost."""
+    names = ["group", "key", "component", "query", "every"]
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, members, held = None, [], None
+        for rows in batches:
+            kept = []
+            for this, key, component, query, every, n, bits in zip(*(rows[name].tolist() for name in [*names, "n", "outline"]), strict=True):
+                if this != group:
+                    if held:
+                        kept += [(group, *member, False, False) for member in held.linkable()]
+                    group, members, held = this, [], None
+                if not query:
+                    members.append((key, component, n, bits))
+                elif members:
+                    held = held or _Outlines(members)
+                    if held.may_link(key, component, n, bits, every, percent):
+                        kept.append((this, key, component, True, every))
+            yield pd.DataFrame(kept, columns=names)
+        if held:
+            yield pd.DataFrame([(group, *member, False, False) for member in held.linkable()], columns=names)
+
+    ready = outlines.join(small_side(both), "key").repartition("group").sortWithinPartitions("group", "query")
+    return ready.mapInPandas(keep, "group long, key long, component long, query boolean, every boolean").checkpoint()
+
+
+def _links(members: DataFrame, queries: DataFrame, texts: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) between queries and members of the same group.
 
     Both inputs have `group`, `key` and `component`. A group's members come first and are
     held in memory; any number of queries then passes by. Texts of one component are
     not compared. A query asks about all members if `every` is set, else only about those
-    with smaller keys, since the others ask about it.
+    with smaller keys, since the others ask about it. Outlines are compared first, so
+    that only texts which can link are sent.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -181,7 +272,8 @@ def _links(members: DataFrame, queries: DataFrame, texts: DataFrame, percent: in
             yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     both = members.withColumns({"query": F.lit(False), "every": F.lit(False)}).unionByName(queries.withColumn("query", F.lit(True)))
-    ready = texts.join(small_side(both.checkpoint()), "key").repartition("group").sortWithinPartitions("group", "query")
+    near = _hopeful(both.checkpoint(), outlines, percent)
+    ready = texts.join(small_side(near), "key").repartition("group").sortWithinPartitions("group", "query")
     return ready.mapInPandas(compare, "a long, b long").checkpoint()
 
 
@@ -247,6 +339,7 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     involved = sets.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     involved = involved.checkpoint()
     texts = docs.select("doc_id", "text").join(small_side(involved), "doc_id").select("key", "text").checkpoint()
+    outlines = _outlines(texts)
 
     # Groups: every text joins the text that shares most of its prefix with others.
     connected = shared.groupBy("key").agg((F.count("*") / F.first("n")).alias("shared")).checkpoint()
@@ -258,11 +351,15 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     stars = met.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("group")).checkpoint()
     # Here each text is a component of its own. The larger key of a pair asks.
     pairs = stars.select(F.greatest("key", "group").alias("key"), F.least("key", "group").alias("group"))
-    asked = pairs.select(F.col("group").alias("key")).distinct()
+    # A text that very many others ask about is sent to several tasks.
+    slices = pairs.groupBy("group").agg(F.ceil(F.count("*") / GROUP_TEXTS).alias("slices"))
+    pairs = pairs.distinct().join(slices, "group").withColumn("slice", F.pmod(F.xxhash64("key"), "slices"))
+    pairs = pairs.select("key", F.col("group").alias("leader"), F.xxhash64("group", "slice").alias("group")).checkpoint()
     first_links = _links(
-        asked.select("key", F.col("key").alias("group"), F.col("key").alias("component")),
-        pairs.distinct().select("key", "group", F.col("key").alias("component"), F.lit(False).alias("every")),
+        pairs.select(F.col("leader").alias("key"), "group", F.col("leader").alias("component")).distinct(),
+        pairs.select("key", "group", F.col("key").alias("component"), F.lit(False).alias("every")),
         texts,
+        outlines,
         percent,
     )
 
@@ -287,7 +384,7 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     )
     queries = foreign.distinct().unionAll(at_home).select("key", "component", "every", F.xxhash64("other", "other_part").alias("group")).checkpoint()
     members = placed.select("key", "component", F.xxhash64("leader", "part").alias("group"))
-    more_links = _links(members.join(queries.select("group").distinct(), "group"), queries, texts, percent)
+    more_links = _links(members.join(queries.select("group").distinct(), "group"), queries, texts, outlines, percent)
 
     nodes = connected_components(first_links.unionAll(more_links))
     members = sets.select("doc_id", "key", "n_shingles").join(nodes.withColumnRenamed("node", "key"), "key", "left")

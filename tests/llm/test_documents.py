@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cardpulse.llm.language_id import gradients, new_weights, with_language
 from cardpulse.llm.mixing import mix_sources
-from cardpulse.llm.near_documents import near_duplicate_documents
+from cardpulse.llm.near_documents import near_duplicate_documents, outline
 from cardpulse.llm.packing import pack_documents
 from cardpulse.llm.toxicity import toxicity_scores
 
@@ -176,3 +176,14 @@ def test_stages_of_an_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0, name
+
+
+def test_outlines_differ_in_at_most_as_many_places_as_sets():
+    rng = np.random.default_rng(5)
+    for size, changed in [(1, 1), (3, 0), (60, 9), (500, 40), (500, 500)]:
+        ours = rng.integers(0, 2**63, size, dtype="uint64")
+        theirs = np.concatenate([ours[changed:], rng.integers(0, 2**63, changed, dtype="uint64")])
+        apart = np.bitwise_count(np.frombuffer(outline(ours), "uint8") ^ np.frombuffer(outline(theirs), "uint8")).sum()
+        assert apart <= 2 * changed
+    # Sets with little in common are told apart.
+    assert apart > 2 * 500 / 7
