@@ -24,7 +24,7 @@ STRETCH = 128
 WARM_UP = 12
 # Stretches that are read side by side.
 ROWS = 2048
-# The sample for training: texts of each language, and bytes of each text.
+# The sample for training: texts of each language, and the length of the stretch read of each.
 FIT_TEXTS = 500
 FIT_BYTES = 256
 STEPS = 300
@@ -178,7 +178,10 @@ def fit_language_model(docs: DataFrame) -> tuple[list[str], Weights | None]:
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER) & (fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD))
     # Each language gives its documents with the smallest hashes, so reruns agree.
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
-    sample = usable.select("doc_id", "lang", F.substr("text", F.lit(1), F.lit(FIT_BYTES)).alias("text"))
+    # Openings and notices are often alike, so a stretch from anywhere in the text is learned.
+    last = F.greatest(F.length("text") - FIT_BYTES, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("stretch")), last) + 1).cast("int")
+    sample = usable.select("doc_id", "lang", F.substr("text", start, F.lit(FIT_BYTES)).alias("text"))
     rows = sample.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FIT_TEXTS).orderBy("lang", "rank").toPandas()
     codes, names = pd.factorize(rows["lang"], sort=True)
     return list(names), train([_bytes(text) for text in rows["text"]], codes, len(names)) if len(names) > 1 else None
