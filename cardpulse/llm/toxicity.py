@@ -5,17 +5,20 @@ counts come from all labelled documents outside the held-out fold; counts below
 highest order are shared by both classes, so expressions that are rare in one class
 back off to the same probabilities. A text's score follows from the difference of its
 log-likelihoods, divided by its length. Two numbers that turn this difference into a
-probability are fitted on a bounded sample of labelled documents that the counts
-leave out.
+probability are fitted on the labelled documents that the counts leave out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardpulse.llm.joins import small_side
@@ -25,17 +28,15 @@ ORDER = 4
 # Bytes of a passage; a text is as toxic as its most toxic passage.
 PASSAGE = 24
 DISCOUNT = 0.75
-# Size of the fitted model: the most frequent n-grams are kept, and hashed into a table.
-MODEL_GRAMS = 1_000_000
-TABLE_BITS = 22
-# Labelled documents of each class on which the two numbers of the score are fitted.
-FIT_DOCUMENTS = 2000
+CLASSES = ("clean", "toxic")
+# The most frequent n-grams, which every task holds; rarer ones are joined to the texts that have them.
+TABLE_GRAMS = 1_000_000
 FOLDS = 5
 HELD_OUT_FOLD = 0
 FIT_FOLD = 1
 
-_FOLDED = np.arange(256, dtype=np.uint64)
-_FOLDED[65:91] += np.uint64(32)
+_FOLDED = np.arange(256, dtype=np.uint32)
+_FOLDED[65:91] += np.uint32(32)
 _FOLDED[[9, 10, 11, 12, 13]] = 32
 
 
@@ -44,22 +45,18 @@ def fold(doc_id: Column, folds: int = FOLDS) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def grams(text: str | None, order: int = ORDER) -> np.ndarray:
+def grams(text: str | None) -> np.ndarray:
     """Every byte of the text packed with the order - 1 bytes before it; spaces stand before the start."""
-    data = (" " * (order - 1) + (text or "") + " ").encode("utf-8", "surrogatepass")
+    data = (" " * (ORDER - 1) + (text or "") + " ").encode("utf-8", "surrogatepass")
     codes = _FOLDED[np.frombuffer(data, "uint8")]
-    count = len(codes) - order + 1
+    count = len(codes) - ORDER + 1
     packed = codes[:count].copy()
-    for k in range(1, order):
-        packed = (packed << np.uint64(8)) | codes[k : k + count]
+    for k in range(1, ORDER):
+        packed = (packed << np.uint32(8)) | codes[k : k + count]
     return packed
 
 
-def _slot(packed: np.ndarray) -> np.ndarray:
-    return (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
-
-
-def count_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
+def count_grams(labelled: DataFrame) -> DataFrame:
     """gram, clean, toxic: how often each n-gram occurs in the texts of each class."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,133 +65,212 @@ def count_grams(labelled: DataFrame, order: int = ORDER) -> DataFrame:
                 waiting, size = [], 0
                 texts = rows["text"][rows["toxic"] == toxic]
                 for i, text in enumerate(texts):
-                    waiting.append(grams(text, order))
+                    waiting.append(grams(text))
                     size += len(waiting[-1])
                     if size > 1 << 23 or i == len(texts) - 1:
                         found, n = np.unique(np.concatenate(waiting), return_counts=True)
                         counts = {"clean": n * (1 - toxic), "toxic": n * toxic}
-                        yield pd.DataFrame({"gram": found.view("int64")} | counts)
+                        yield pd.DataFrame({"gram": found.astype("int64")} | counts)
                         waiting, size = [], 0
 
     counted = labelled.select("text", "toxic").mapInPandas(count, "gram long, clean long, toxic long")
     return counted.groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
-    """At most `most` n-grams: all that occur at least so often that they fit."""
-    total = F.col("clean") + F.col("toxic")
+def shared_probabilities(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+    """tail, shared: the probability of the last byte of each n-gram of order - 1 bytes, in both classes.
+
+    Built from the number of different bytes that stand before each shorter n-gram.
+    """
+    kinds = {ORDER: counts.select(F.col("gram").alias("tail"))}
+    for length in range(ORDER - 1, 0, -1):
+        tail = F.col("tail").bitwiseAND((1 << 8 * length) - 1).alias("tail")
+        kinds[length] = kinds[length + 1].groupBy(tail).agg(F.count("*").alias("before"))
+    context = Window.partitionBy(F.shiftright("tail", 8))
+    total, types = F.sum("before").over(context), F.count("*").over(context)
+    lower = F.lit(1 / 256)
+    rows = kinds[1]
+    for length in range(1, ORDER):
+        shared = rows.select("tail", ((F.col("before") - discount + discount * types * lower) / total).alias("shared"))
+        if length < ORDER - 1:
+            shorter = F.col("tail").bitwiseAND((1 << 8 * length) - 1).alias("shorter")
+            rows = kinds[length + 1].select("*", shorter).join(shared.toDF("shorter", "lower"), "shorter")
+            lower = F.col("lower")
+    return shared
+
+
+def log_ratios(counts: DataFrame, discount: float = DISCOUNT) -> DataFrame:
+    """gram, n, ratio, backoff: log P(byte | toxic) - log P(byte | clean) of each counted n-gram.
+
+    Both classes are interpolated with the shared probabilities. `backoff` is the value
+    for all n-grams that begin with the same order - 1 bytes and were never counted:
+    there, the shared probability cancels out.
+    """
+    shared = shared_probabilities(counts, discount)
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    rows = counts.withColumn("tail", F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)).join(shared, "tail")
+    totals = [F.sum(name).over(context).alias(f"{name}_total") for name in CLASSES]
+    taken = [F.sum(F.least(F.col(name), F.lit(discount))).over(context).alias(f"{name}_taken") for name in CLASSES]
+    rows = rows.select("*", *totals, *taken)
+
+    # A class's own counts less the discount, whose mass goes to the shared probabilities.
+    def kept(name: str) -> Column:
+        return F.when(F.col(f"{name}_total") > 0, F.greatest(F.col(name) - discount, F.lit(0.0)) / F.col(f"{name}_total")).otherwise(0.0)
+
+    def passed_on(name: str) -> Column:
+        return F.when(F.col(f"{name}_total") > 0, F.col(f"{name}_taken") / F.col(f"{name}_total")).otherwise(1.0)
+
+    clean, toxic = (F.log(kept(name) + passed_on(name) * F.col("shared")) for name in CLASSES)
+    backoff = F.log(passed_on("toxic")) - F.log(passed_on("clean"))
+    return rows.select("gram", (F.col("clean") + F.col("toxic")).alias("n"), (toxic - clean).alias("ratio"), backoff.alias("backoff"))
+
+
+@dataclass(frozen=True)
+class TaskTable:
+    """What every task holds: ratios of frequent n-grams, and the backoff of every counted context. Both are sorted."""
+
+    grams: np.ndarray
+    ratios: np.ndarray
+    contexts: np.ndarray
+    backoff: np.ndarray
+
+    def find(self, packed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram stands in the table, and whether it does."""
+        at = np.searchsorted(self.grams, packed)
+        return at, self.grams[at] == packed
+
+    def unseen(self, packed: np.ndarray) -> np.ndarray:
+        """Ratios of n-grams that were never counted."""
+        context = packed >> np.uint32(8)
+        at = np.searchsorted(self.contexts, context)
+        return np.where(self.contexts[at] == context, self.backoff[at], np.float32(0))
+
+
+@dataclass(frozen=True)
+class Model:
+    """Log ratios of all n-grams: the frequent ones for every task, the others (if any) as a table to join."""
+
+    table: TaskTable
+    others: DataFrame | None
+    slope: float = 1.0
+    offset: float = 0.0
+
+
+def split_by_frequency(ratios: DataFrame, most: int) -> Model:
+    """At most `most` n-grams go to every task: all that occur at least so often that they fit."""
     # One row for each power of 1.1 of the counts.
-    levels = counts.groupBy(F.floor(F.log(total) / np.log(1.1)).alias("level")).count().toPandas().sort_values("level", ascending=False)
+    level = F.floor(F.log("n") / np.log(1.1))
+    levels = ratios.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = levels["level"][levels["count"].cumsum() <= most]
-    if fits.empty:
-        return pd.DataFrame({"gram": [], "clean": [], "toxic": []}, dtype="int64")
-    return counts.where(F.floor(F.log(total) / np.log(1.1)) >= int(fits.min())).toPandas()
+    least = int(fits.min() if len(fits) else levels["level"].max() + 1) if len(levels) else 0
+    frequent = ratios.where(level >= least).select("gram", "ratio").toPandas().sort_values("gram")
+    contexts = ratios.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.min("backoff").alias("backoff")).toPandas().sort_values("context")
+
+    # No text holds the byte 255, so the last entry matches nothing.
+    def keys(packed: pd.Series) -> np.ndarray:
+        return np.append(packed.to_numpy("int64"), (1 << 8 * ORDER) - 1).astype("uint32")
 
+    def values(found: pd.Series) -> np.ndarray:
+        return np.append(found.to_numpy("float32"), np.float32(0))
 
-def _sums(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sum of the values of each key, for every row."""
-    _, at = np.unique(keys, return_inverse=True)
-    return np.bincount(at, values)[at], at
+    table = TaskTable(keys(frequent["gram"]), values(frequent["ratio"]), keys(contexts["context"]), values(contexts["backoff"]))
+    return Model(table, ratios.where(level < least).select("gram", "ratio") if len(fits) < len(levels) else None)
 
 
-def log_ratios(counts: pd.DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> np.ndarray:
-    """A table of log P(byte | toxic) - log P(byte | clean), by hashed n-gram.
+def difference(text: str | None, table: TaskTable, others: np.ndarray | None = None, passage: int = PASSAGE) -> float:
+    """Toxic minus clean log-likelihood per byte, in the passage of the text where it is largest.
 
-    Both classes are interpolated with one shared distribution, built from the number
-    of different bytes that stand before each shorter n-gram.
+    `others` holds gram and ratio of n-grams that the table leaves out.
     """
-    table = np.zeros(1 << TABLE_BITS, dtype="float32")
-    packed = counts["gram"].to_numpy("int64").view("uint64")
-    if not len(packed):
-        return table
-    byte = np.uint64(255)
-    # Shared probabilities from one byte up to order - 1; each n-gram carries its own.
-    shared = np.full(len(packed), 1 / 256)
-    for length in range(1, order):
-        mask = np.uint64((1 << 8 * length) - 1)
-        kinds, first = np.unique(packed & np.uint64((1 << 8 * (length + 1)) - 1), return_index=True)
-        tails, before = np.unique(kinds & mask, return_counts=True)
-        seen_before = before[np.searchsorted(tails, packed & mask)]
-        contexts, at = np.unique(tails >> np.uint64(8), return_inverse=True)
-        total, types = np.bincount(at, before), np.bincount(at)
-        where = np.searchsorted(contexts, (packed & mask) >> np.uint64(8))
-        shared = (seen_before - discount) / total[where] + discount * types[where] / total[where] * shared
-    context = packed >> np.uint64(8)
-
-    def interpolated(n: np.ndarray) -> np.ndarray:
-        """A class's own counts less the discount, whose mass goes to the shared probabilities."""
-        total, at = _sums(context, n)
-        taken = np.bincount(at, np.minimum(n, discount))[at]
-        return np.where(total > 0, (np.maximum(n - discount, 0) + taken * shared) / np.maximum(total, 1), shared)
-
-    clean, toxic = (interpolated(counts[name].to_numpy(float)) for name in ("clean", "toxic"))
-    table[_slot(packed)] = np.log(toxic) - np.log(clean)
-    return table
-
-
-def difference(text: str | None, table: np.ndarray, order: int = ORDER, passage: int = PASSAGE) -> float:
-    """Toxic minus clean log-likelihood per byte, in the passage of the text where it is largest."""
-    sums = np.cumsum(table[_slot(grams(text, order))], dtype=float)
+    packed = grams(text)
+    at, known = table.find(packed)
+    ratios = table.ratios[at]
+    ratios[~known] = table.unseen(packed[~known])
+    if others is not None and len(others):
+        rare = {int(gram): ratio for gram, ratio in others}
+        for i in np.flatnonzero(~known):
+            ratios[i] = rare.get(int(packed[i]), ratios[i])
+    sums = np.cumsum(ratios, dtype=float)
     if len(sums) <= passage:
         return float(sums[-1]) / passage
     return float(max(sums[passage - 1], (sums[passage:] - sums[:-passage]).max())) / passage
 
 
-def fit_score(differences: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from differences to probabilities, by Newton steps."""
-    if not 0 < toxic.sum() < len(toxic):
-        return 1.0, -10.0 if not toxic.any() else 10.0
-    spread = float(differences.std()) or 1.0
-    x = np.column_stack([differences / spread, np.ones(len(differences))])
-    weights = np.zeros(2)
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        # A small penalty keeps the slope finite where the classes separate.
-        slope = x.T @ (p - toxic) + 0.01 * weights * [1, 0]
-        curve = (x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(2)
-        weights -= np.linalg.solve(curve, slope)
-    return float(weights[0] / spread), float(weights[1])
-
-
-def toxicity_model(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> tuple[np.ndarray, float, float]:
-    """The table of log ratios, and slope and offset of the score. Learns from no held-out document."""
+def fit_score(scored: DataFrame) -> tuple[float, float]:
+    """Slope and offset of the logistic curve from `difference` to the probability of `toxic`."""
+    n, toxic = scored.agg(F.count("*"), F.sum("toxic")).first()
+    if not 0 < (toxic or 0) < n:
+        return 1.0, 10.0 if toxic else -10.0
+    rows = scored.select(array_to_vector(F.array("difference")).alias("features"), F.col("toxic").cast("double").alias("label"))
+    # A small penalty keeps the slope finite where the classes separate.
+    curve = LogisticRegression(regParam=0.01 / n, maxIter=50).fit(rows)
+    return float(curve.coefficients[0]), float(curve.intercept)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame, table_grams: int = TABLE_GRAMS) -> Model:
+    """Log ratios of all n-grams, and slope and offset of the score. Learns from no held-out document."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("fold", fold(F.col("doc_id"))).checkpoint()
     texts = docs.select("doc_id", "text")
     counted = texts.join(small_side(known.where(~F.col("fold").isin(HELD_OUT_FOLD, FIT_FOLD))), "doc_id")
-    table = log_ratios(_most_frequent(count_grams(counted).checkpoint(), MODEL_GRAMS))
-    shuffled = known.where(F.col("fold") == FIT_FOLD).orderBy(F.xxhash64("doc_id"), "doc_id")
-    some = shuffled.where("toxic = 1").limit(fit_documents).unionAll(shuffled.where("toxic = 0").limit(fit_documents))
-    differences = score_texts(texts.join(F.broadcast(some), "doc_id"), table).select("difference", "toxic").toPandas()
-    slope, offset = fit_score(differences["difference"].to_numpy(float), differences["toxic"].to_numpy(float))
-    return table, slope, offset
+    model = split_by_frequency(log_ratios(count_grams(counted).checkpoint()).checkpoint(), table_grams)
+    fitted = texts.join(small_side(known.where(F.col("fold") == FIT_FOLD)), "doc_id")
+    slope, offset = fit_score(score_texts(fitted, model).select("difference", "toxic").checkpoint())
+    return replace(model, slope=slope, offset=offset)
 
 
-def score_texts(docs: DataFrame, table: np.ndarray) -> DataFrame:
+def _other_grams(docs: DataFrame, model: Model, shared: Broadcast) -> DataFrame:
+    """_text, _others: n-grams of each text that are counted but not in the table of every task.
+
+    Texts are named by a hash. If two share one, both get the n-grams of both, which
+    changes nothing, as each looks up its own.
+    """
+
+    def missing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for name, text in zip(rows["_text"], rows["text"]):
+                packed = np.unique(grams(text))
+                yield pd.DataFrame({"_text": name, "gram": packed[~shared.value.find(packed)[1]].astype("int64")})
+
+    found = docs.select(F.xxhash64("text").alias("_text"), "text").mapInPandas(missing, "_text long, gram long").distinct()
+    found = found.join(small_side(model.others), "gram")
+    return found.groupBy("_text").agg(F.collect_list(F.array(F.col("gram").cast("double"), "ratio")).alias("_others"))
+
+
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """The rows with `difference`, the log-likelihood difference of their most toxic passage."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(model.table)
+    if model.others is None:
+
+        @F.pandas_udf("double")
+        def differences(texts: pd.Series) -> pd.Series:
+            return pd.Series([difference(text, shared.value) for text in texts], dtype=float)
+
+        return docs.withColumn("difference", differences("text"))
 
     @F.pandas_udf("double")
-    def differences(texts: pd.Series) -> pd.Series:
-        return pd.Series([difference(text, shared.value) for text in texts], dtype=float)
+    def all_differences(texts: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([difference(text, shared.value, rare) for text, rare in zip(texts, others)], dtype=float)
 
-    return docs.withColumn("difference", differences("text"))
+    named = docs.withColumn("_text", F.xxhash64("text")).join(_other_grams(docs, model, shared), "_text", "left")
+    return named.withColumn("difference", all_differences("text", "_others")).drop("_text", "_others")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, table_grams: int = TABLE_GRAMS) -> DataFrame:
     """`docs` with held_out, score (0 to 1, higher is more likely toxic) and predicted (1 from 0.5).
 
     Needs doc_id and text in docs, and doc_id and toxic (0 or 1) in labels; other label
     values are ignored, and a document with both counts as toxic. Columns of docs with
     the result names are replaced. Null and empty texts get the score of a text without
     evidence. Without labels of both classes all scores are near 0 (or 1, if only toxic
-    ones are known).
+    ones are known). `table_grams` sets how much of the model each task holds; the rest is
+    joined, so scores do not depend on it.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("held_out", "score", "predicted", "difference")
-    table, slope, offset = toxicity_model(docs, labels)
-    score = 1 / (1 + F.exp(-(F.col("difference") * slope + offset)))
-    scored = score_texts(docs, table).withColumn("score", score).drop("difference")
+    model = toxicity_model(docs, labels, table_grams)
+    score = 1 / (1 + F.exp(-(F.col("difference") * model.slope + model.offset)))
+    scored = score_texts(docs, model).withColumn("score", score).drop("difference")
     held_out = F.coalesce(fold(F.col("doc_id")) == HELD_OUT_FOLD, F.lit(False))
     return scored.withColumns({"held_out": held_out, "predicted": (F.col("score") >= 0.5).cast("int")})
 

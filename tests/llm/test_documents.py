@@ -1,7 +1,8 @@
 """Near duplicates, mixing, packing, models and the pipeline on small corpora made up for the tests."""
 
+import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from cardpulse.llm.language_id import gradients, new_weights, with_language
 from cardpulse.llm.mixing import mix_sources
 from cardpulse.llm.near_documents import near_duplicate_documents, outline
 from cardpulse.llm.packing import pack_documents
-from cardpulse.llm.toxicity import toxicity_scores
+from cardpulse.llm.toxicity import count_grams, log_ratios, toxicity_scores
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -114,6 +115,48 @@ def test_near_copies_are_packed_apart(spark):
     assert len({(r["sequence"], r["doc_id"] % 3) for r in by_column if r["doc_id"] % 3}) == 8
 
 
+def plain_log_ratios(texts, discount=0.75):
+    """Kneser-Ney by its definition: lower orders shared by both classes, unseen n-grams backed off."""
+    counts = [Counter(), Counter()]
+    for text, toxic in texts:
+        data = b"   " + text.encode() + b" "
+        counts[toxic].update(data[i : i + 4] for i in range(len(data) - 3))
+    kinds = {4: set(counts[0]) | set(counts[1])}
+    for length in (3, 2, 1):
+        kinds[length] = {gram[1:] for gram in kinds[length + 1]}
+
+    def shared(tail):
+        if not tail:
+            return 1 / 256
+        before = Counter(gram[1:] for gram in kinds[len(tail) + 1])
+        inside = [n for other, n in before.items() if other[:-1] == tail[:-1]]
+        return (before[tail] - discount + discount * len(inside) * shared(tail[1:])) / sum(inside)
+
+    def probability(gram, toxic):
+        inside = [n for other, n in counts[toxic].items() if other[:3] == gram[:3]]
+        if not inside:
+            return shared(gram[1:])
+        return (max(counts[toxic][gram] - discount, 0) + discount * len(inside) * shared(gram[1:])) / sum(inside)
+
+    return {gram: math.log(probability(gram, 1) / probability(gram, 0)) for gram in kinds[4]}
+
+
+def test_toxicity_ratios_match_a_plain_model(spark):
+    # Made-up texts.
+    texts = [("you are kind", 0), ("you are a fool", 1), ("are you here", 0), ("fool", 1)]
+    found = log_ratios(count_grams(spark.createDataFrame(texts, "text string, toxic int"))).collect()
+    expected = {int.from_bytes(gram, "big"): ratio for gram, ratio in plain_log_ratios(texts).items()}
+    assert {row.gram: row.ratio for row in found} == pytest.approx(expected)
+
+
+def test_toxicity_uses_every_counted_expression(spark, docs):
+    labels = docs.select("doc_id", F.col("text").contains("grobkopf").cast("int").alias("toxic"))
+    whole = {row.doc_id: row.score for row in toxicity_scores(docs, labels).collect()}
+    for held in (0, 200):
+        joined = toxicity_scores(docs, labels, table_grams=held).collect()
+        assert {row.doc_id: row.score for row in joined} == pytest.approx(whole, abs=1e-4)
+
+
 def test_toxicity_of_held_out_documents(spark, docs):
     rows = [(i, int("grobkopf" in text)) for i, text, *_ in corpus()[:240]]
     labels = spark.createDataFrame([*rows, (3, None), (None, 1), (9999, 1)], "doc_id long, toxic int")
