@@ -61,6 +61,9 @@ def restate_yearly_reports(
     # Stored files never change, so the rollup can still be read as it was before.
     before = bank_figures(keyed_table.read_keyed(spark, tables.path(BANKS)), top_n)
     add_log_slice(spark, tables, log, card_feed, holder_feed, load_id)
+    # The reports read each rollup many times, so its slices are added up once, before them.
+    for name in yearly.ROLLUP_BUILDERS:
+        keyed_table.compact(spark, tables.path(name))
     after = bank_figures(keyed_table.read_keyed(spark, tables.path(BANKS)), top_n)
     old = before.withColumnsRenamed({name: f"old_{name}" for name in FIGURES})
     same = F.lit(True)

@@ -37,6 +37,8 @@ def test_slices_add_up_and_repeats_change_nothing(spark, tmp_path):
         restate.add_log_slice(spark, tables, log.where(F.col("offset_id") % 3 == load), cards, holders, load)
     again = restate.restate_yearly_reports(spark, tables, log.where("offset_id % 3 = 2"), cards, holders, 2, str(tmp_path / "again"))
     assert again.count() and not again.where("restated").count()
+    # Reports read rollups whose slices are added up, not every slice once more for each report.
+    assert not any(keyed_table.current_state(spark, tables.path(name)).changes for name in yearly.ROLLUP_BUILDERS)
     for name in yearly.ROLLUP_BUILDERS:
         kept = keyed_table.read_keyed(spark, tables.path(name))
         total = kept.agg(F.sum("amount")).first()[0]
