@@ -6,8 +6,10 @@ the same minimiser form a group, about one for every twenty words.
 
 1. Groups whose minimiser occurs in one document only are dropped.
 2. If several documents have the same group, all its windows are repeated.
-3. The other groups lie where a shared passage begins or ends. Their windows are looked
-   up one by one, among those of all groups with the same minimiser.
+3. The other groups lie where a shared passage begins or ends, or have only a few words
+   in common. They are compared with all groups of the same minimiser: first by more
+   words on either side of it, then window by window where these are shared. One document
+   stands for all that have the same group, as its windows are known to be repeated.
 
 Whether something is shared follows from the smallest and largest doc_id that have it.
 Spark combines these before it shuffles, so a passage in very many documents is never
@@ -36,13 +38,13 @@ _PLACE_BITS = np.uint64(2**26 - 1)
 
 
 def grouped_windows(words: np.ndarray, starts: np.ndarray, run: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place and hash of every window in a row of texts; then the first window and the minimiser of every group."""
+    """Place and hash of every window in a row of texts, the first window of every group, and where each window's minimiser is."""
     hashes = window_hashes(words, least)
     lengths = np.diff(starts)
     text_end = np.repeat(starts[1:], lengths)[: len(hashes)]
     places = np.flatnonzero(text_end - np.arange(len(hashes)) >= least)
     if not len(places):
-        return places, hashes[:0], places, hashes[:0]
+        return places, hashes[:0], places, places
     grams = gram_hashes(words, run)
     # The low bits carry the place, so the smallest value of a window names it.
     values = (grams & ~_PLACE_BITS) | (np.arange(len(grams), dtype=np.uint64) & _PLACE_BITS)
@@ -54,7 +56,16 @@ def grouped_windows(words: np.ndarray, starts: np.ndarray, run: int, least: int)
     back = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     minimiser = (np.minimum(back[places], ahead[places + window - 1]) & _PLACE_BITS).astype(int)
     first = np.flatnonzero(np.concatenate([[True], minimiser[1:] != minimiser[:-1]]))
-    return places, hashes[places], first, grams[minimiser[first]]
+    return places, hashes[places], first, minimiser
+
+
+def core_hashes(words: np.ndarray, places: np.ndarray, minimiser: np.ndarray, run: int, least: int) -> np.ndarray:
+    """For every window, the hash of its minimiser and the words on the side of it where the window has more.
+
+    Equal windows have equal cores, and the windows of a group have two at most.
+    """
+    half = (least - run) // 2
+    return window_hashes(words, run + half)[np.where(minimiser - places >= half, minimiser - half, minimiser)]
 
 
 def _group_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -67,6 +78,14 @@ def _shared(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
 
 
+def _answered(rows: DataFrame, column: str) -> DataFrame:
+    """The values that some row asks about and that another document, or a group known to be repeated, has too."""
+    uses = rows.groupBy(column).agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.min("known").alias("all_known"), F.max("known").alias("known")
+    )
+    return uses.where("not all_known and (known or low != high)").select(column).checkpoint()
+
+
 def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -> DataFrame:
     """One row per repeated passage: doc_id, first_word, end_word (exclusive) and words.
 
@@ -83,11 +102,11 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches):
             words, starts = hash_texts(rows["text"].to_pylist())
-            places, hashes, first, runs = grouped_windows(words, starts, run, least)
+            places, hashes, first, minimiser = grouped_windows(words, starts, run, least)
             text = np.searchsorted(starts, places[first], side="right") - 1
             last = np.append(first[1:], len(places))[: len(first)] - 1
             yield pa.record_batch({
-                "run": runs.view("int64"),
+                "run": gram_hashes(words, run)[minimiser[first]].view("int64"),
                 "key": _group_keys(hashes, first),
                 "doc_id": rows["doc_id"].take(pa.array(text)),
                 "first_word": places[first] - starts[text],
@@ -97,15 +116,22 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_parts(batches):
             words, starts = hash_texts(rows["text"].to_pylist())
-            places, hashes, first, _ = grouped_windows(words, starts, run, least)
-            text = np.searchsorted(starts, places, side="right") - 1
-            wanted = [set(keys) for keys in rows["keys"].to_pylist()]
-            asked = [key in wanted[i] for i, key in zip(text[first].tolist(), _group_keys(hashes, first).tolist(), strict=True)]
-            chosen = np.repeat(np.array(asked, dtype=bool), np.diff(np.append(first, len(places)))[: len(first)])
+            places, hashes, first, minimiser = grouped_windows(words, starts, run, least)
+            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(places))))
+            cores = core_hashes(words, places, minimiser, run, least)
+            part = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (cores != np.roll(cores, 1)))
+            text = np.searchsorted(starts, places[part], side="right") - 1
+            wanted = [{row["key"]: row["known"] for row in keys} for keys in rows["keys"].to_pylist()]
+            known = [wanted[i].get(key) for i, key in zip(text.tolist(), _group_keys(hashes, first)[group[part]].tolist(), strict=True)]
+            chosen = np.array([answer is not None for answer in known], dtype=bool)
+            lengths = np.diff(np.append(part, len(places)))
+            ends = np.cumsum(lengths[chosen], dtype="int32")
             yield pa.record_batch({
-                "window": hashes[chosen].view("int64"),
+                "core": cores[part][chosen].view("int64"),
                 "doc_id": rows["doc_id"].take(pa.array(text[chosen])),
-                "first_word": (places - starts[text])[chosen],
+                "first_word": (places[part] - starts[text])[chosen],
+                "known": np.array(known, dtype=bool)[chosen],
+                "windows": pa.ListArray.from_arrays(np.append(np.int32(0), ends), hashes[np.repeat(chosen, lengths)].view("int64")),
             })
 
     groups = texts.mapInArrow(group, f"run long, key long, doc_id {id_type}, first_word long, end_word long").checkpoint()
@@ -114,14 +140,17 @@ def repeated_passages(docs: DataFrame, least: int = MIN_WORDS, run: int = RUN) -
     kinds = _shared(groups, "run", "key").checkpoint()
     whole = groups.join(small_side(kinds.where("low != high").select("key").distinct().checkpoint()), "key")
 
-    # Two documents stand for all that have the same group.
     partly = kinds.where("low = high").select("run").distinct().checkpoint()
-    asked = kinds.join(small_side(partly), "run").select("key", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id"))
-    asked = asked.groupBy("doc_id").agg(F.collect_set("key").alias("keys")).checkpoint()
+    asked = kinds.join(small_side(partly), "run").select(
+        F.col("low").alias("doc_id"), F.struct("key", (F.col("low") != F.col("high")).alias("known")).alias("key")
+    )
+    asked = asked.groupBy("doc_id").agg(F.collect_list("key").alias("keys")).checkpoint()
     opened = texts.join(small_side(asked, BROADCAST_DOCUMENTS), "doc_id").select("doc_id", "text", "keys")
-    windows = opened.mapInArrow(look_into, f"window long, doc_id {id_type}, first_word long").checkpoint()
-    repeated = _shared(windows, "window").where("low != high").select("window").checkpoint()
-    single = windows.join(small_side(repeated), "window").withColumn("end_word", F.col("first_word") + least)
+    parts = opened.mapInArrow(look_into, f"core long, doc_id {id_type}, first_word long, known boolean, windows array<long>").checkpoint()
+    parts = parts.join(small_side(_answered(parts, "core")), "core").checkpoint()
+    windows = parts.select("doc_id", "known", "first_word", F.posexplode("windows").alias("place", "window"))
+    single = windows.where("not known").join(small_side(_answered(windows, "window")), "window")
+    single = single.withColumn("first_word", F.col("first_word") + F.col("place")).withColumn("end_word", F.col("first_word") + least)
     found = whole.select("doc_id", "first_word", "end_word").unionAll(single.select("doc_id", "first_word", "end_word"))
 
     spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("first_word", "end_word"))).alias("spans"))
