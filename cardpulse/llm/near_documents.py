@@ -68,10 +68,12 @@ def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.nd
     found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     levels = found.groupBy(F.floor(F.log2("n") * 8).alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = levels["level"][levels["count"].cumsum() <= most]
-    table = found.where(F.floor(F.log2("n") * 8) >= int(fits.min())).toPandas() if len(fits) else pd.DataFrame({"shingle": [], "n": []})
-    shingles = table["shingle"].to_numpy("int64").view("uint64")
+    least = int(fits.min()) if len(fits) else np.inf
+    # Fetched as columns: one object for each row would take the driver hundreds of megabytes.
+    table = found.where(F.floor(F.log2("n") * 8) >= least).toArrow()
+    shingles = table["shingle"].to_numpy().view("uint64")
     order = np.argsort(shingles)
-    return shingles[order], table["n"].to_numpy("int32")[order]
+    return shingles[order], table["n"].to_numpy().astype("int32")[order]
 
 
 def _text_keys(docs: DataFrame) -> DataFrame:

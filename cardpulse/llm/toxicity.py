@@ -163,8 +163,10 @@ def split_by_frequency(ratios: DataFrame, most: int) -> Model:
     levels = ratios.groupBy(level.alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = levels["level"][levels["count"].cumsum() <= most]
     least = int(fits.min() if len(fits) else levels["level"].max() + 1) if len(levels) else 0
-    frequent = ratios.where(level >= least).select("gram", "ratio").toPandas().sort_values("gram")
-    contexts = ratios.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.min("backoff").alias("backoff")).toPandas().sort_values("context")
+    # Fetched as columns: one object for each row would take the driver hundreds of megabytes.
+    frequent = ratios.where(level >= least).select("gram", "ratio").toArrow().to_pandas().sort_values("gram")
+    contexts = ratios.groupBy(F.shiftright("gram", 8).alias("context")).agg(F.min("backoff").alias("backoff"))
+    contexts = contexts.toArrow().to_pandas().sort_values("context")
 
     # No text holds the byte 255, so the last entry matches nothing.
     def keys(packed: pd.Series) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -70,6 +71,17 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicate_documents(docs.where("doc_id < 0")).count() == 0
 
 
+def test_frequent_shingles_take_little_memory_of_the_driver(spark):
+    # 60,000 shingles occur twice.
+    docs = spark.range(600).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 204), n -> concat('w', (id DIV 2) * 204 + n)), ' ') AS text")
+    tracemalloc.start()
+    try:
+        near_duplicate_documents(docs)
+        assert tracemalloc.get_traced_memory()[1] < 8e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_mix_comes_near_its_targets(docs):
     mixed = mix_sources(docs.withColumn("cut", F.lit(1)).withColumn("target", F.lit("old"))).collect()
     by_source = defaultdict(list)
