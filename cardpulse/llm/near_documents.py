@@ -19,7 +19,7 @@ The result are connected components, so pairs within one are never all listed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import compress
 
 import numpy as np
@@ -49,23 +49,51 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view("int64")
 
 
-def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the most frequent shingles, and how often each occurs.
+def _read_texts(docs: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Two tables from one pass over the texts.
 
-    Only repeats within a batch of documents count, which any frequent shingle has.
+    The first has doc_id, key (hash of the words), n_shingles and n_words of every
+    document, and the columns to keep. The second has shingles and how often they
+    occur; only repeats within a batch of documents count, which any frequent one has.
     """
+    kept = [f"kept_{i}" for i in range(len(keep))]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            if rows.num_rows:
-                parts = in_parts(iter([rows]))
-                shingles = np.concatenate([np.concatenate(shingle_sets(*hash_texts(part["text"].to_pylist()))) for part in parts])
-                shingles.sort()
-                starts = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]])) if len(shingles) else np.empty(0, dtype=int)
-                counts = np.diff(np.append(starts, len(shingles)))
-                yield pa.record_batch({"shingle": _signed(shingles[starts[counts > 1]]), "n": counts[counts > 1]})
-
-    found = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
+            found = [np.empty(0, dtype="uint64")]
+            for part in in_parts(iter([rows])):
+                words, starts = hash_texts(part["text"].to_pylist())
+                sets = shingle_sets(words, starts)
+                found += sets
+                yield pa.record_batch({
+                    "is_text": np.ones(len(sets), dtype=bool),
+                    "key": _signed(text_keys(words, starts)),
+                    "n": np.array([len(shingles) for shingles in sets], dtype="int64"),
+                    "n_words": np.diff(starts),
+                    **{name: part[name] for name in ["doc_id", *kept]},
+                })
+            shingles, counts = np.unique(np.concatenate(found), return_counts=True)
+            again = counts > 1
+            none = np.zeros(np.count_nonzero(again), dtype="int64")
+            yield pa.record_batch({
+                "is_text": none.astype(bool),
+                "key": _signed(shingles[again]),
+                "n": counts[again],
+                "n_words": none,
+                **{name: pa.nulls(len(none), rows[name].type) for name in ["doc_id", *kept]},
+            })
+
+    rows = docs.select("doc_id", "text", *[F.col(column).alias(name) for column, name in zip(keep, kept, strict=True)])
+    types = dict(rows.dtypes)
+    schema = ", ".join(["is_text boolean, key long, n long, n_words long", *[f"{name} {types[name]}" for name in ["doc_id", *kept]]])
+    read = rows.mapInArrow(build, schema).checkpoint()
+    texts = read.where("is_text").select("doc_id", "key", F.col("n").alias("n_shingles"), "n_words", *kept)
+    return texts, read.where("not is_text").select(F.col("key").alias("shingle"), "n")
+
+
+def frequent_shingles(counts: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent shingles, and how often each occurs; `counts` has shingle and n."""
+    found = counts.groupBy("shingle").agg(F.sum("n").alias("n")).checkpoint()
     levels = found.groupBy(F.floor(F.log2("n") * 8).alias("level")).count().toPandas().sort_values("level", ascending=False)
     fits = levels["level"][levels["count"].cumsum() <= most]
     least = int(fits.min()) if len(fits) else np.inf
@@ -76,22 +104,9 @@ def frequent_shingles(docs: DataFrame, most: int = MOST_FREQUENT) -> tuple[np.nd
     return shingles[order], table["n"].to_numpy().astype("int32")[order]
 
 
-def _text_keys(docs: DataFrame) -> DataFrame:
-    """doc_id, key (hash of the words) and n_shingles of every document."""
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in in_parts(batches):
-            words, starts = hash_texts(rows["text"].to_pylist())
-            sizes = np.array([len(shingles) for shingles in shingle_sets(words, starts)], dtype="int64")
-            yield pa.record_batch({"doc_id": rows["doc_id"], "key": _signed(text_keys(words, starts)), "n_shingles": sizes})
-
-    id_type = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(build, f"doc_id {id_type}, key long, n_shingles long").checkpoint()
-
-
-def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
+def _prefixes(docs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """shingle, key, n, at: the first quarter of every text's set, with the set's size and the place."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(counts))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, uses = frequent.value
@@ -117,7 +132,7 @@ def _prefixes(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(build, "shingle long, key long, n int, at int")
 
 
-def _shared(docs: DataFrame, percent: int) -> DataFrame:
+def _shared(docs: DataFrame, counts: DataFrame, percent: int) -> DataFrame:
     """shingle, key, n, at: the prefix shingles that at least two texts of fitting sizes share."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +159,7 @@ def _shared(docs: DataFrame, percent: int) -> DataFrame:
             step += 1
         yield rows[useful]
 
-    prefixes = _prefixes(docs, percent).repartition("shingle")
+    prefixes = _prefixes(docs, counts, percent).repartition("shingle")
     return prefixes.mapInPandas(keep, "shingle long, key long, n int, at int").checkpoint()
 
 
@@ -323,20 +338,20 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(np.count_nonzero(b[np.minimum(at, len(b) - 1)] == a))
 
 
-def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of `docs`, which needs doc_id and text.
+def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT, keep: Sequence[str] = ()) -> DataFrame:
+    """doc_id, n_shingles, component_id and n_words of every row of `docs`, which needs doc_id and text.
 
     A text's set are its distinct runs of five words; fewer words make one run. Texts
     link if they share at least `percent` of all shingles that either has. Null and
     blank texts have no shingles and link with nothing. component_id is the smallest
     doc_id reachable by links, itself included. Rows with a null doc_id link like
     others and get the smallest id of their component, or null. Rows that repeat a
-    doc_id are treated by their own texts.
+    doc_id are treated by their own texts. The columns named by `keep` are returned too.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    sets = _text_keys(docs)
-    shared = _shared(docs, percent)
+    sets, counts = _read_texts(docs, keep)
+    shared = _shared(docs, counts, percent)
 
     involved = sets.join(shared.select("key").distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     involved = involved.checkpoint()
@@ -389,14 +404,15 @@ def near_duplicate_documents(docs: DataFrame, percent: int = MIN_PERCENT) -> Dat
     more_links = _links(members.join(queries.select("group").distinct(), "group"), queries, texts, outlines, percent)
 
     nodes = connected_components(first_links.unionAll(more_links))
-    members = sets.select("doc_id", "key", "n_shingles").join(nodes.withColumnRenamed("node", "key"), "key", "left")
+    members = sets.join(nodes.withColumnRenamed("node", "key"), "key", "left")
     members = members.withColumn("component", F.coalesce("component", "key"))
     smallest = members.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     named = members.join(smallest, "component", "left")
     own = F.when(F.col("n_shingles") > 0, F.col("smallest"))
-    return named.select("doc_id", "n_shingles", F.coalesce(own, F.col("doc_id")).alias("component_id"))
+    kept = [F.col(f"kept_{i}").alias(column) for i, column in enumerate(keep)]
+    return named.select("doc_id", "n_shingles", F.coalesce(own, F.col("doc_id")).alias("component_id"), "n_words", *kept)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
-    return near_duplicate_documents(read_table(spark, root, "documents"))
+    return near_duplicate_documents(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -17,10 +17,9 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpulse.llm.joins import small_side
 from cardpulse.llm.mixing import word_count
 from cardpulse.llm.near_documents import near_duplicate_documents
 from cardpulse.session import checkpoint_root, read_table
@@ -72,11 +71,13 @@ def pack_pieces(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, ca
     return result
 
 
-def _with_near_duplicates(sized: DataFrame, docs: DataFrame, own: Column) -> DataFrame:
-    """`sized` with the near-duplicate component of each text as `cluster`; null for texts that name their component."""
-    found = near_duplicate_documents(docs.select(own.alias("doc_id"), F.lower("text").alias("text"))).where("doc_id != component_id")
-    clusters = found.select(F.col("doc_id").alias("own"), F.col("component_id").alias("cluster")).distinct().checkpoint()
-    return sized.join(small_side(clusters), "own", "left")
+def _sized(docs: DataFrame) -> DataFrame:
+    """doc_id, source, size in words and duplicate cluster of every document; the texts are read once for all of it."""
+    # Stands for a document by what it holds, as rows may repeat a doc_id or have none.
+    text = F.lower("text")
+    own = docs.select(F.xxhash64("doc_id", text).alias("doc_id"), text.alias("text"), F.col("doc_id").alias("id"), "source")
+    found = near_duplicate_documents(own, keep=["id", "source"])
+    return found.select(F.col("id").alias("doc_id"), "source", F.col("n_words").alias("size"), F.col("component_id").alias("cluster"))
 
 
 def pack_documents(
@@ -91,13 +92,14 @@ def pack_documents(
     source. Repeated rows are packed as often as they occur, in different sequences.
     """
     checkpoint_root(docs.sparkSession)
-    # Stands for a document by what it holds, as rows may repeat a doc_id or have none.
-    own = F.xxhash64("doc_id", F.lower("text"))
-    known = [F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).alias("cluster")] if cluster else []
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), own.alias("own"), *known)
     if cluster is None:
-        sized = _with_near_duplicates(sized, docs, own)
-    sized = sized.where("size > 0").withColumn("cluster", F.coalesce("cluster", "own"))
+        sized = _sized(docs)
+    else:
+        # A document without a cluster is one of its own.
+        own = F.xxhash64("doc_id", F.lower("text"))
+        known = F.when(F.col(cluster).isNotNull(), F.xxhash64(cluster)).otherwise(own)
+        sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), known.alias("cluster"))
+    sized = sized.where("size > 0")
     count = F.ceil(F.col("size") / capacity).cast("int")
     pieces = sized.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("piece")).select(
         "doc_id", "source", "cluster", "piece",

@@ -19,8 +19,9 @@ SLICE_BYTES = 1 << 15
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _rng = np.random.default_rng(20240229)
-_BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD = _rng.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Keeps the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _BASE = 0x5851F42D4C957F2D
 
 
@@ -31,16 +32,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _powers(count: int, kept: dict[int, np.ndarray] = {}) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, modulo 2**64; the longest rows made so far are kept."""
-    for base in (_BASE, pow(_BASE, -1, 2**64)):
-        if base not in kept or len(kept[base]) < count:
-            factors = np.full(count, base, dtype=np.uint64)
-            factors[0] = 1
-            kept[base] = np.cumprod(factors, dtype=np.uint64)
-    return tuple(row[:count] for row in kept.values())
-
-
 def _multipliers(count: int, kept: list[np.ndarray] = [np.empty(0, dtype=np.uint64)]) -> np.ndarray:
     """An odd number for every place in a sequence; the longest row made so far is kept."""
     if len(kept[0]) < count:
@@ -67,18 +58,28 @@ def _slices(raw: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 def _hash_words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and place of every word. Words are polynomials of their bytes, read off running sums."""
+    """Hash and place of every word. Words are read as numbers of eight bytes each, the last one cut."""
     hashes, places = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=int)]
     for offset, part in _slices(raw.lower()):
         data = np.frombuffer(part, dtype=np.uint8)
         space = np.ones(len(data) + 2, dtype=bool)
-        _SPACE.take(data, out=space[1:-1])
+        np.logical_or(data == 32, data - np.uint8(9) < 5, out=space[1:-1])
         edges = np.flatnonzero(space[1:] != space[:-1])
         starts, ends = edges[0::2], edges[1::2]
-        powers, inverses = _powers(len(data) + 1)
-        sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE.take(data) * powers[:-1], out=sums[1:])
-        hashes.append(mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)))
+        if not len(starts):
+            continue
+        numbers = np.ndarray(len(part), "<u8", part + bytes(8), strides=(1,))
+        lengths = ends - starts
+        sums = mix(numbers[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+        long = np.flatnonzero(lengths > 8)
+        if len(long):
+            counts = (lengths[long] - 1) // 8
+            firsts = np.cumsum(counts) - counts
+            nth = np.arange(1, counts.sum() + 1) - np.repeat(firsts, counts)
+            left = np.repeat(lengths[long], counts) - 8 * nth
+            values = mix(numbers[np.repeat(starts[long], counts) + 8 * nth] & _FIRST_BYTES[np.minimum(left, 8)])
+            sums[long] += np.add.reduceat(values * _multipliers(int(counts.max()) + 1)[nth], firsts)
+        hashes.append(mix(sums + lengths.astype(np.uint64)))
         places.append(starts + offset)
     return np.concatenate(hashes), np.concatenate(places)
 

@@ -71,6 +71,12 @@ def test_near_duplicates_equal_brute_force(docs):
     assert near_duplicate_documents(docs.where("doc_id < 0")).count() == 0
 
 
+def test_near_duplicates_return_word_counts_and_kept_columns(docs):
+    found = near_duplicate_documents(docs, keep=["source", "lang"]).collect()
+    expected = [(r["doc_id"], len((r["text"] or "").split()), r["source"], r["lang"]) for r in docs.collect()]
+    assert Counter((r["doc_id"], r["n_words"], r["source"], r["lang"]) for r in found) == Counter(expected)
+
+
 def test_frequent_shingles_take_little_memory_of_the_driver(spark):
     # 60,000 shingles occur twice.
     docs = spark.range(600).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 204), n -> concat('w', (id DIV 2) * 204 + n)), ' ') AS text")
